@@ -159,3 +159,60 @@ def warehouse_clean_rebuild_job(spark: SparkSession, folder: str, warehouse: War
     """Build all four clean tables in one run, as the cleaning script does."""
     warehouse = warehouse or Warehouse.fresh(spark, "clean")
     return rebuild_clean_tables(spark, RawTables(spark, folder), warehouse)
+
+
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# each clean table holds. Tests compare the Spark plans with these.
+
+SALES_CLEAN_SQL = r"""
+SELECT vin, customer_id, model, invoice_date,
+       CASE WHEN regexp_full_match(p, '-?[0-9]+') THEN TRY_CAST(p AS BIGINT) END AS price,
+       created_at
+FROM (SELECT *, regexp_replace(replace(replace(price, '.', ''), ',', ''), '^\s+|\s+$', '', 'g') AS p
+      FROM sales_raw)
+"""
+
+CUSTOMERS_CLEAN_SQL = r"""
+SELECT id AS customer_id, name,
+       CASE WHEN dob LIKE '____-__-__' THEN CAST(TRY_STRPTIME(dob, '%Y-%m-%d') AS DATE)
+            WHEN dob LIKE '____/__/__' THEN CAST(TRY_STRPTIME(dob, '%Y/%m/%d') AS DATE)
+            WHEN dob LIKE '__/__/____' THEN CAST(TRY_STRPTIME(dob, '%d/%m/%Y') AS DATE)
+       END AS dob,
+       created_at
+FROM customers_raw
+WHERE NOT starts_with(lower(name), 'pt')
+"""
+
+AFTER_SALES_CLEAN_SQL = r"""
+SELECT upper(service_ticket) AS service_ticket, vin, customer_id, model, service_date, service_type, created_at
+FROM after_sales_raw
+"""
+
+CURRENT_ADDRESSES_SQL = r"""
+SELECT customer_id,
+       'Jl. ' || upper(left(s, 1)) || substr(s, 2) AS address,
+       upper(trim(city)) AS city,
+       upper(trim(province)) AS province,
+       date_trunc('second', created_at + INTERVAL 500 MILLISECOND) AS created_at
+FROM (
+    SELECT customer_id, city, province, created_at,
+           trim(replace(replace(replace(replace(lower(address), 'astra tower ', ''), 'jalan ', ''), 'jl.', ''), 'jl ', '')) AS s
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY created_at DESC, id DESC, address DESC, city DESC, province DESC) AS rn
+        FROM customer_addresses_raw
+    ) WHERE rn = 1
+)
+"""
+
+CUSTOMER_ADDRESSES_CLEAN_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS id, customer_id, address, city, province, created_at
+FROM ({CURRENT_ADDRESSES_SQL})
+"""
+
+WAREHOUSE_CLEAN_REBUILD_SQL = f"""
+SELECT 'sales_clean' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({SALES_CLEAN_SQL})
+UNION ALL SELECT 'customers_clean', count(*) FROM ({CUSTOMERS_CLEAN_SQL})
+UNION ALL SELECT 'after_sales_clean', count(*) FROM ({AFTER_SALES_CLEAN_SQL})
+UNION ALL SELECT 'customer_addresses_clean', count(*) FROM ({CURRENT_ADDRESSES_SQL})
+"""

@@ -22,7 +22,16 @@ from dealerlake.functions.cleaning import model_key, normalize_service_type
 from dealerlake.functions.labels import month_label, price_class, service_priority, year_label
 from dealerlake.operators.grouping import insensitive_group_sum
 from dealerlake.operators.relational import day_before, top_n_with_ties
-from dealerlake.plans.marts import clean_after_sales, clean_customers, clean_sales, current_addresses
+from dealerlake.plans.marts import (
+    AFTER_SALES_CLEAN_SQL,
+    CURRENT_ADDRESSES_SQL,
+    CUSTOMERS_CLEAN_SQL,
+    SALES_CLEAN_SQL,
+    clean_after_sales,
+    clean_customers,
+    clean_sales,
+    current_addresses,
+)
 from dealerlake.sources.tables import RawTables
 
 DEFAULT_RUN_DATE = dt.date(2025, 11, 16)
@@ -319,3 +328,116 @@ def service_type_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_service_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_service_counts(clean_after_sales(RawTables(spark, folder).after_sales))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names).
+
+PRICE_CLASS_SQL = """CASE WHEN price BETWEEN 100000000 AND 250000000 THEN 'LOW'
+            WHEN price BETWEEN 250000001 AND 400000000 THEN 'MEDIUM'
+            WHEN price > 400000000 THEN 'HIGH' END"""
+
+MODEL_KEY_SQL = "upper(strip_accents(trim(model)))"
+
+SALES_REPORT_SQL = f"""
+SELECT periode, class, min(model) AS model, CAST(sum(price) AS BIGINT) AS total
+FROM (SELECT strftime(invoice_date, '%Y-%m') AS periode, {PRICE_CLASS_SQL} AS class, model, price
+      FROM ({SALES_CLEAN_SQL}) WHERE invoice_date = DATE '2025-11-15')
+GROUP BY periode, class, upper(strip_accents(model))
+ORDER BY periode, class NULLS FIRST, model
+"""
+
+SALES_REPORT_ALL_DAYS_SQL = f"""
+SELECT run_date, periode, class, min(model) AS model, CAST(sum(price) AS BIGINT) AS total
+FROM (SELECT CAST(invoice_date + INTERVAL 1 DAY AS DATE) AS run_date, strftime(invoice_date, '%Y-%m') AS periode,
+             {PRICE_CLASS_SQL} AS class, model, price
+      FROM ({SALES_CLEAN_SQL}))
+GROUP BY run_date, periode, class, upper(strip_accents(model))
+"""
+
+_SERVICE_JOINED_SQL = f"""
+SELECT CAST(t.service_date + INTERVAL 1 DAY AS DATE) AS run_date, strftime(t.service_date, '%Y') AS periode,
+       t.service_date, t.vin, c.name AS customer_name, a.address
+FROM ({AFTER_SALES_CLEAN_SQL}) t
+LEFT JOIN ({CUSTOMERS_CLEAN_SQL}) c ON t.customer_id = c.customer_id
+LEFT JOIN ({CURRENT_ADDRESSES_SQL}) a ON t.customer_id = a.customer_id
+"""
+
+SERVICE_PRIORITY_REPORT_SQL = f"""
+SELECT periode, min(vin) AS vin, min(customer_name) AS customer_name, min(address) AS address,
+       count(*) AS count_service,
+       CASE WHEN count(*) > 10 THEN 'HIGH' WHEN count(*) >= 5 THEN 'MED' ELSE 'LOW' END AS priority
+FROM ({_SERVICE_JOINED_SQL}) WHERE service_date = DATE '2025-11-15'
+GROUP BY periode, upper(strip_accents(vin)), upper(strip_accents(customer_name)), upper(strip_accents(address))
+ORDER BY periode, count_service DESC
+"""
+
+SERVICE_REPORT_ALL_DAYS_SQL = f"""
+SELECT run_date, periode, min(vin) AS vin, min(customer_name) AS customer_name, min(address) AS address,
+       count(*) AS count_service,
+       CASE WHEN count(*) > 10 THEN 'HIGH' WHEN count(*) >= 5 THEN 'MED' ELSE 'LOW' END AS priority
+FROM ({_SERVICE_JOINED_SQL})
+GROUP BY run_date, periode, upper(strip_accents(vin)), upper(strip_accents(customer_name)), upper(strip_accents(address))
+"""
+
+MONTHLY_SALES_BY_CLASS_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS periode, {PRICE_CLASS_SQL} AS class, {MODEL_KEY_SQL} AS model_key,
+       count(*) AS n_sales, CAST(sum(price) AS BIGINT) AS total
+FROM ({SALES_CLEAN_SQL}) GROUP BY ALL
+"""
+
+PRICE_CLASS_DISTRIBUTION_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS periode, {PRICE_CLASS_SQL} AS class,
+       count(*) AS n_sales, count(price) AS n_priced, CAST(sum(price) AS BIGINT) AS total,
+       CASE WHEN count(price) > 0 THEN sum(price) / count(price) END AS avg_price
+FROM ({SALES_CLEAN_SQL}) GROUP BY ALL
+"""
+
+SALES_ROLLUP_BY_PERIOD_SQL = f"""
+SELECT CASE grouping(y, m, class) WHEN 0 THEN 'class' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, class, count(*) AS n_sales,
+       CAST(sum(price) AS BIGINT) AS total
+FROM (SELECT year(invoice_date) AS y, month(invoice_date) AS m, {PRICE_CLASS_SQL} AS class, price
+      FROM ({SALES_CLEAN_SQL}))
+GROUP BY ROLLUP (y, m, class)
+"""
+
+DAILY_SALES_TREND_SQL = f"""
+WITH d AS (SELECT invoice_date, count(*) AS n_sales, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
+           FROM ({SALES_CLEAN_SQL}) GROUP BY invoice_date)
+SELECT a.invoice_date, a.n_sales, a.revenue, CAST(sum(b.revenue) AS BIGINT) AS revenue_7d
+FROM d a JOIN d b ON b.invoice_date BETWEEN a.invoice_date - INTERVAL 6 DAY AND a.invoice_date
+GROUP BY a.invoice_date, a.n_sales, a.revenue
+"""
+
+TOP_MODELS_PER_MONTH_SQL = f"""
+SELECT periode, model_key, revenue, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY periode ORDER BY revenue DESC) AS rank FROM (
+    SELECT strftime(invoice_date, '%Y-%m') AS periode, {MODEL_KEY_SQL} AS model_key,
+           CAST(sum(price) AS BIGINT) AS revenue
+    FROM ({SALES_CLEAN_SQL}) GROUP BY ALL HAVING sum(price) IS NOT NULL))
+WHERE rank <= 3
+"""
+
+TOP_SERVICED_VEHICLES_SQL = """
+SELECT CAST(year AS INTEGER) AS year, vin, n_tickets, CAST(rank AS INTEGER) AS rank, n_customers FROM (
+  SELECT *, rank() OVER (PARTITION BY year ORDER BY n_tickets DESC) AS rank FROM (
+    SELECT year(service_date) AS year, vin, count(*) AS n_tickets, count(DISTINCT customer_id) AS n_customers
+    FROM (SELECT DISTINCT * FROM after_sales_raw) GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+SERVICE_TYPE_MIX_SQL = """
+SELECT periode, service_type, n_tickets, n_tickets / sum(n_tickets) OVER (PARTITION BY periode) AS share FROM (
+  SELECT strftime(service_date, '%Y-%m') AS periode, upper(trim(service_type)) AS service_type, count(*) AS n_tickets
+  FROM after_sales_raw GROUP BY ALL)
+"""
+
+YEARLY_SERVICE_COUNTS_SQL = f"""
+WITH t AS ({AFTER_SALES_CLEAN_SQL}),
+     per_day AS (SELECT year(service_date) AS year, vin, service_date, count(*) AS n FROM t GROUP BY ALL)
+SELECT CAST(p.year AS INTEGER) AS year, p.vin, sum(n) AS n_tickets,
+       (SELECT count(DISTINCT service_ticket) FROM t WHERE year(t.service_date) = p.year AND t.vin = p.vin) AS n_distinct_tickets,
+       count(*) AS n_service_days, min(service_date) AS first_service_date, max(service_date) AS last_service_date,
+       max(n) AS max_tickets_per_day
+FROM per_day p GROUP BY p.year, p.vin
+"""

@@ -86,6 +86,18 @@ class Warehouse:
         counted.write.insertInto(self.name(table), overwrite=overwrite)
         return int(observation.get["n_rows"])
 
+    def replace(self, df: DataFrame, table: str) -> int:
+        """Replace a table's contents with ``df``, which may read the table itself.
+
+        The new version is written under a staging name first; only after that
+        write succeeds is the old table dropped and the staging table renamed.
+        """
+        staging = unique_name(f"{table}_next")
+        n_rows = self.materialize(df, staging)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        return n_rows
+
     def overwrite_days(self, df: DataFrame, table: str) -> int:
         """Replace the business days present in ``df``; other days stay untouched."""
         options = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
