@@ -52,3 +52,14 @@ class RawTables:
     @property
     def address_feed(self) -> DataFrame:
         return self._read(FEED_TABLE)
+
+
+class WarehouseRawTables(RawTables):
+    """The raw tables as stored in a warehouse database rather than in a folder."""
+
+    def __init__(self, warehouse):
+        super().__init__(warehouse.spark, warehouse.location)
+        self.warehouse = warehouse
+
+    def _read(self, name: str) -> DataFrame:
+        return self.warehouse.table(name)
