@@ -10,7 +10,7 @@ Sinks:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,31 +60,31 @@ class Warehouse:
     def materialize(self, df: DataFrame, table: str, mode: str = "errorifexists") -> int:
         """Store ``df`` as a new table; with the default mode an existing target is an error.
 
-        Returns the number of rows written, counted while writing.
+        Returns the number of rows written.
         """
         if mode == "errorifexists" and self.exists(table):
             raise TableExistsError(f"table {self.database}.{table} already exists")
-        counted, observation = _observe_rows(df)
-        counted.write.mode(mode).format("parquet").saveAsTable(self.name(table))
-        return int(observation.get["n_rows"])
+        df.write.mode(mode).format("parquet").saveAsTable(self.name(table))
+        return self.row_count(table)
+
+    def row_count(self, table: str) -> int:
+        """Rows stored in a table, read from the Parquet footers rather than the data."""
+        return self.table(table).count()
 
     def append(self, df: DataFrame, table: str) -> int:
         """Append by column name; returns the number of rows appended."""
-        counted, observation = _observe_rows(df)
+        before = self.row_count(table) if self.exists(table) else 0
         if self.exists(table):
-            target_cols = self.table(table).columns
-            counted = counted.select(*[F.col(c) for c in target_cols])
-        counted.write.mode("append").format("parquet").saveAsTable(self.name(table))
-        return int(observation.get["n_rows"])
+            df = df.select(*[F.col(c) for c in self.table(table).columns])
+        df.write.mode("append").format("parquet").saveAsTable(self.name(table))
+        return self.row_count(table) - before
 
-    def insert_into(self, df: DataFrame, table: str, overwrite: bool = False) -> int:
+    def insert_into(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
         """Insert positionally into a declared table after casting to its column types."""
         target = self.table(table).schema
-        counted, observation = _observe_rows(
-            df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(
+            self.name(table), overwrite=overwrite
         )
-        counted.write.insertInto(self.name(table), overwrite=overwrite)
-        return int(observation.get["n_rows"])
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace a table's contents with ``df``, which may read the table itself.
@@ -98,7 +98,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
         return n_rows
 
-    def overwrite_days(self, df: DataFrame, table: str) -> int:
+    def overwrite_days(self, df: DataFrame, table: str) -> None:
         """Replace the business days present in ``df``; other days stay untouched."""
         options = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
         props = {r["key"]: r["value"] for r in options}
@@ -106,9 +106,4 @@ class Warehouse:
         storage = " ".join(str(r["data_type"]) for r in desc if r["col_name"] in ("Storage Properties", "Location"))
         if "partitionOverwriteMode=dynamic" not in storage and props.get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{table} is not declared for dynamic partition overwrite")
-        return self.insert_into(df, table, overwrite=True)
-
-
-def _observe_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return df.observe(observation, F.count(F.lit(1)).alias("n_rows")), observation
+        self.insert_into(df, table, overwrite=True)

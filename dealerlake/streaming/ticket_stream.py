@@ -6,8 +6,11 @@
   with the earliest ``created_at``; the state store remembers every ticket
   seen, so restarts neither forget nor duplicate.
 * ``daily_counts_with_lateness``: daily ticket counts that close once the
-  stream has moved a lateness allowance past the day, dropping rows that
-  arrive later; a closed day is emitted once and never changes.
+  stream's watermark (the latest service day seen, less a lateness
+  allowance) has passed the day; a closed day is emitted once and never
+  changes, and rows for it that arrive afterwards are dropped. Spark drops
+  late rows against the previous micro-batch's watermark, so a row read in
+  the very batch that closes its day still counts.
 * ``hourly_sales_revenue``: sales count, revenue and unpriced rows per clock
   hour of recording.
 
