@@ -39,15 +39,22 @@ FEED_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"
 FEED_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
-def clean_price(col) -> Column:
+def clean_price(col, on_error: str = "null") -> Column:
     """Price text as a signed 64-bit integer.
 
     Every '.' and ',' is deleted and white space at both ends is ignored; the
     rest must be an optional '-' followed by digits, else the result is null.
-    Decimal parts are not understood: '1.250,50' gives 125050.
+    Decimal parts are not understood: '1.250,50' gives 125050. With
+    ``on_error="fail"`` a non-null text that does not parse fails the query.
     """
-    digits = F.regexp_replace(F.translate(as_col(col), ".,", ""), r"^\s+|\s+$", "")
-    return F.when(digits.rlike(r"^-?[0-9]+$"), digits.try_cast("long"))
+    raw = as_col(col)
+    digits = F.regexp_replace(F.translate(raw, ".,", ""), r"^\s+|\s+$", "")
+    parsed = F.when(digits.rlike(r"^-?[0-9]+$"), digits.try_cast("long"))
+    if on_error == "fail":
+        return F.when(raw.isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit("price is not a number: "), raw))
+        )
+    return parsed
 
 
 def dob_shape_matches(col) -> Column:
@@ -59,13 +66,21 @@ def dob_shape_matches(col) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def parse_dob(col) -> Column:
-    """Birth date from mixed-format text; null for other shapes or impossible dates."""
+def parse_dob(col, on_error: str = "null") -> Column:
+    """Birth date from mixed-format text; null for other shapes or impossible dates.
+
+    With ``on_error="fail"`` a text of an accepted shape that is no real date
+    fails the query instead.
+    """
     c = as_col(col)
     expr = None
     for pattern, fmt in DOB_SHAPES:
         parsed = F.try_to_date(c, fmt)
         expr = F.when(c.like(pattern), parsed) if expr is None else expr.when(c.like(pattern), parsed)
+    if on_error == "fail":
+        return F.when(~dob_shape_matches(c) | expr.isNotNull(), expr).otherwise(
+            F.raise_error(F.concat(F.lit("birth date is no real date: "), c))
+        )
     return expr
 
 

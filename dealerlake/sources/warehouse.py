@@ -50,6 +50,11 @@ class Warehouse:
         for table, schema in RAW_SCHEMAS.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(schema)}) USING parquet")
 
+    def load_rows(self, table: str, rows: list[tuple]) -> int:
+        """Append literal rows to a declared table, typed by the table's schema."""
+        df = self.spark.createDataFrame(rows, self.table(table).schema)
+        return self.append(df, table)
+
     def create_day_partitioned(self, table: str, schema: T.StructType, day_col: str = "biz_date") -> None:
         """Declare a table partitioned by business day whose overwrites replace only the days written."""
         self.spark.sql(

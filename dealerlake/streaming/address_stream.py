@@ -18,7 +18,7 @@ the last change per customer, cleaned and numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import (
@@ -104,6 +104,25 @@ def ingest_new_files(
     return warehouse.table(STREAM_STATUS_TABLE)
 
 
+# Commas that separate fields: those followed by an even number of quotes up to the end of the line.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _csv_fields(line: Column) -> Column:
+    """The fields of one CSV line: split on commas outside quotes, outer quotes removed, doubled quotes read as one.
+
+    Built from plain string functions, so the optimizer may inline it into
+    every column that uses a field without any per-call allocation cost.
+    """
+
+    def unquote(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+        inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
+
+
 def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFrame:
     """Feed lines parsed from ``binaryFile`` rows (``path``, ``content``), bound by the file's header.
 
@@ -111,21 +130,16 @@ def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFra
     """
     text = F.decode(F.col("content"), "UTF-8")
     lines = F.split(F.regexp_replace(text, "\r\n", "\n"), "\n")
-    header = F.split(F.element_at(lines, 1), ",")
     body = files.select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        header.alias("_header"),
+        _csv_fields(F.element_at(lines, 1)).alias("_header"),
         F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).alias("_line"),
     ).where(F.col("_line") != "")
-    positional = ", ".join(f"_c{i} string" for i in range(len(FEED_COLUMNS)))
-    parsed = body.select(
-        "file_name",
-        "_header",
-        F.from_csv("_line", positional, {"quote": '"', "escape": '"', "sep": ","}).alias("_f"),
-    )
-    fields = F.array(*[F.col(f"_f._c{i}") for i in range(len(FEED_COLUMNS))])
+    parsed = body.select("file_name", "_header", _csv_fields(F.col("_line")).alias("_fields"))
     by_name = [
-        feed_null(F.element_at(fields, F.array_position(F.col("_header"), name).cast("int")), null_tokens).alias(name)
+        feed_null(
+            F.element_at(F.col("_fields"), F.array_position(F.col("_header"), name).cast("int")), null_tokens
+        ).alias(name)
         for name in FEED_COLUMNS
     ]
     return parsed.select("file_name", *by_name)

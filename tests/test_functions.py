@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dealerlake.functions import (
@@ -193,3 +194,14 @@ def test_age_bands(spark):
     )
     rows = df.select(age_band(completed_years("born", "sold")).alias("band"), "expected").collect()
     assert [r["band"] for r in rows] == [r["expected"] for r in rows]
+
+
+def test_strict_parsing_fails_on_bad_values(spark):
+    with pytest.raises(PySparkException):
+        one_column(spark, ["Rp 5.000"]).select(clean_price("v", on_error="fail")).collect()
+    with pytest.raises(PySparkException):
+        one_column(spark, ["2019-02-30"]).select(parse_dob("v", on_error="fail")).collect()
+    ok = one_column(spark, ["1.000", None]).select(clean_price("v", on_error="fail").alias("p")).collect()
+    assert [r["p"] for r in ok] == [1000, None]
+    shapes = one_column(spark, ["14-01-1995", None]).select(parse_dob("v", on_error="fail").alias("d")).collect()
+    assert [r["d"] for r in shapes] == [None, None]
