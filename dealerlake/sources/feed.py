@@ -112,15 +112,15 @@ def read_feed_text(
         F.min_by(F.struct(*_POSITIONAL), "_row").alias("_header"), F.min("_row").alias("_header_row")
     )
     data = rows.join(headers, "_path").where(F.col("_row") != F.col("_header_row"))
+    header = F.array(*[F.col(f"_header.{p}") for p in _POSITIONAL])
+    fields = F.array(*[F.col(p) for p in _POSITIONAL])
     by_name = []
     for name in FEED_COLUMNS:
-        picks = [F.when(F.col(f"_header.{p}") == F.lit(name), F.col(p)) for p in _POSITIONAL]
-        value = F.coalesce(*picks)
-        known = F.exists(F.array(*[F.col(f"_header.{p}") for p in _POSITIONAL]), lambda h: h == F.lit(name))
-        checked = F.when(known, value).otherwise(
+        position = F.array_position(header, F.lit(name)).cast("int")
+        value = F.when(position > 0, F.element_at(fields, F.greatest(position, F.lit(1)))).otherwise(
             F.raise_error(F.concat(F.lit(f"feed file header lacks column {name}: "), F.col("file_name")))
         )
-        by_name.append(feed_null(checked, null_tokens).alias(name))
+        by_name.append(feed_null(value, null_tokens).alias(name))
     return data.select("file_name", *by_name, "_row")
 
 
