@@ -2,10 +2,11 @@
 
 Uses the alternating large-star / small-star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014). Each step is one
-aggregation and one join; the number of steps grows with the logarithm of
-the graph size, not with the length of chains in it. Every step's edge set is
-checkpointed so that lineage stays short and a lost executor recomputes only
-the current step.
+aggregation and one join; the number of rounds grows with the logarithm of
+the graph size, not with the length of chains in it. Every round's edge set
+is checkpointed so that lineage stays short and a lost executor recomputes
+only the current round. A round changed nothing when the edge sets have the
+same size and one holds no edge the other lacks (both are distinct sets).
 """
 
 from __future__ import annotations
@@ -53,14 +54,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 20
     """
     checkpoint_root(nodes.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    n_current = current.count()
     for _ in range(max_steps):
         after_large = _large_star(current).checkpoint()
         after_small = _small_star(after_large).checkpoint()
-        changed = (
-            after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
-        )
-        current = after_small
-        if changed == 0:
+        n_after = after_small.count()
+        unchanged = n_after == n_current and after_small.exceptAll(current).limit(1).count() == 0
+        current, n_current = after_small, n_after
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
