@@ -262,9 +262,46 @@ def yearly_service_counts(after_sales_clean: DataFrame) -> DataFrame:
     ).orderBy("year", "vin")
 
 
+def daily_kpis(sales_clean: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
+    """One row per calendar day with sales or tickets: sales, revenue, tickets, serviced vehicles, first-time buyers.
+
+    Revenue sums clean prices (nulls ignored, 0 when none); a first-time
+    buyer is a customer whose earliest invoice falls on that day. Each input
+    is reduced to one row per day before the days are joined.
+    """
+    sales = sales_clean.groupBy(F.col("invoice_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_sales"), F.coalesce(F.sum("price"), F.lit(0).cast("long")).alias("revenue")
+    )
+    first_buys = (
+        sales_clean.groupBy("customer_id")
+        .agg(F.min("invoice_date").alias("day"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_first_time_buyers"))
+    )
+    service = after_sales_raw.groupBy(F.col("service_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_tickets"), F.count_distinct("vin").alias("n_serviced_vins")
+    )
+    days = sales.join(service, "day", "full").join(first_buys, "day", "left")
+    zero = F.lit(0).cast("long")
+    return days.select(
+        "day",
+        F.coalesce("n_sales", zero).alias("n_sales"),
+        F.coalesce("revenue", zero).alias("revenue"),
+        F.coalesce("n_tickets", zero).alias("n_tickets"),
+        F.coalesce("n_serviced_vins", zero).alias("n_serviced_vins"),
+        F.coalesce("n_first_time_buyers", zero).alias("n_first_time_buyers"),
+    ).orderBy("day")
+
+
 # Jobs over a folder of raw tables.
 
 
+def daily_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales and service indicators from the raw tables."""
+    raw = RawTables(spark, folder)
+    return daily_kpis(clean_sales(raw.sales), raw.after_sales)
+
+
 def sales_report_job(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The daily sales report from the raw sales table."""
     return sales_report(clean_sales(RawTables(spark, folder).sales), run_date)
@@ -441,3 +478,17 @@ SELECT CAST(p.year AS INTEGER) AS year, p.vin, sum(n) AS n_tickets,
        max(n) AS max_tickets_per_day
 FROM per_day p GROUP BY p.year, p.vin
 """
+
+DAILY_KPIS_SQL = f"""
+WITH s AS ({SALES_CLEAN_SQL}),
+     sd AS (SELECT invoice_date AS day, count(*) AS n_sales, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
+            FROM s GROUP BY 1),
+     fb AS (SELECT day, count(*) AS n_first_time_buyers
+            FROM (SELECT customer_id, min(invoice_date) AS day FROM s GROUP BY customer_id) GROUP BY day),
+     t AS (SELECT service_date AS day, count(*) AS n_tickets, count(DISTINCT vin) AS n_serviced_vins
+           FROM after_sales_raw GROUP BY 1)
+SELECT day, CAST(coalesce(n_sales, 0) AS BIGINT) AS n_sales, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue,
+       CAST(coalesce(n_tickets, 0) AS BIGINT) AS n_tickets, CAST(coalesce(n_serviced_vins, 0) AS BIGINT) AS n_serviced_vins,
+       CAST(coalesce(n_first_time_buyers, 0) AS BIGINT) AS n_first_time_buyers
+FROM sd FULL JOIN t USING (day) LEFT JOIN fb USING (day)
+"""

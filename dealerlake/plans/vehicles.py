@@ -198,9 +198,46 @@ def service_interval_stats(after_sales_raw: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_ownership_history(sales_raw: DataFrame) -> DataFrame:
+    """Each vehicle's chain of buyers as validity intervals.
+
+    Exact repeated sales rows count once. A vehicle's sales are ordered by
+    invoice date (then recording time, then buyer); consecutive sales to the
+    same buyer form one ownership. One row per ownership: its sequence number,
+    buyer, first invoice date, the next owner's first invoice date (null for
+    the current owner) and the number of invoices in it. Windows run per
+    vehicle, and a vehicle has only a handful of sales.
+    """
+    sales = sales_raw.distinct().select("vin", "customer_id", "invoice_date", "created_at")
+    w = Window.partitionBy("vin").orderBy("invoice_date", "created_at", "customer_id")
+    starts = F.when(
+        F.row_number().over(w) == 1, 1
+    ).when(~F.lag("customer_id").over(w).eqNullSafe(F.col("customer_id")), 1).otherwise(0)
+    runs = sales.withColumn("_start", starts).withColumn("owner_seq", F.sum("_start").over(w).cast("int"))
+    owners = runs.groupBy("vin", "owner_seq").agg(
+        F.first("customer_id").alias("customer_id"),
+        F.min("invoice_date").alias("owned_from"),
+        F.count(F.lit(1)).alias("n_invoices"),
+    )
+    wo = Window.partitionBy("vin").orderBy("owner_seq")
+    return owners.select(
+        "vin",
+        "owner_seq",
+        "customer_id",
+        "owned_from",
+        F.lead("owned_from").over(wo).alias("owned_to"),
+        F.lead("owned_from").over(wo).isNull().alias("is_current"),
+        "n_invoices",
+    ).orderBy("vin", "owner_seq")
+
+
 # Jobs over a folder of raw tables.
 
 
+def vehicle_ownership_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicle_ownership_history(RawTables(spark, folder).sales)
+
+
 def vehicle_360_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     return vehicle_360(raw.sales, raw.after_sales)
@@ -327,3 +364,18 @@ SELECT model_key, count(*) AS n_intervals, avg(days) AS mean_days, CAST(min(days
        CAST(max(days) AS INTEGER) AS max_days, CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days
 FROM i JOIN k USING (vin) WHERE days IS NOT NULL GROUP BY model_key
 """
+
+VEHICLE_OWNERSHIP_HISTORY_SQL = """
+WITH s AS (SELECT vin, customer_id, invoice_date, created_at FROM (SELECT DISTINCT * FROM sales_raw)),
+     f AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(customer_id) OVER w IS DISTINCT FROM customer_id
+                          THEN 1 ELSE 0 END AS st
+           FROM s WINDOW w AS (PARTITION BY vin ORDER BY invoice_date, created_at, customer_id)),
+     g AS (SELECT *, sum(st) OVER (PARTITION BY vin ORDER BY invoice_date, created_at, customer_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner_seq FROM f),
+     o AS (SELECT vin, owner_seq, any_value(customer_id) AS customer_id, min(invoice_date) AS owned_from,
+                  count(*) AS n_invoices FROM g GROUP BY vin, owner_seq)
+SELECT vin, CAST(owner_seq AS INTEGER) AS owner_seq, customer_id, owned_from,
+       lead(owned_from) OVER (PARTITION BY vin ORDER BY owner_seq) AS owned_to,
+       lead(owned_from) OVER (PARTITION BY vin ORDER BY owner_seq) IS NULL AS is_current, n_invoices
+FROM o
+"""
