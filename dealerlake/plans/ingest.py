@@ -73,13 +73,16 @@ def ingest_day(
     warehouse: Warehouse,
     table: str = RAW_ADDRESS_TABLE,
     lag_days: int = 1,
+    on_reject: str = "raise",
 ) -> tuple[DataFrame, int]:
     """Load one business day's file into the raw address table.
 
-    Fails, writing nothing, when the file is absent or empty, has no data
-    row, or any row breaks a row check. Otherwise appends every row (repeats
-    kept, text unchanged, created_at parsed) and returns the appended rows
-    and their count. Loading the same file twice appends it twice.
+    Fails with ``FileNotFoundError`` when the file is absent or empty. A file
+    with no data row, or with any row breaking a row check, is rejected and
+    nothing is written: ``FeedRejected`` is raised, or with
+    ``on_reject="skip"`` no rows are returned. Otherwise appends every row
+    (repeats kept, text unchanged, created_at parsed) and returns the appended
+    rows and their count. Loading the same file twice appends it twice.
     """
     day = business_day(interval_start, lag_days)
     name = feed_file_name(day)
@@ -90,6 +93,9 @@ def ingest_day(
     path = listing.select("path").first()["path"]
     text = read_feed_text(spark, [path])
     verdict = file_verdicts(text).collect()
+    rejected = not verdict or verdict[0]["n_rows"] == 0 or verdict[0]["n_bad"] > 0
+    if rejected and on_reject == "skip":
+        return loadable_rows(text).select(*ADDRESS_COLUMNS).limit(0), 0
     if not verdict or verdict[0]["n_rows"] == 0:
         raise FeedRejected(f"{name} has no data rows")
     if verdict[0]["n_bad"] > 0:

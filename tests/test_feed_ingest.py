@@ -194,3 +194,13 @@ def test_merge_upsert_matches_clean_over_union(spark, feed):
     after = {r["customer_id"]: r for r in merged}
     assert after[9]["id"] == before[9]["id"] and after[2]["id"] == before[2]["id"]
     assert after[2]["address"] == "Jl. Paling baru 9"
+
+
+def test_ingest_day_can_skip_a_rejected_file(spark, feed):
+    warehouse = Warehouse.fresh(spark, "t")
+    warehouse.create_raw_tables()
+    rows, n = ingest.ingest_day(spark, feed, dt.date(2026, 3, 4), warehouse, on_reject="skip")
+    assert n == 0 and rows.count() == 0
+    assert warehouse.table(ingest.RAW_ADDRESS_TABLE).count() == 0
+    with pytest.raises(FileNotFoundError):
+        ingest.ingest_day(spark, feed, dt.date(2026, 3, 10), warehouse, on_reject="skip")
