@@ -103,6 +103,18 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
         return n_rows
 
+    def replace_partitioned(self, df: DataFrame, table: str, partition_col: str) -> None:
+        """Replace a partitioned table, keeping its partitioning and dynamic overwrite, via a staged copy."""
+        staging = unique_name(f"{table}_next")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.name(staging)} ({columns}) USING parquet "
+            f"PARTITIONED BY (`{partition_col}`) OPTIONS (partitionOverwriteMode 'dynamic')"
+        )
+        self.insert_into(df, staging, overwrite=True)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+
     def overwrite_days(self, df: DataFrame, table: str) -> None:
         """Replace the business days present in ``df``; other days stay untouched."""
         options = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()

@@ -34,7 +34,7 @@ from dealerlake.operators.relational import with_dense_id
 from dealerlake.schemas import ADDRESS_LOAD, FEED_COLUMNS
 from dealerlake.sources.feed import FEED_GLOB, file_date, file_verdicts, first_failed_rule, loadable_rows, read_feed_text
 from dealerlake.sources.warehouse import Warehouse
-from dealerlake.streaming.changelog import current_rows, run_until_caught_up, write_changes
+from dealerlake.streaming.changelog import compact_changes, current_rows, run_until_caught_up, write_changes
 
 STREAM_ADDRESS_TABLE = "customer_addresses_loaded"
 STREAM_STATUS_TABLE = "customer_address_file_status"
@@ -177,6 +177,7 @@ def maintain_current_addresses(
         write_changes(warehouse, CURRENT_CHANGES_TABLE)
     )
     run_until_caught_up(writer, checkpoint)
+    compact_changes(warehouse, CURRENT_CHANGES_TABLE, ["customer_id"])
     return current_address_table(warehouse)
 
 

@@ -9,7 +9,8 @@ key that Spark limits map-side before the shuffle.
 
 Each batch therefore costs work proportional to its changes, never to the
 size of the table, and the state itself lives in Spark's checkpointed state
-store, so a restart resumes where the stream stopped.
+store, so a restart resumes where the stream stopped. ``compact_changes``
+folds a long log back into its current rows between runs.
 """
 
 from __future__ import annotations
@@ -48,6 +49,27 @@ def current_rows(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataF
     return latest_per_key(log, list(keys), [F.col(BATCH_COL).desc()]).drop(BATCH_COL)
 
 
+COMPACTED_BATCH = -1
+
+
+def compact_changes(warehouse: Warehouse, table: str, keys: Sequence[str], max_batches: int = 32) -> bool:
+    """Rewrite a change log as its current rows once it holds more than ``max_batches`` batches.
+
+    Run only while no stream writes to the log. The current rows go under
+    batch id -1, which no micro-batch uses, so later changes still win and a
+    replayed batch can never overwrite them. The compacted log is written as
+    a new table first and swapped in afterwards. Returns whether it compacted.
+    """
+    if not warehouse.exists(table):
+        return False
+    batches = warehouse.table(table).select(BATCH_COL).distinct().count()
+    if batches <= max_batches:
+        return False
+    current = current_rows(warehouse, table, keys).withColumn(BATCH_COL, F.lit(COMPACTED_BATCH).cast("long"))
+    warehouse.replace_partitioned(current.checkpoint(), table, BATCH_COL)
+    return True
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

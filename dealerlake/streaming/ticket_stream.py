@@ -28,7 +28,7 @@ from dealerlake.functions.cleaning import clean_price
 from dealerlake.functions.labels import service_priority
 from dealerlake.schemas import AFTER_SALES_RAW, SALES_RAW
 from dealerlake.sources.warehouse import Warehouse
-from dealerlake.streaming.changelog import current_rows, run_until_caught_up, write_changes
+from dealerlake.streaming.changelog import compact_changes, current_rows, run_until_caught_up, write_changes
 
 SERVICE_COUNT_CHANGES = "service_count_changes"
 TICKET_DEDUP_CHANGES = "ticket_dedup_changes"
@@ -54,6 +54,7 @@ def running_service_counts(
     counts = tickets.groupBy("service_date", "vin").agg(F.count(F.lit(1)).alias("n_tickets"))
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes(warehouse, SERVICE_COUNT_CHANGES))
     run_until_caught_up(writer, checkpoint)
+    compact_changes(warehouse, SERVICE_COUNT_CHANGES, ["service_date", "vin"])
     latest = current_rows(warehouse, SERVICE_COUNT_CHANGES, ["service_date", "vin"])
     return latest.select("service_date", "vin", "n_tickets", service_priority("n_tickets").alias("priority"))
 
@@ -70,6 +71,7 @@ def deduplicate_tickets(
         write_changes(warehouse, TICKET_DEDUP_CHANGES)
     )
     run_until_caught_up(writer, checkpoint)
+    compact_changes(warehouse, TICKET_DEDUP_CHANGES, ["service_ticket"])
     latest = current_rows(warehouse, TICKET_DEDUP_CHANGES, ["service_ticket"])
     return latest.select("service_ticket", "vin", "customer_id", "model", "service_date", "service_type", "created_at")
 
@@ -115,6 +117,7 @@ def hourly_sales_revenue(
     rows = hourly.select(F.col("window.start").alias("window_start"), "n_sales", "revenue", "n_unpriced")
     writer = rows.writeStream.outputMode("update").foreachBatch(write_changes(warehouse, HOURLY_REVENUE_CHANGES))
     run_until_caught_up(writer, checkpoint)
+    compact_changes(warehouse, HOURLY_REVENUE_CHANGES, ["window_start"])
     latest = current_rows(warehouse, HOURLY_REVENUE_CHANGES, ["window_start"])
     return latest.select(
         "window_start", "n_sales", F.coalesce("revenue", F.lit(0).cast("long")).alias("revenue"), "n_unpriced"

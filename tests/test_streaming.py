@@ -17,6 +17,7 @@ from dealerlake.schemas import AFTER_SALES_RAW, SALES_RAW
 from dealerlake.sources.feed import first_failed_rule, loadable_rows, read_feed_text
 from dealerlake.sources.warehouse import Warehouse
 from dealerlake.streaming import address_stream, ticket_stream
+from dealerlake.streaming.changelog import compact_changes, current_rows, write_changes
 
 
 def _nullable(schema):
@@ -183,3 +184,15 @@ def test_daily_counts_close_after_lateness(spark):
     assert closed[dt.date(2026, 3, 1)] == 2
     assert closed[dt.date(2026, 3, 10)] == 1
     assert dt.date(2026, 3, 22) not in closed
+
+
+def test_compaction_keeps_current_rows_and_later_changes_win(spark):
+    warehouse = Warehouse.fresh(spark, "t")
+    sink = write_changes(warehouse, "log")
+    for batch_id, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21)]]):
+        sink(spark.createDataFrame(rows, "k long, v long"), batch_id)
+    before = sorted(tuple(r) for r in current_rows(warehouse, "log", ["k"]).collect())
+    assert compact_changes(warehouse, "log", ["k"], max_batches=2)
+    assert sorted(tuple(r) for r in current_rows(warehouse, "log", ["k"]).collect()) == before == [(1, 11), (2, 21), (3, 30)]
+    sink(spark.createDataFrame([(3, 31)], "k long, v long"), 4)
+    assert sorted(tuple(r) for r in current_rows(warehouse, "log", ["k"]).collect()) == [(1, 11), (2, 21), (3, 31)]
