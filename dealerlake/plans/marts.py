@@ -20,7 +20,7 @@ from dealerlake.functions.cleaning import (
 )
 from dealerlake.operators.relational import latest_per_key, with_dense_id
 from dealerlake.sources.tables import RawTables
-from dealerlake.sources.warehouse import Warehouse
+from dealerlake.sources.warehouse import TableExistsError, Warehouse
 
 CLEAN_TABLES = ("sales_clean", "customers_clean", "after_sales_clean", "customer_addresses_clean")
 
@@ -110,7 +110,7 @@ def rebuild_clean_tables(spark: SparkSession, raw: RawTables, warehouse: Warehou
     """
     for table in CLEAN_TABLES:
         if warehouse.exists(table):
-            raise FileExistsError(f"clean table {warehouse.database}.{table} already exists")
+            raise TableExistsError(f"clean table {warehouse.database}.{table} already exists")
     counts = []
     for table, plan in clean_all(raw).items():
         counts.append((table, warehouse.materialize(plan, table)))

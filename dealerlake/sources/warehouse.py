@@ -18,7 +18,7 @@ from dealerlake.runtime import unique_name, work_dir
 from dealerlake.schemas import RAW_SCHEMAS, ddl
 
 
-class TableExistsError(RuntimeError):
+class TableExistsError(FileExistsError):
     """Raised when a create-as-select target already exists."""
 
 
