@@ -60,6 +60,8 @@ def test_sample_uniformity(spark):
 def test_next_service_interval_beats_mean_on_held_out_visits(spark):
     raw = RawTables(spark, scale("sf0.01"))
     scored = models.next_service_interval(raw.sales, raw.after_sales)
+    assert scored.count() == raw.after_sales.select("vin", "service_date").distinct().count()
+    scored = scored.where("held_out AND actual_days IS NOT NULL")
     visits = models._visits(raw.sales, raw.after_sales).where(F.col("days_to_next").isNotNull())
     train_mean = visits.where(~models.held_out_vehicle()).agg(F.avg("days_to_next")).first()[0]
     stats = scored.agg(
@@ -71,7 +73,7 @@ def test_next_service_interval_beats_mean_on_held_out_visits(spark):
 
 def test_high_priority_risk_ranks_high_days_first(spark):
     raw = RawTables(spark, scale("sf0.01"))
-    scored = models.high_priority_risk(raw.after_sales, raw.customers)
+    scored = models.high_priority_risk(raw.after_sales, raw.customers).where("held_out")
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="is_high").evaluate(
         scored.withColumn("is_high", F.col("is_high").cast("double"))
     )
