@@ -4,7 +4,7 @@ customers per region and sales by the buyer's current province.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import clean_region, clean_street
@@ -14,12 +14,27 @@ from dealerlake.sources.tables import RawTables
 from dealerlake.sources.warehouse import Warehouse
 
 
+def _place(row: Column) -> Column:
+    """The (address, city, province) part of an ordered address row."""
+    return F.struct(row["address"], row["city"], row["province"])
+
+
 def address_versions(addresses_raw: DataFrame) -> DataFrame:
     """Runs of consecutive identical cleaned addresses per customer, one row per version.
 
-    Identical cleaned rows at the same instant are combined first (repeated
-    loads resend whole files), so the per-customer window orders distinct
-    instants rather than raw rows.
+    Rows are ordered per customer by created_at, then cleaned address, city
+    and province. The scan is split so that no customer's history has to be
+    ordered by one task:
+
+    1. identical cleaned rows at the same instant are combined (repeated
+       loads resend whole files);
+    2. runs are found inside (customer, calendar day) window partitions;
+    3. each day's first and last version meet across days through a chain of
+       one summary row per customer and day, which is bounded by the calendar;
+    4. version numbers are the day's offset (a running count of run starts
+       over earlier days) plus the running count inside the day;
+    5. a version's end is the next version's start, found by an equi-join on
+       (customer, version number) rather than a window over all versions.
     """
     cleaned = addresses_raw.select(
         "customer_id",
@@ -30,31 +45,48 @@ def address_versions(addresses_raw: DataFrame) -> DataFrame:
     )
     instants = cleaned.groupBy("customer_id", "created_at", "address", "city", "province").agg(
         F.count(F.lit(1)).alias("n")
+    ).withColumn("_day", F.to_date("created_at"))
+    here = F.struct(F.col("address"), F.col("city"), F.col("province"))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("created_at", "address", "city", "province")
+    local = instants.withColumn("_first_in_day", F.row_number().over(in_day) == 1).withColumn(
+        "_changes", ~F.lag(here).over(in_day).eqNullSafe(here)
     )
-    w = Window.partitionBy("customer_id").orderBy("created_at", "address", "city", "province")
-    prev = F.struct(
-        F.lag("address").over(w), F.lag("city").over(w), F.lag("province").over(w)
+    ordered = F.struct("created_at", "address", "city", "province")
+    days = local.groupBy("customer_id", "_day").agg(
+        F.min(ordered).alias("_first"),
+        F.max(ordered).alias("_last"),
+        F.sum(F.when(F.col("_changes") & ~F.col("_first_in_day"), 1).otherwise(0)).alias("_inner_starts"),
     )
-    here = F.struct(F.col("address"), F.col("city"), F.col("province"))
-    first_row = F.row_number().over(w) == 1
-    starts = F.when(first_row | ~prev.eqNullSafe(here), 1).otherwise(0)
-    numbered = instants.withColumn("_start", starts).withColumn("_version", F.sum("_start").over(w))
-    versions = numbered.groupBy("customer_id", "_version").agg(
-        F.first("address").alias("address"),
-        F.first("city").alias("city"),
-        F.first("province").alias("province"),
-        F.min("created_at").alias("valid_from"),
-        F.sum("n").alias("n_rows"),
+    chain = Window.partitionBy("customer_id").orderBy("_day")
+    previous_last = F.lag("_last").over(chain)
+    day_opens_version = previous_last.isNull() | ~_place(previous_last).eqNullSafe(_place(F.col("_first")))
+    days = days.withColumn("_opens", day_opens_version.cast("int")).withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum(F.col("_opens") + F.col("_inner_starts")).over(chain.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    start_here = F.when(F.col("_first_in_day"), F.col("_opens") == 1).otherwise(F.col("_changes"))
+    numbered = (
+        local.join(days.select("customer_id", "_day", "_opens", "_offset"), ["customer_id", "_day"])
+        .withColumn("_start", start_here.cast("int"))
+        .withColumn("_version", F.col("_offset") + F.sum("_start").over(in_day))
+    )
+    versions = numbered.groupBy("customer_id", "_version", "address", "city", "province").agg(
+        F.min("created_at").alias("valid_from"), F.sum("n").alias("n_rows")
+    )
+    following = versions.select(
+        "customer_id", (F.col("_version") - 1).alias("_version"), F.col("valid_from").alias("valid_to")
     )
-    wv = Window.partitionBy("customer_id").orderBy("_version")
-    return versions.select(
+    return versions.join(following, ["customer_id", "_version"], "left").select(
         "customer_id",
         "address",
         "city",
         "province",
         "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.lead("valid_from").over(wv).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "n_rows",
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealerlake.operators.graph import connected_components
 from dealerlake.operators.grouping import insensitive_group_sum
 from dealerlake.operators.relational import latest_per_key, with_dense_id
+from dealerlake.plans.addresses import address_versions
 from dealerlake.plans.marts import current_addresses
 
 
@@ -74,3 +75,31 @@ def test_connected_components_long_chain_and_isolated(spark):
     assert all(out[n] == 1 for n in range(1, 61))
     assert out[100] == out[101] == out[102] == 100
     assert out[500] == 500
+
+
+def test_address_versions_stitch_across_days(spark):
+    D = dt.datetime
+    # Made-up address history of two customers.
+    rows = [
+        (1, 7, "Jl. A", "K", "P", D(2026, 1, 1, 9)),
+        (2, 7, "Jl. A", "K", "P", D(2026, 1, 1, 18)),
+        (3, 7, "Jl. A", "K", "P", D(2026, 1, 3, 8)),
+        (4, 7, "Jl. B", "K", "P", D(2026, 1, 4, 8)),
+        (5, 7, "Jl. B", "K", "P", D(2026, 1, 4, 8)),
+        (6, 7, "Jl. A", "K", "P", D(2026, 1, 4, 20)),
+        (7, 7, "Jl. A", "K", "P", D(2026, 1, 9, 7)),
+        (8, 8, "Jl. C", "K", "P", D(2026, 1, 2, 10)),
+        (9, 8, "Jl. D", "K", "P", D(2026, 1, 2, 10)),
+    ]
+    df = spark.createDataFrame(rows, "id long, customer_id long, address string, city string, province string, created_at timestamp_ntz")
+    out = sorted(
+        (r["customer_id"], r["valid_from"], r["address"], r["valid_to"], r["is_current"], r["n_rows"])
+        for r in address_versions(df).collect()
+    )
+    assert out == [
+        (7, D(2026, 1, 1, 9), "Jl. A", D(2026, 1, 4, 8), False, 3),
+        (7, D(2026, 1, 4, 8), "Jl. B", D(2026, 1, 4, 20), False, 2),
+        (7, D(2026, 1, 4, 20), "Jl. A", None, True, 2),
+        (8, D(2026, 1, 2, 10), "Jl. C", D(2026, 1, 2, 10), False, 1),
+        (8, D(2026, 1, 2, 10), "Jl. D", None, True, 1),
+    ]
