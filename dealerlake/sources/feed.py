@@ -47,6 +47,9 @@ ROW_RULES = (
 
 _POSITIONAL = [f"_c{i}" for i in range(len(FEED_COLUMNS))]
 
+# Up to this many files, the per-file header table (one short row per file) is broadcast.
+MAX_BROADCAST_FILES = 100_000
+
 
 def feed_file_name(day) -> str:
     """File name of a business day's feed file."""
@@ -111,6 +114,10 @@ def read_feed_text(
     headers = first_rows.groupBy("_path").agg(
         F.min_by(F.struct(*_POSITIONAL), "_row").alias("_header"), F.min("_row").alias("_header_row")
     )
+    # One short row per file: broadcast it when the file count bounds its size,
+    # so a large file's rows never meet in one task behind a shuffle on the path.
+    if len(rows.inputFiles()) <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     data = rows.join(headers, "_path").where(F.col("_row") != F.col("_header_row"))
     header = F.array(*[F.col(f"_header.{p}") for p in _POSITIONAL])
     fields = F.array(*[F.col(p) for p in _POSITIONAL])
