@@ -6,6 +6,8 @@ Sinks:
 - ``insert_into`` fills a declared table positionally, after casting to its types.
 - ``overwrite_days`` replaces only the business days present in a batch, for
   tables declared with dynamic partition overwrite, so reruns are safe.
+- ``replace`` swaps in a fully written new version of a table and keeps the
+  previous one under a retired name; nothing in the warehouse is deleted.
 """
 
 from __future__ import annotations
@@ -95,14 +97,30 @@ class Warehouse:
         """Replace a table's contents with ``df``, which may read the table itself.
 
         The new version is written under a staging name first; only after that
-        write succeeds is the old table dropped and the staging table renamed.
+        write succeeds is it swapped in (see ``_swap``). Returns its row count.
         """
         staging = unique_name(f"{table}_next")
         n_rows = self.materialize(df, staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        self._swap(staging, table)
         return n_rows
 
+    def _swap(self, staging: str, table: str) -> None:
+        """Put a fully written staging table in place of ``table``.
+
+        The previous version is not deleted: it is renamed to a retired name
+        (``<table>_retired_<id>``), so a swap never destroys data and an
+        earlier version can be restored; clearing retired versions is left to
+        the warehouse's retention policy.
+        """
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(unique_name(f'{table}_retired'))}")
+        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+
+    def retired_versions(self, table: str) -> list[str]:
+        """Names of the retired versions of a table, oldest name order."""
+        prefix = f"{table}_retired_"
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if t.name.startswith(prefix))
+
     def replace_partitioned(self, df: DataFrame, table: str, partition_col: str) -> None:
         """Replace a partitioned table, keeping its partitioning and dynamic overwrite, via a staged copy."""
         staging = unique_name(f"{table}_next")
@@ -112,8 +130,7 @@ class Warehouse:
             f"PARTITIONED BY (`{partition_col}`) OPTIONS (partitionOverwriteMode 'dynamic')"
         )
         self.insert_into(df, staging, overwrite=True)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        self._swap(staging, table)
 
     def overwrite_days(self, df: DataFrame, table: str) -> None:
         """Replace the business days present in ``df``; other days stay untouched."""

@@ -70,3 +70,12 @@ def test_customer_master_upsert_replaces_only_touched_ids(spark):
     assert sorted(out) == [1, 2, 3]
     assert out[1]["name"] == "Ani"
     assert out[2]["name"] == "Budi Santoso" and out[2]["dob"] == dt.date(1985, 3, 2)
+
+
+def test_replace_keeps_the_previous_version(spark):
+    warehouse = Warehouse.fresh(spark, "t")
+    warehouse.materialize(spark.range(3), "numbers")
+    warehouse.replace(warehouse.table("numbers").where("id > 0"), "numbers")
+    assert warehouse.table("numbers").count() == 2
+    retired = warehouse.retired_versions("numbers")
+    assert len(retired) == 1 and warehouse.table(retired[0]).count() == 3
