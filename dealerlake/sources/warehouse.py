@@ -81,11 +81,20 @@ class Warehouse:
     def append(self, df: DataFrame, table: str) -> int:
         """Append by column name; returns the number of rows appended."""
         before = self.row_count(table) if self.exists(table) else 0
+        writer_partitions: list[str] = []
         if self.exists(table):
             df = df.select(*[F.col(c) for c in self.table(table).columns])
-        df.write.mode("append").format("parquet").saveAsTable(self.name(table))
+            writer_partitions = self.partition_columns(table)
+        writer = df.write.mode("append").format("parquet")
+        if writer_partitions:
+            writer = writer.partitionBy(*writer_partitions)
+        writer.saveAsTable(self.name(table))
         return self.row_count(table) - before
 
+    def partition_columns(self, table: str) -> list[str]:
+        """The table's partition columns, in order."""
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+
     def insert_into(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
         """Insert positionally into a declared table after casting to its column types."""
         target = self.table(table).schema

@@ -79,3 +79,13 @@ def test_replace_keeps_the_previous_version(spark):
     assert warehouse.table("numbers").count() == 2
     retired = warehouse.retired_versions("numbers")
     assert len(retired) == 1 and warehouse.table(retired[0]).count() == 3
+
+
+def test_append_to_a_partitioned_table_binds_by_name(spark):
+    warehouse = Warehouse.fresh(spark, "t")
+    warehouse.create_day_partitioned("loaded", ADDRESS_LOAD)
+    cols = "id long, customer_id long, address string, city string, province string, created_at timestamp_ntz, biz_date date"
+    first = spark.createDataFrame([_loaded_row(1, 1)], cols)
+    assert warehouse.append(first.select(*reversed(first.columns)), "loaded") == 1
+    assert warehouse.append(spark.createDataFrame([_loaded_row(2, 2)], cols), "loaded") == 1
+    assert sorted((r["biz_date"].day, r["customer_id"]) for r in warehouse.table("loaded").collect()) == [(1, 1), (2, 2)]
