@@ -18,7 +18,12 @@ from dealerlake.runtime import checkpoint_root
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    """Each edge in both directions.
+
+    Edge sets here are always distinct and oriented (``src > dst``), so the
+    reversed copies can never repeat an edge and no de-duplication is needed.
+    """
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -53,7 +58,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 20
     converged after ``max_steps`` rounds, which would mean a bug, not a large graph.
     """
     checkpoint_root(nodes.sparkSession)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    oriented = edges.select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).where(F.col("src") != F.col("dst"))
+    current = oriented.distinct().checkpoint()
     n_current = current.count()
     for _ in range(max_steps):
         after_large = _large_star(current).checkpoint()
