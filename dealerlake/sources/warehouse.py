@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._dynamic_tables: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     @classmethod
@@ -124,6 +125,7 @@ class Warehouse:
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(unique_name(f'{table}_retired'))}")
         self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
+        self._dynamic_tables.discard(table)
 
     def retired_versions(self, table: str) -> list[str]:
         """Names of the retired versions of a table, oldest name order."""
@@ -143,10 +145,16 @@ class Warehouse:
 
     def overwrite_days(self, df: DataFrame, table: str) -> None:
         """Replace the business days present in ``df``; other days stay untouched."""
+        if table not in self._dynamic_tables:
+            self._require_dynamic(table)
+            self._dynamic_tables.add(table)
+        self.insert_into(df, table, overwrite=True)
+
+    def _require_dynamic(self, table: str) -> None:
+        """Refuse a table whose overwrites would replace more than the partitions written."""
         options = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
         props = {r["key"]: r["value"] for r in options}
         desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         storage = " ".join(str(r["data_type"]) for r in desc if r["col_name"] in ("Storage Properties", "Location"))
         if "partitionOverwriteMode=dynamic" not in storage and props.get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{table} is not declared for dynamic partition overwrite")
-        self.insert_into(df, table, overwrite=True)
