@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlake.functions.cleaning import clean_price, dob_outcome, is_company_name, model_key
+from dealerlake.schemas import RAW_SCHEMAS
 from dealerlake.sources.tables import RawTables
 from dealerlake.sources.warehouse import Warehouse
 
@@ -128,20 +129,15 @@ def model_spelling_variants(sales_raw: DataFrame, after_sales_raw: DataFrame) ->
     ).orderBy("model_key", "spelling")
 
 
-ROW_MARKER = "*row*"
-
-
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, nulls, blank texts and exact distinct values, before the repeated-row count.
+    """Per column: rows, nulls, blank texts and exact distinct values; plus the table's repeated rows.
 
     Columns are stacked into (column, value) pairs and counted per distinct
     pair with map-side combining, so the shuffle carries one row per distinct
-    value and partition, not one per cell. The whole row, encoded as a JSON
-    array of its texts, is stacked as one more pseudo-column so that the
-    table's distinct rows come out of the same aggregation.
+    value and partition, not one per cell. The table's repeated-row count is
+    a separate aggregation over all columns, attached as a scalar subquery.
     """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    whole_row = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
     cells = F.array(
         *[
             F.struct(
@@ -150,8 +146,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
                 F.lit(c in text_cols).alias("is_text"),
             )
             for c in df.columns
-        ],
-        F.struct(F.lit(ROW_MARKER).alias("column_name"), whole_row.alias("value"), F.lit(False).alias("is_text")),
+        ]
     )
     stacked = df.select(F.inline(cells))
     per_value = stacked.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
@@ -163,6 +158,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         ).alias("n_blank"),
         F.count("value").alias("n_distinct"),
     )
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = copies.select(F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0).cast("long"))).scalar()
     order = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.lit(i))])
     return per_column.select(
         F.lit(table_name).alias("table_name"),
@@ -171,25 +168,15 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         "n_null",
         "n_blank",
         "n_distinct",
-        F.coalesce(order[F.col("column_name")], F.lit(-1)).alias("_pos"),
+        repeated.alias("n_repeated_rows"),
+        order[F.col("column_name")].alias("_pos"),
     )
 
 
 def raw_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Profile of every column of every given table, as a data-quality scorecard.
-
-    The repeated-row count of a table comes from its whole-row pseudo-column
-    and is spread to its column rows by a window per table (a handful of rows).
-    """
+    """Profile of every column of every given table, as a data-quality scorecard."""
     profiles = reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
-    is_row = F.col("column_name") == F.lit(ROW_MARKER)
-    repeated = F.max(F.when(is_row, F.col("n_rows") - F.col("n_distinct"))).over(Window.partitionBy("table_name"))
-    return (
-        profiles.withColumn("n_repeated_rows", F.coalesce(repeated, F.lit(0).cast("long")))
-        .where(~is_row)
-        .orderBy("table_name", "_pos")
-        .drop("_pos")
-    )
+    return profiles.orderBy("table_name", "_pos").drop("_pos")
 
 
 # Jobs over a folder of raw tables.
@@ -325,3 +312,27 @@ SELECT upper(strip_accents(trim(spelling))) AS model_key, spelling,
 FROM (SELECT model AS spelling, count(*) AS n_sales FROM sales_raw GROUP BY 1) s
 FULL JOIN (SELECT model AS spelling, count(*) AS n_tickets FROM after_sales_raw GROUP BY 1) t USING (spelling)
 """
+
+
+def _profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    repeated = f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+    parts = []
+    for name, is_text in columns:
+        blank = f"sum(CASE WHEN trim({name}) = '' THEN 1 ELSE 0 END)" if is_text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+            f"count(*) - count({name}) AS n_null, CAST(coalesce({blank}, 0) AS BIGINT) AS n_blank, "
+            f"count(DISTINCT {name}) AS n_distinct, CAST({repeated} AS BIGINT) AS n_repeated_rows FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _profiled_columns() -> dict[str, list[tuple[str, bool]]]:
+    tables = {name: [(f.name, isinstance(f.dataType, T.StringType)) for f in schema.fields] for name, schema in RAW_SCHEMAS.items()}
+    tables["address_feed"] = [("file_name", True), ("id", False), ("customer_id", False)] + [
+        (c, True) for c in ("address", "city", "province", "created_at")
+    ]
+    return tables
+
+
+RAW_TABLE_PROFILE_SQL = "\nUNION ALL ".join(_profile_sql(t, cols) for t, cols in _profiled_columns().items())
