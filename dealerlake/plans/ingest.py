@@ -2,7 +2,7 @@
 
 * ``ingest_day`` loads one business day's file after arrival, emptiness and
   schema checks; a file that fails any check writes nothing.
-* ``backfill`` judges and loads every day of a range in one job and is safe to
+* ``backfill`` checks and loads every day of a range in one job and is safe to
   rerun: it replaces whole business-day partitions, so a rerun rewrites the
   same rows and other days stay untouched.
 * ``load_with_quarantine`` loads file rows one by one, sending bad rows to a
@@ -28,7 +28,7 @@ from dealerlake.schemas import ADDRESS_LOAD, CUSTOMER_ADDRESSES_RAW
 from dealerlake.sources.feed import (
     feed_file_name,
     file_date,
-    file_verdicts,
+    file_outcomes,
     first_failed_rule,
     list_feed_files,
     loadable_rows,
@@ -92,13 +92,13 @@ def ingest_day(
         raise FileNotFoundError(f"no feed file {name} for business day {day}")
     path = listing.select("path").first()["path"]
     text = read_feed_text(spark, [path])
-    verdict = file_verdicts(text).collect()
-    rejected = not verdict or verdict[0]["n_rows"] == 0 or verdict[0]["n_bad"] > 0
+    outcome = file_outcomes(text).collect()
+    rejected = not outcome or outcome[0]["n_rows"] == 0 or outcome[0]["n_bad"] > 0
     if rejected and on_reject == "skip":
         return loadable_rows(text).select(*ADDRESS_COLUMNS).limit(0), 0
-    if not verdict or verdict[0]["n_rows"] == 0:
+    if not outcome or outcome[0]["n_rows"] == 0:
         raise FeedRejected(f"{name} has no data rows")
-    if verdict[0]["n_bad"] > 0:
+    if outcome[0]["n_bad"] > 0:
         reasons = (
             text.select(first_failed_rule(text).alias("rule"))
             .where(F.col("rule").isNotNull())
@@ -127,7 +127,7 @@ def backfill(
     warehouse: Warehouse,
     table: str = LOADED_ADDRESS_TABLE,
 ) -> DataFrame:
-    """Judge and load every business day from ``start`` to ``end``; returns each day's outcome.
+    """Check and load every business day from ``start`` to ``end``; returns each day's outcome.
 
     Status per day: 'loaded', 'missing' (no file) or 'rejected' (empty file,
     no data rows, or a failed row check). Loaded days replace their own
@@ -139,12 +139,12 @@ def backfill(
     in_range = [r["path"] for r in files.select("path").collect()]
     if in_range:
         text = read_feed_text(spark, in_range)
-        verdicts = file_verdicts(text).select(file_date("file_name").alias("biz_date"), "n_rows", "loadable")
+        outcomes = file_outcomes(text).select(file_date("file_name").alias("biz_date"), "n_rows", "loadable")
     else:
-        verdicts = spark.createDataFrame([], "biz_date date, n_rows long, loadable boolean")
+        outcomes = spark.createDataFrame([], "biz_date date, n_rows long, loadable boolean")
     status = (
         days.join(files.select("biz_date", "length"), "biz_date", "left")
-        .join(verdicts, "biz_date", "left")
+        .join(outcomes, "biz_date", "left")
         .select(
             "biz_date",
             F.when(F.col("length").isNull(), "missing")
@@ -205,9 +205,9 @@ def feed_file_summary(spark: SparkSession, feed_folder: str) -> DataFrame:
         F.min(parse_feed_timestamp("created_at")).alias("min_created_at"),
         F.max(parse_feed_timestamp("created_at")).alias("max_created_at"),
     )
-    verdicts = file_verdicts(text).select("file_name", "loadable")
+    outcomes = file_outcomes(text).select("file_name", "loadable")
     listing = list_feed_files(spark, feed_folder).select("file_name", "biz_date")
-    out = listing.join(per_file, "file_name", "left").join(verdicts, "file_name", "left")
+    out = listing.join(per_file, "file_name", "left").join(outcomes, "file_name", "left")
     return out.select(
         "file_name",
         "biz_date",
@@ -239,19 +239,19 @@ def quarantine_rows(spark: SparkSession, feed_folder: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, feed_folder: str, warehouse: Warehouse) -> DataFrame:
     """Append valid feed lines to the raw address table and bad ones, with reasons, to the quarantine table.
 
-    The judged lines are checkpointed once, so both writes and the returned
+    The checked lines are checkpointed once, so both writes and the returned
     result come from one read of the files.
     """
-    judged = quarantine_rows(spark, feed_folder).checkpoint()
-    warehouse.append(judged.where(F.col("status") == "loaded").select(*ADDRESS_COLUMNS), RAW_ADDRESS_TABLE)
-    warehouse.append(judged.where(F.col("status") == "quarantined"), QUARANTINE_TABLE)
-    return judged
+    checked = quarantine_rows(spark, feed_folder).checkpoint()
+    warehouse.append(checked.where(F.col("status") == "loaded").select(*ADDRESS_COLUMNS), RAW_ADDRESS_TABLE)
+    warehouse.append(checked.where(F.col("status") == "quarantined"), QUARANTINE_TABLE)
+    return checked
 
 
 def accepted_feed_rows(spark: SparkSession, feed_folder: str) -> DataFrame:
     """Rows of every feed file that a daily load would accept, in the raw table's shape."""
     text = read_feed_text(spark, feed_folder)
-    good_files = file_verdicts(text).where("loadable").select("file_name")
+    good_files = file_outcomes(text).where("loadable").select("file_name")
     return loadable_rows(text).join(good_files, "file_name", "left_semi").select(*ADDRESS_COLUMNS)
 
 

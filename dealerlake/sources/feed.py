@@ -214,7 +214,7 @@ def loadable_rows(text: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(text: DataFrame) -> DataFrame:
+def file_outcomes(text: DataFrame) -> DataFrame:
     """Per file read: data rows, rows breaking a rule, and whether the whole file would load."""
     per_file = text.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),

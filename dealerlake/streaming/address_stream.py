@@ -3,7 +3,7 @@
 ``ingest_new_files`` watches the feed folder and loads each newly arrived
 file once. The stream itself only tracks which files have been seen (a
 ``binaryFile`` source with the contents pruned away, checkpointed); each
-micro-batch judges and loads its files with the batch loader, writing whole
+micro-batch checks and loads its files with the batch loader, writing whole
 business-day partitions, so a replayed batch rewrites the same day instead
 of duplicating it. Rejected files are recorded and, like loaded ones, never
 retried: a corrected file is reloaded with ``backfill``.
@@ -32,7 +32,7 @@ from dealerlake.functions.cleaning import (
 )
 from dealerlake.operators.relational import with_dense_id
 from dealerlake.schemas import ADDRESS_LOAD, FEED_COLUMNS
-from dealerlake.sources.feed import FEED_GLOB, file_date, file_verdicts, first_failed_rule, loadable_rows, read_feed_text
+from dealerlake.sources.feed import FEED_GLOB, file_date, file_outcomes, first_failed_rule, loadable_rows, read_feed_text
 from dealerlake.sources.warehouse import Warehouse
 from dealerlake.streaming.changelog import compact_changes, current_rows, run_until_caught_up, write_changes
 
@@ -65,13 +65,13 @@ def _load_batch(warehouse: Warehouse, table: str, status_table: str):
         if not paths:
             return
         text = read_feed_text(spark, paths).checkpoint()
-        verdicts = file_verdicts(text)
-        loaded = verdicts.where("loadable").select("file_name")
+        outcomes = file_outcomes(text)
+        loaded = outcomes.where("loadable").select("file_name")
         rows = loadable_rows(text).join(loaded, "file_name", "left_semi")
         rows = rows.select(*[c for c in ADDRESS_LOAD.fieldNames() if c != "biz_date"], file_date("file_name").alias("biz_date"))
         if loaded.limit(1).count() > 0:
             warehouse.overwrite_days(rows, table)
-        status = verdicts.select(
+        status = outcomes.select(
             "file_name",
             F.when(F.col("loadable"), "loaded").otherwise("rejected").alias("status"),
             F.when(F.col("loadable"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
