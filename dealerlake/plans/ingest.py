@@ -187,27 +187,18 @@ def feed_schema_violations(spark: SparkSession, feed_folder: str) -> DataFrame:
 
 def feed_file_summary(spark: SparkSession, feed_folder: str) -> DataFrame:
     """Per feed file: rows, customers, repeated lines, created_at range and whether it would load."""
-    text = read_feed_text(spark, feed_folder)
-    typed = text.select(
-        "file_name",
-        F.col("id"),
-        F.col("customer_id"),
-        "address",
-        "city",
-        "province",
-        "created_at",
-    )
-    lines = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    text = read_feed_text(spark, feed_folder).drop("_row")
+    lines = text.groupBy(*text.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_file = lines.groupBy("file_name").agg(
         F.sum("copies").alias("n_rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("n_repeated"),
         F.count_distinct(parse_feed_integer("customer_id")).alias("n_customers"),
         F.min(parse_feed_timestamp("created_at")).alias("min_created_at"),
         F.max(parse_feed_timestamp("created_at")).alias("max_created_at"),
+        F.sum(F.when(first_failed_rule(lines).isNotNull(), F.col("copies")).otherwise(0)).alias("_n_bad"),
     )
-    outcomes = file_outcomes(text).select("file_name", "loadable")
     listing = list_feed_files(spark, feed_folder).select("file_name", "biz_date")
-    out = listing.join(per_file, "file_name", "left").join(outcomes, "file_name", "left")
+    out = listing.join(per_file, "file_name", "left")
     return out.select(
         "file_name",
         "biz_date",
@@ -216,7 +207,7 @@ def feed_file_summary(spark: SparkSession, feed_folder: str) -> DataFrame:
         F.coalesce("n_repeated", F.lit(0).cast("long")).alias("n_repeated"),
         "min_created_at",
         "max_created_at",
-        F.coalesce("loadable", F.lit(False)).alias("loadable"),
+        ((F.coalesce("n_rows", F.lit(0)) > 0) & (F.coalesce("_n_bad", F.lit(0)) == 0)).alias("loadable"),
     ).orderBy("file_name")
 
 
