@@ -12,6 +12,7 @@ import datetime as dt
 
 import pytest
 
+from dealerlake.plans.customers import customer_dedup_candidates
 from dealerlake.plans.marts import clean_addresses, clean_after_sales, clean_customers, clean_sales
 from dealerlake.plans.reports import service_priority_report, sales_report
 
@@ -158,3 +159,26 @@ def test_service_report_company_and_repeated_customer(spark):
     current = spark.createDataFrame([(6, "Jl. Kantor 1"), (7, "Jl. Rumah 2")], "customer_id long, address string")
     out = {r["vin"]: (r["customer_name"], r["address"], r["count_service"]) for r in service_priority_report(tickets, customers, current, "2025-01-02").collect()}
     assert out == {"V1": (None, "Jl. Kantor 1", 1), "V2": ("Budi", "Jl. Rumah 2", 2)}
+
+
+def test_customer_dedup_candidates(spark):
+    # Made-up customer records.
+    rows = [
+        (1, "Budi  Santoso", "1990-05-01", D(2025, 1, 1)),
+        (2, " BUDI SANTOSO", "01/05/1990", D(2025, 2, 1)),
+        (3, "Budi Santoso", "1991-05-01", D(2025, 3, 1)),
+        (4, "Renée Ibáñez", "1985/02/03", D(2025, 3, 1)),
+        (5, "RENEE IBANEZ", "1985-02-03", D(2025, 3, 1)),
+        (6, "PT Budi Santoso", "1990-05-01", D(2025, 3, 1)),
+        (7, "Ani", "1900-01-01", D(2025, 3, 1)),
+        (8, "ani", "1900-01-01", D(2025, 3, 1)),
+        (1, "Budi Santoso", "1990-05-01", D(2025, 4, 1)),
+    ]
+    df = spark.createDataFrame(rows, "id long, name string, dob string, created_at timestamp_ntz")
+    out = sorted(tuple(r) for r in customer_dedup_candidates(df).collect())
+    assert out == [
+        (1, "BUDI SANTOSO", dt.date(1990, 5, 1), 2),
+        (2, "BUDI SANTOSO", dt.date(1990, 5, 1), 2),
+        (4, "RENEE IBANEZ", dt.date(1985, 2, 3), 2),
+        (5, "RENEE IBANEZ", dt.date(1985, 2, 3), 2),
+    ]
