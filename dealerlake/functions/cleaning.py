@@ -69,13 +69,15 @@ def dob_shape_matches(col) -> Column:
 def parse_dob(col, on_error: str = "null") -> Column:
     """Birth date from mixed-format text; null for other shapes or impossible dates.
 
-    With ``on_error="fail"`` a text of an accepted shape that is no real date
-    fails the query instead.
+    Dates before year 1 (such as '01/01/0000') count as impossible. With
+    ``on_error="fail"`` a text of an accepted shape that is no real date fails
+    the query instead.
     """
     c = as_col(col)
     expr = None
     for pattern, fmt in DOB_SHAPES:
-        parsed = F.try_to_date(c, fmt)
+        candidate = F.try_to_date(c, fmt)
+        parsed = F.when(F.year(candidate) >= 1, candidate)
         expr = F.when(c.like(pattern), parsed) if expr is None else expr.when(c.like(pattern), parsed)
     if on_error == "fail":
         return F.when(~dob_shape_matches(c) | expr.isNotNull(), expr).otherwise(

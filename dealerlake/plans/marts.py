@@ -174,9 +174,9 @@ FROM (SELECT *, regexp_replace(replace(replace(price, '.', ''), ',', ''), '^\s+|
 
 CUSTOMERS_CLEAN_SQL = r"""
 SELECT id AS customer_id, name,
-       CASE WHEN dob LIKE '____-__-__' THEN CAST(TRY_STRPTIME(dob, '%Y-%m-%d') AS DATE)
-            WHEN dob LIKE '____/__/__' THEN CAST(TRY_STRPTIME(dob, '%Y/%m/%d') AS DATE)
-            WHEN dob LIKE '__/__/____' THEN CAST(TRY_STRPTIME(dob, '%d/%m/%Y') AS DATE)
+       CASE WHEN dob LIKE '____-__-__' THEN CASE WHEN year(TRY_STRPTIME(dob, '%Y-%m-%d')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%Y-%m-%d') AS DATE) END
+            WHEN dob LIKE '____/__/__' THEN CASE WHEN year(TRY_STRPTIME(dob, '%Y/%m/%d')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%Y/%m/%d') AS DATE) END
+            WHEN dob LIKE '__/__/____' THEN CASE WHEN year(TRY_STRPTIME(dob, '%d/%m/%Y')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%d/%m/%Y') AS DATE) END
        END AS dob,
        created_at
 FROM customers_raw

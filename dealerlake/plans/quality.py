@@ -258,9 +258,9 @@ SELECT outcome, count(*) AS n_rows FROM (
               WHEN d = DATE '1900-01-01' THEN 'placeholder'
               ELSE 'parsed' END AS outcome
   FROM (SELECT dob,
-               CASE WHEN dob LIKE '____-__-__' THEN CAST(TRY_STRPTIME(dob, '%Y-%m-%d') AS DATE)
-                    WHEN dob LIKE '____/__/__' THEN CAST(TRY_STRPTIME(dob, '%Y/%m/%d') AS DATE)
-                    WHEN dob LIKE '__/__/____' THEN CAST(TRY_STRPTIME(dob, '%d/%m/%Y') AS DATE) END AS d
+               CASE WHEN dob LIKE '____-__-__' THEN CASE WHEN year(TRY_STRPTIME(dob, '%Y-%m-%d')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%Y-%m-%d') AS DATE) END
+                    WHEN dob LIKE '____/__/__' THEN CASE WHEN year(TRY_STRPTIME(dob, '%Y/%m/%d')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%Y/%m/%d') AS DATE) END
+                    WHEN dob LIKE '__/__/____' THEN CASE WHEN year(TRY_STRPTIME(dob, '%d/%m/%Y')) >= 1 THEN CAST(TRY_STRPTIME(dob, '%d/%m/%Y') AS DATE) END END AS d
         FROM customers_raw WHERE NOT starts_with(lower(name), 'pt')))
 GROUP BY outcome
 """

@@ -62,6 +62,7 @@ def test_parse_dob_shapes(spark):
         " 1990-01-02": None,
         "2019-02-30": None,
         "12/25/2010": None,
+        "01/01/0000": None,
         "": None,
         None: None,
     }
@@ -75,6 +76,7 @@ def test_dob_outcome(spark):
         "": "unknown_shape",
         "14-01-1995": "unknown_shape",
         "2019-02-30": "impossible",
+        "0000-01-01": "impossible",
         "1900-01-01": "placeholder",
         "1990/01/02": "parsed",
     }
