@@ -147,14 +147,17 @@ def address_history_scd2_job(spark: SparkSession, folder: str, warehouse: Wareho
 
 
 def address_change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: rows, distinct cleaned addresses, first and last seen, and number of versions. Reads the raw tables of ``folder``."""
     return address_change_counts(RawTables(spark, folder).addresses)
 
 
 def current_customers_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of customers whose current address is in each province and city. Reads the raw tables of ``folder``."""
     return current_customers_by_region(RawTables(spark, folder).addresses)
 
 
 def sales_by_province_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales volume and revenue by the buyer's current province. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return sales_by_province(clean_sales(raw.sales), raw.addresses)
 

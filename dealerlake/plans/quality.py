@@ -190,42 +190,51 @@ def price_parse_quarantine_job(spark: SparkSession, folder: str, warehouse: Ware
 
 
 def dob_parse_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept customer rows counted by what cleaning makes of their birth-date text. Reads the raw tables of ``folder``."""
     return dob_parse_audit(RawTables(spark, folder).customers)
 
 
 def address_duplicate_loads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar date of ``created_at``: rows, distinct rows and extra copies, where copies exist. Reads the raw tables of ``folder``."""
     return address_duplicate_loads(RawTables(spark, folder).addresses)
 
 
 def ticket_case_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket numbers that several raw spellings share once upper-cased. Reads the raw tables of ``folder``."""
     return ticket_case_collisions(RawTables(spark, folder).after_sales)
 
 
 def unsold_vin_tickets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets for vehicles that never appear in the sales table (exact VIN text). Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return unsold_vin_tickets(raw.after_sales, raw.sales)
 
 
 def unknown_customer_references_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids used by sales, tickets or addresses that the customer table does not hold. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return unknown_customer_references(raw.customers, raw.sales, raw.after_sales, raw.addresses)
 
 
 def vin_sold_more_than_once_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles with at least two distinct sale records. Reads the raw tables of ``folder``."""
     return vin_sold_more_than_once(RawTables(spark, folder).sales)
 
 
 def ticket_buyer_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets of sold vehicles whose customer is none of the vehicle's recorded buyers. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return ticket_buyer_mismatch(raw.after_sales, raw.sales)
 
 
 def model_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling of each model, with its row counts in sales and in tickets. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return model_spelling_variants(raw.sales, raw.after_sales)
 
 
 def raw_table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of every given table, as a data-quality scorecard. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return raw_table_profile(
         {

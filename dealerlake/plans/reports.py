@@ -336,34 +336,42 @@ def service_report_all_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-month revenue and volume by price class and normalised model. Reads the raw tables of ``folder``."""
     return monthly_sales_by_class(clean_sales(RawTables(spark, folder).sales))
 
 
 def price_class_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count, revenue and average price per price class, unclassified included. Reads the raw tables of ``folder``."""
     return price_class_distribution(clean_sales(RawTables(spark, folder).sales))
 
 
 def sales_rollup_by_period_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals by (year, month, class) with month, year and grand subtotals. Reads the raw tables of ``folder``."""
     return sales_rollup_by_period(clean_sales(RawTables(spark, folder).sales))
 
 
 def daily_sales_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales count and revenue, with revenue over the seven calendar days ending each day. Reads the raw tables of ``folder``."""
     return daily_sales_trend(clean_sales(RawTables(spark, folder).sales))
 
 
 def top_models_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-selling models by revenue in each month, ties kept. Reads the raw tables of ``folder``."""
     return top_models_per_month(clean_sales(RawTables(spark, folder).sales))
 
 
 def top_serviced_vehicles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most serviced vehicles of each year, exact repeated tickets counted once, ties kept. Reads the raw tables of ``folder``."""
     return top_serviced_vehicles(RawTables(spark, folder).after_sales)
 
 
 def service_type_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ticket counts and shares by normalised service type. Reads the raw tables of ``folder``."""
     return service_type_mix(RawTables(spark, folder).after_sales)
 
 
 def yearly_service_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and year: tickets, distinct tickets, service days, first and last service, busiest day. Reads the raw tables of ``folder``."""
     return yearly_service_counts(clean_after_sales(RawTables(spark, folder).after_sales))
 
 

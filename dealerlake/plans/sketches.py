@@ -106,18 +106,22 @@ def price_trend_per_model(sales_raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_vehicles_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct serviced vehicles and service customers per month. Reads the raw tables of ``folder``."""
     return approx_distinct_vehicles_monthly(RawTables(spark, folder).after_sales)
 
 
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of clean prices per normalised model. Reads the raw tables of ``folder``."""
     return approx_price_quantiles(clean_sales(RawTables(spark, folder).sales))
 
 
 def approx_frequent_vins_job(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
+    """Vehicles holding at least ``share`` of all tickets, with their ticket counts. Reads the raw tables of ``folder``."""
     return approx_frequent_vins(RawTables(spark, folder).after_sales, share)
 
 
 def price_trend_per_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares price line over days since the trend origin, per normalised model. Reads the raw tables of ``folder``."""
     return price_trend_per_model(RawTables(spark, folder).sales)
 
 

@@ -235,38 +235,46 @@ def vehicle_ownership_history(sales_raw: DataFrame) -> DataFrame:
 
 
 def vehicle_ownership_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's chain of buyers as validity intervals. Reads the raw tables of ``folder``."""
     return vehicle_ownership_history(RawTables(spark, folder).sales)
 
 
 def vehicle_360_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vehicle seen in sales or tickets: model, sale, buyer, price and service summary. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return vehicle_360(raw.sales, raw.after_sales)
 
 
 def first_service_after_sale_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each sold vehicle's first sale to its first service on or after that day. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return first_service_after_sale(raw.sales, raw.after_sales)
 
 
 def service_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's service days grouped into episodes no more than ``gap_days`` apart. Reads the raw tables of ``folder``."""
     return service_episodes(RawTables(spark, folder).after_sales)
 
 
 def service_comeback_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of visits followed by the same vehicle's next visit within ``within_days``. Reads the raw tables of ``folder``."""
     return service_comeback_rate(RawTables(spark, folder).after_sales)
 
 
 def model_service_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Service tickets per sold vehicle for each normalised model. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return model_service_rate(raw.sales, raw.after_sales)
 
 
 def purchase_cohort_service_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For vehicles grouped by month of first sale, the share serviced in each later month. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
     return purchase_cohort_service_retention(raw.sales, raw.after_sales)
 
 
 def service_interval_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive service days per vehicle, summarised per model of its latest ticket. Reads the raw tables of ``folder``."""
     return service_interval_stats(RawTables(spark, folder).after_sales)
 
 
