@@ -54,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(jobs))
+        width = max(len(name) for name in jobs)
+        for name, fn in jobs.items():
+            summary = (inspect.getdoc(fn) or "").split("\n")[0]
+            print(f"{name:<{width}}  {summary}")
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
