@@ -86,7 +86,7 @@ def ingest_day(
     """
     day = business_day(interval_start, lag_days)
     name = feed_file_name(day)
-    listing = list_feed_files(spark, feed_folder).where(F.col("file_name") == name)
+    listing = list_feed_files(spark, feed_folder, name_glob=name).where(F.col("file_name") == name)
     found = listing.select("length").collect()
     if not found or found[0]["length"] == 0:
         raise FileNotFoundError(f"no feed file {name} for business day {day}")

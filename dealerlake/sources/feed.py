@@ -62,11 +62,14 @@ def file_date(name_col) -> Column:
     return F.to_date(F.regexp_extract(c, FEED_NAME_PATTERN, 1), "yyyyMMdd")
 
 
-def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed files in a folder: ``path, file_name, biz_date, length``. File contents are not read."""
+def list_feed_files(spark: SparkSession, folder: str, name_glob: str = FEED_GLOB) -> DataFrame:
+    """Feed files in a folder: ``path, file_name, biz_date, length``. File contents are not read.
+
+    ``name_glob`` narrows the listing, for example to one day's file name.
+    """
     listing = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", FEED_GLOB)
+        .option("pathGlobFilter", name_glob)
         .load(folder)
         .select("path", "length")
     )
