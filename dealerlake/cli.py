@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -55,9 +56,12 @@ def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     if args.list or not args.job:
         width = max(len(name) for name in jobs)
-        for name, fn in jobs.items():
-            summary = (inspect.getdoc(fn) or "").split("\n")[0]
-            print(f"{name:<{width}}  {summary}")
+        try:
+            for name, fn in jobs.items():
+                summary = (inspect.getdoc(fn) or "").split("\n")[0]
+                print(f"{name:<{width}}  {summary}", flush=True)
+        except BrokenPipeError:
+            sys.stderr.close()
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
