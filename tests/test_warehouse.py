@@ -8,7 +8,7 @@ import pytest
 
 from dealerlake.plans.customers import customers_latest, upsert_customer_master
 from dealerlake.plans.marts import rebuild_clean_tables
-from dealerlake.schemas import ADDRESS_LOAD
+from dealerlake.schemas import ADDRESS_LOAD, RAW_SCHEMAS
 from dealerlake.sources.tables import RawTables
 from dealerlake.sources.warehouse import TableExistsError, Warehouse
 from tests.support import scale
@@ -89,3 +89,16 @@ def test_append_to_a_partitioned_table_binds_by_name(spark):
     assert warehouse.append(first.select(*reversed(first.columns)), "loaded") == 1
     assert warehouse.append(spark.createDataFrame([_loaded_row(2, 2)], cols), "loaded") == 1
     assert sorted((r["biz_date"].day, r["customer_id"]) for r in warehouse.table("loaded").collect()) == [(1, 1), (2, 2)]
+
+
+def test_raw_tables_are_declared_once_with_their_types(spark):
+    warehouse = Warehouse.fresh(spark, "t")
+    warehouse.create_raw_tables()
+    for table, schema in RAW_SCHEMAS.items():
+        assert [(f.name, f.dataType) for f in warehouse.table(table).schema.fields] == [
+            (f.name, f.dataType) for f in schema.fields
+        ]
+    # Made-up customer row.
+    warehouse.load_rows("customers_raw", [(9, "Dewi", None, dt.datetime(2025, 1, 1))])
+    warehouse.create_raw_tables()
+    assert warehouse.table("customers_raw").count() == 1
