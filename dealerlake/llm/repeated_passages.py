@@ -76,8 +76,8 @@ def _cut_out(window: int):
         for batch in batches:
             rows: list[tuple] = []
             for text, parts in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                words = text.split()
-                rows += [(p["anchor"], p["content"], b" ".join(words[p["first"] : p["first"] + p["windows"] + window - 1])) for p in parts]
+                words = (text or b"").split() if parts else []
+                rows += [(p["anchor"], p["content"], b" ".join(words[p["first"] : p["first"] + p["windows"] + window - 1])) for p in parts or ()]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.binary())], ["anchor", "content", "words"])
 
     return cut
@@ -115,7 +115,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Words are what ASCII white space separates. Returns ``doc_id`` and ``starts``, the word numbers at which
     such windows begin, for documents that have any.
     """
-    docs = docs.select("doc_id", "text").where("text is not null")
+    docs = docs.select("doc_id", "text")
     found = store(docs.mapInArrow(_stretch_rows(window), "doc_id long, anchor long, content long, first long, windows long"), "text-stretches")
     anchors = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     shared = store(found.join(anchors, "anchor"), "shared-stretches")
@@ -123,7 +123,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     places = shared.join(distinct.withColumnRenamed("first_id", "doc_id"), ["anchor", "content", "doc_id"])
     places = places.groupBy("doc_id", "anchor", "content").agg(F.min("first").alias("first"), F.first("windows").alias("windows"))
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "first", "windows")).alias("parts"))
-    cut = docs.join(wanted, "doc_id").select("text", "parts").mapInArrow(_cut_out(window), "anchor long, content long, words binary")
+    cut = docs.join(wanted, "doc_id", "left").select("text", "parts").mapInArrow(_cut_out(window), "anchor long, content long, words binary")
+    # a left join, so that the shuffled texts can serve a caller's left join with the result as well
     shards = max(1, math.ceil(distinct.count() / STRETCHES_PER_SHARD))
     sent = cut.join(distinct, ["anchor", "content"]).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     holders = sent.groupBy("shard").applyInArrow(_search_shard(window), "anchor long, content long, holders array<long>")
