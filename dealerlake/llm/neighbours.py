@@ -89,11 +89,13 @@ class HashIndex:
         return np.column_stack(out)
 
 
-def fit_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSettings()) -> HashIndex:
-    """Draw the projections, and estimate how close a k-th neighbour is from at most ``sample_rows`` vectors."""
+def fit_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSettings()) -> HashIndex | None:
+    """Draw the projections, and estimate how close a k-th neighbour is from at most ``sample_rows`` vectors; None without vectors."""
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
     longest, count = vectors.agg(F.max(square), F.count("*")).first()
-    length = math.sqrt(longest or 1.0)
+    if not count:
+        return None
+    length = math.sqrt(longest)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_rows).toArrow()["embedding"].combine_chunks()
     x = matrix_of(sample)
     cosine = 0.5
@@ -104,7 +106,7 @@ def fit_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSetting
         cosine = float(np.clip(np.quantile(np.sort(scores, axis=1)[:, -rank], 0.25), 0.05, 0.99))
     rng = np.random.default_rng(settings.seed)
     n = settings.tables * settings.projections
-    return HashIndex(settings, length, cosine, rng.normal(size=((x.shape[1] if len(x) else 0) + 1, n)), rng.uniform(-0.5, 0.5, n) * settings.width)
+    return HashIndex(settings, length, cosine, rng.normal(size=(x.shape[1] + 1, n)), rng.uniform(-0.5, 0.5, n) * settings.width)
 
 
 def _search_blocks(k: int, buckets_per_table: int):
@@ -141,6 +143,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, settings:
     some = F.exists("embedding", lambda x: x != 0)
     vectors, queries = vectors.where(some), queries.where(some)
     index = fit_index(vectors, k, settings)
+    if index is None:
+        return queries.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0.0D AS score")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,9 +1,9 @@
 """Packing of tokenized documents into as few fixed-length sequences as possible, certified by lower bounds.
 
 Each partition packs its pieces best fit first and compares the sequences it
-used with a lower bound. A partition that meets its bound is done. The
-others give the pieces of their partly filled sequences to the next round,
-which deals them over fewer partitions and packs them again. Whole sequences
+used with a lower bound. A partition that meets its bound gives up only its
+emptiest sequence. The others give up all partly filled ones. The next round
+deals these pieces over fewer partitions and packs them again. Whole sequences
 move together, so a round can always keep what it was given and never gets worse.
 """
 
@@ -74,7 +74,8 @@ def _pack_partition(capacity: int, round_number: int):
         if round_number and len(np.unique(before)) <= used:
             used, sequence, offsets = len(np.unique(before)), before, table["offset"].to_numpy()
         place, filled = _fill(sequence, lengths)
-        again = (filled[place] < capacity) & (used > bins_needed(lengths, capacity))
+        certified = used == bins_needed(lengths, capacity)
+        again = place == np.argmin(filled) if certified else filled[place] < capacity
         columns = {"sequence_id": pa.array(sequence), "offset": pa.array(offsets), "open": pa.array(again)}
         for name, values in columns.items():
             table = table.set_column(table.schema.get_field_index(name), name, values)
@@ -92,7 +93,7 @@ def _fill(sequence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, start, length, ids_crc32) of at most ``capacity`` tokens.
 
-    Ends when every partition meets its lower bound, or when one task has packed all that was left open.
+    Ends when one task has packed all that the partitions gave up; each round leaves it less.
     """
     waiting = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("open"))
     left, tasks, done, round_number = pieces.count(), None, [], 0

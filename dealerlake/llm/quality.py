@@ -196,7 +196,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
     rows = labelled_sample(docs, labels, "quality", settings.labelled_per_class).mapInArrow(features, "x array<double>, label int").toArrow()
     y = rows["label"].to_numpy().astype(float)
     share = float(y.mean()) if len(y) else 0.5
-    if not 0 < share < 1:
+    if not len(y) or share in (0, 1):
         return QualityModel(vectors, None, share)
     x = np.array(rows["x"].to_pylist())
     order = np.lexsort(x.T)  # the same network whatever the order of the rows

@@ -1,4 +1,4 @@
-"""Packed token-id matrices for training: fixed-length rows of ids with segment boundaries and positions.
+"""Packed token-id matrices for training: fixed-length rows of ids with segment boundaries and position resets.
 
 Documents are tokenized and packed where they are read, buffer by buffer, so
 no text or id is shuffled. Within a buffer the longest pieces go first, each
@@ -30,27 +30,23 @@ def _matrix_rows(buffer: list[tuple[int, int, np.ndarray]], capacity: int, pad_i
     bins, offsets = best_fit_decreasing(lengths, capacity)
     order = np.lexsort((offsets, bins))
     n_rows = int(bins.max()) + 1
-    ids = np.full((n_rows, capacity), pad_id, "<u4")
-    positions = np.zeros((n_rows, capacity), "<u4")
-    for i in order.tolist():
-        here = slice(offsets[i], offsets[i] + lengths[i])
-        ids[bins[i], here] = buffer[i][2]
-        positions[bins[i], here] = np.arange(lengths[i])
     first = np.searchsorted(bins[order], np.arange(n_rows + 1))
     used = np.bincount(bins, lengths, n_rows).astype(np.int32)
+    ids = np.full((n_rows, capacity), pad_id, "<u4")
+    ids[np.arange(capacity) < used[:, None]] = np.concatenate([buffer[i][2] for i in order.tolist()])
     bounds = np.insert((offsets + lengths)[order], first[:-1], 0).astype(np.int32)  # each row's segment ends after a 0
     at = pa.array(first.astype(np.int32))
     of = lambda k: pa.ListArray.from_arrays(at, pa.array([buffer[i][k] for i in order.tolist()], pa.int64()))
     return pa.RecordBatch.from_arrays(
         [
             pa.array([r.tobytes() for r in ids], pa.binary()),
-            pa.array([r.tobytes() for r in positions], pa.binary()),
+            pa.ListArray.from_arrays(at, pa.array(offsets[order].astype(np.int32))),
             pa.ListArray.from_arrays(pa.array((first + np.arange(n_rows + 1)).astype(np.int32)), pa.array(bounds)),
             of(0),
             of(1),
             pa.array(used),
         ],
-        ["input_ids", "position_ids", "cu_seqlens", "doc_ids", "starts", "n_tokens"],
+        ["input_ids", "position_resets", "cu_seqlens", "doc_ids", "starts", "n_tokens"],
     )
 
 
@@ -60,8 +56,8 @@ def packed_matrix(docs: DataFrame, vocabulary_path: str, capacity: int = ROW_TOK
     Needs columns doc_id and text. Each document ends in ``end_id``; null and empty texts are that one
     token. Longer documents are cut into pieces without loss. Columns of a row:
 
-    * ``input_ids``, ``position_ids``: ``capacity`` little-endian unsigned 32-bit integers; positions start at 0
-      with each segment; unused places at the end hold ``end_id`` and position 0
+    * ``input_ids``: ``capacity`` little-endian unsigned 32-bit integers; unused places at the end hold ``end_id``
+    * ``position_resets``: the places where a segment starts and positions begin again at 0
     * ``cu_seqlens``: 0 and then the end of each segment
     * ``doc_ids``, ``starts``: each segment's document and the tokens of that document before it
     * ``n_tokens``: places used
@@ -81,7 +77,7 @@ def packed_matrix(docs: DataFrame, vocabulary_path: str, capacity: int = ROW_TOK
         if buffer:
             yield _matrix_rows(buffer, capacity, end_id)
 
-    columns = "input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<long>, starts array<long>, n_tokens int"
+    columns = "input_ids binary, position_resets array<int>, cu_seqlens array<int>, doc_ids array<long>, starts array<long>, n_tokens int"
     return docs.select("doc_id", "text").mapInArrow(pack, columns)
 
 
