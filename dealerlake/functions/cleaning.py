@@ -7,6 +7,7 @@ generation and run the same on a laptop or a cluster.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -166,7 +167,7 @@ def _accent_translation() -> tuple[str, str]:
     combining marks themselves are deleted.
     """
     mapped_from, mapped_to, dropped = [], [], []
-    for code in range(0x80, 0x10000):
+    for code in range(0x80, sys.maxunicode + 1):
         if 0xD800 <= code <= 0xDFFF:
             continue
         ch = chr(code)

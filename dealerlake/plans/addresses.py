@@ -93,7 +93,7 @@ def address_versions(addresses_raw: DataFrame) -> DataFrame:
 
 def address_history_scd2(addresses_raw: DataFrame) -> DataFrame:
     """Each customer's address history as validity intervals."""
-    return address_versions(addresses_raw).orderBy("customer_id", "valid_from", "address")
+    return address_versions(addresses_raw)
 
 
 def address_change_counts(addresses_raw: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def address_change_counts(addresses_raw: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_seen"),
     )
     versions = address_versions(addresses_raw).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_versions"))
-    return basics.join(versions, "customer_id").orderBy("customer_id")
+    return basics.join(versions, "customer_id")
 
 
 def current_customers_by_region(addresses_raw: DataFrame) -> DataFrame:

@@ -160,16 +160,10 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     repeated = copies.select(F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0).cast("long"))).scalar()
-    order = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(c), F.lit(i))])
-    return per_column.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "n_rows",
-        "n_null",
-        "n_blank",
-        "n_distinct",
-        repeated.alias("n_repeated_rows"),
-        order[F.col("column_name")].alias("_pos"),
+    listed = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "_pos int, column_name string")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_rows", "n_null", "n_blank", "n_distinct")]
+    return listed.join(per_column, "column_name", "left").select(  # an empty table has columns too
+        F.lit(table_name).alias("table_name"), "column_name", *counts, repeated.alias("n_repeated_rows"), "_pos"
     )
 
 

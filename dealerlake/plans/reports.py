@@ -259,7 +259,7 @@ def yearly_service_counts(after_sales_clean: DataFrame) -> DataFrame:
         "first_service_date",
         "last_service_date",
         "max_tickets_per_day",
-    ).orderBy("year", "vin")
+    )
 
 
 def daily_kpis(sales_clean: DataFrame, after_sales_raw: DataFrame) -> DataFrame:

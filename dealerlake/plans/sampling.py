@@ -6,14 +6,13 @@ ranks. That is a uniform sample without replacement, independent between
 days and reproducible for a seed. The days are attached to every pool row
 with an ``explode`` (no join), and the per-day top-k is a ``row_number``
 filter, which Spark limits map-side before the shuffle, so each day's task
-receives at most ``k`` rows per input partition. For large ``k`` a hash
-threshold first drops rows that cannot make the cut.
+receives at most ``k`` rows per input partition. A day's rows are ranked
+in shares first, and what each share keeps is ranked again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +25,8 @@ POOL_COLUMNS = ("customer_id", "address", "city", "province")
 # Time of day stamped on every drawn row.
 STAMP_TIME = "14:24:40.012"
 
-# Above this many rows per day, pre-filter on the hash before ranking.
-PREFILTER_ABOVE = 1000
+# A day's pool is ranked in so many shares first.
+SHARES = 64
 
 
 def address_pool(addresses_raw: DataFrame) -> DataFrame:
@@ -47,12 +46,9 @@ def sample_daily(pool: DataFrame, start, days: int = 3, rows_per_day: int = 4, s
     last = start + dt.timedelta(days=days - 1)
     spread = pool.select(*POOL_COLUMNS, F.explode(F.sequence(F.lit(start), F.lit(last))).alias("biz_date"))
     ranked = spread.withColumn("_u", _unit_hash(seed))
-    if rows_per_day > PREFILTER_ABOVE:
-        n = pool.count()
-        keep = min(1.0, (rows_per_day + 10 * math.sqrt(rows_per_day) + 100) / max(n, 1))
-        filtered = ranked.where(F.col("_u") < keep)
-        short = filtered.groupBy("biz_date").count().where(F.col("count") < min(rows_per_day, n)).limit(1).count()
-        ranked = ranked if short else filtered
+    # each of a day's shares keeps what could be drawn, so that no task ranks a whole day's pool
+    share = Window.partitionBy("biz_date", F.pmod(F.xxhash64(*POOL_COLUMNS), F.lit(SHARES))).orderBy("_u", *POOL_COLUMNS)
+    ranked = ranked.withColumn("_rank", F.row_number().over(share)).where(F.col("_rank") <= rows_per_day).drop("_rank")
     w = Window.partitionBy("biz_date").orderBy("_u", *POOL_COLUMNS)
     drawn = ranked.withColumn("id", F.row_number().over(w).cast("long")).where(F.col("id") <= rows_per_day)
     stamp = F.col("biz_date").cast("timestamp_ntz") + F.expr(f"INTERVAL '{STAMP_TIME}' HOUR TO SECOND")
@@ -90,6 +86,8 @@ def write_daily_files(sample: DataFrame, out_dir: str) -> list[str]:
         day = dt.date.fromisoformat(name.split("=", 1)[1])
         parts = [s.getPath() for s in fs.listStatus(day_dir.getPath()) if s.getPath().getName().startswith("part-")]
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/customer_addresses_{day:%Y%m%d}.csv")
+        if len(parts) != 1:
+            raise ValueError(f"one file was expected for {day}, not {len(parts)}: unset spark.sql.files.maxRecordsPerFile")
         fs.rename(parts[0], target)
         written.append(str(target))
     fs.delete(staging_path, True)

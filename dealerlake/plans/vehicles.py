@@ -67,7 +67,7 @@ def vehicle_360(sales_raw: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
         "first_service_date",
         "last_service_date",
         F.coalesce("n_service_types", _zero()).alias("n_service_types"),
-    ).orderBy("vin")
+    )
 
 
 def first_service_after_sale(sales_raw: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def first_service_after_sale(sales_raw: DataFrame, after_sales_raw: DataFrame) -
         "first_service_date",
         F.datediff("first_service_date", "sale_date").alias("days_to_first_service"),
         "n_tickets_before_sale",
-    ).orderBy("vin")
+    )
 
 
 def service_episodes(after_sales_raw: DataFrame, gap_days: int = 3) -> DataFrame:
@@ -108,7 +108,6 @@ def service_episodes(after_sales_raw: DataFrame, gap_days: int = 3) -> DataFrame
             F.sum("n_tickets").alias("n_tickets"),
         )
         .drop("_episode")
-        .orderBy("vin", "episode_start")
     )
 
 
@@ -228,7 +227,7 @@ def vehicle_ownership_history(sales_raw: DataFrame) -> DataFrame:
         F.lead("owned_from").over(wo).alias("owned_to"),
         F.lead("owned_from").over(wo).isNull().alias("is_current"),
         "n_invoices",
-    ).orderBy("vin", "owner_seq")
+    )
 
 
 # Jobs over a folder of raw tables.

@@ -8,6 +8,7 @@ as in a test on a laptop.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext.
 
     Uses the context's checkpoint folder if one is set, else ``spark.checkpoint.dir``;
-    creates a local folder only when neither is set.
+    creates a local folder only when neither is set and Spark runs in one process.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="dealerlake-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)

@@ -47,9 +47,6 @@ ROW_RULES = (
 
 _POSITIONAL = [f"_c{i}" for i in range(len(FEED_COLUMNS))]
 
-# Up to this many files, the per-file header table (one short row per file) is broadcast.
-MAX_BROADCAST_FILES = 100_000
-
 
 def feed_file_name(day) -> str:
     """File name of a business day's feed file."""
@@ -103,33 +100,28 @@ def read_feed_text(
     spark: SparkSession,
     paths: Sequence[str] | str,
     null_tokens: Sequence[str] = FEED_NULL_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Feed rows as text bound by header name: ``file_name`` and the six feed columns.
 
     ``paths`` is a folder (all feed files in it) or a list of files. Fields are
     unquoted with doubled quotes read as one; nothing is trimmed; the missing-
-    value tokens become null. Set ``multi_line`` for files with line breaks
-    inside quoted fields (such files are then read whole by one task each).
+    value tokens become null, and so does a column that a file's header lacks.
+    Quoted fields may hold line breaks, so each daily file is read by one task;
+    without ``multi_line`` large files are split, and such fields with them.
     """
     rows = _positional_read(spark, paths, multi_line)
     first_rows = rows.where(F.col("_block_start") == 0)
     headers = first_rows.groupBy("_path").agg(
         F.min_by(F.struct(*_POSITIONAL), "_row").alias("_header"), F.min("_row").alias("_header_row")
     )
-    # One short row per file: broadcast it when the file count bounds its size,
-    # so a large file's rows never meet in one task behind a shuffle on the path.
-    if len(rows.inputFiles()) <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
     data = rows.join(headers, "_path").where(F.col("_row") != F.col("_header_row"))
     header = F.array(*[F.col(f"_header.{p}") for p in _POSITIONAL])
     fields = F.array(*[F.col(p) for p in _POSITIONAL])
     by_name = []
     for name in FEED_COLUMNS:
         position = F.array_position(header, F.lit(name)).cast("int")
-        value = F.when(position > 0, F.element_at(fields, F.greatest(position, F.lit(1)))).otherwise(
-            F.raise_error(F.concat(F.lit(f"feed file header lacks column {name}: "), F.col("file_name")))
-        )
+        value = F.when(position > 0, F.element_at(fields, F.greatest(position, F.lit(1))))
         by_name.append(feed_null(value, null_tokens).alias(name))
     return data.select("file_name", *by_name, "_row")
 
@@ -152,7 +144,7 @@ def read_feed(
     spark: SparkSession,
     paths: Sequence[str] | str,
     null_tokens: Sequence[str] = FEED_NULL_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Feed rows with typed ids: ``file_name, id, customer_id, address, city, province, created_at``."""
     return typed_feed(read_feed_text(spark, paths, null_tokens, multi_line)).drop("_row")

@@ -71,7 +71,8 @@ def _load_batch(warehouse: Warehouse, table: str, status_table: str):
         rows = rows.select(*[c for c in ADDRESS_LOAD.fieldNames() if c != "biz_date"], file_date("file_name").alias("biz_date"))
         if loaded.limit(1).count() > 0:
             warehouse.overwrite_days(rows, table)
-        status = outcomes.select(
+        arrived = spark.createDataFrame([(p.rsplit("/", 1)[1],) for p in paths], "file_name string")
+        status = arrived.join(outcomes, "file_name", "left").select(  # a file of only a header has no outcome
             "file_name",
             F.when(F.col("loadable"), "loaded").otherwise("rejected").alias("status"),
             F.when(F.col("loadable"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
@@ -138,7 +139,7 @@ def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFra
     parsed = body.select("file_name", "_header", _csv_fields(F.col("_line")).alias("_fields"))
     by_name = [
         feed_null(
-            F.element_at(F.col("_fields"), F.array_position(F.col("_header"), name).cast("int")), null_tokens
+            F.try_element_at(F.col("_fields"), F.array_position(F.col("_header"), name).cast("int")), null_tokens
         ).alias(name)
         for name in FEED_COLUMNS
     ]

@@ -52,7 +52,7 @@ def current_rows(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataF
 COMPACTED_BATCH = -1
 
 
-def compact_changes(warehouse: Warehouse, table: str, keys: Sequence[str], max_batches: int = 32) -> bool:
+def compact_changes(warehouse: Warehouse, table: str, keys: Sequence[str], max_batches: int = 1) -> bool:
     """Rewrite a change log as its current rows once it holds more than ``max_batches`` batches.
 
     Run only while no stream writes to the log. The current rows go under

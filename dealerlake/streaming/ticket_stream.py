@@ -42,12 +42,14 @@ def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
 
 
-def _stream(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(_nullable(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
+    """New files of a folder; ``files_per_batch`` splits a backlog into batches, else one batch takes all of it."""
+    reader = spark.readStream.schema(_nullable(schema))
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def running_service_counts(
-    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ticket count and priority per (service_date, vin) over everything streamed so far."""
     tickets = _stream(spark, folder, AFTER_SALES_RAW, files_per_batch)
@@ -60,7 +62,7 @@ def running_service_counts(
 
 
 def deduplicate_tickets(
-    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One row per upper-cased ticket number: the copy with the earliest ``created_at``."""
     tickets = _stream(spark, folder, AFTER_SALES_RAW, files_per_batch)
@@ -82,7 +84,7 @@ def daily_counts_with_lateness(
     warehouse: Warehouse,
     checkpoint: str,
     allowed_lateness: str = "3 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily ticket counts by service day, each day closed once the stream passes it by the allowance.
 
@@ -105,7 +107,7 @@ def daily_counts_with_lateness(
 
 
 def hourly_sales_revenue(
-    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Sales rows, revenue and unpriced rows per clock hour of ``created_at``, late rows included."""
     sales = _stream(spark, folder, SALES_RAW, files_per_batch).withColumn("clean_price", clean_price("price"))

@@ -97,9 +97,9 @@ def test_clean_street(spark):
         "Gang Pejalan Kaki": "Jl. Gang pekaki",
         "Jl.": "Jl. ",
         "": "Jl. ",
-        "Jalan Mawar V, RT 1/RW 2": "Jl. Mawar v, rt 1/rw 2",
+        "Jalan Kenanga IX, Blok D/2": "Jl. Kenanga ix, blok d/2",
         "Astra Tower Jalan Yos Sudarso 12": "Jl. Yos sudarso 12",
-        "Jl Ababil Indah": "Jl. Ababil indah",
+        "Jl Danau Toba": "Jl. Danau toba",
         None: None,
     }
     rows = one_column(spark, list(cases)).select("v", clean_street("v").alias("s")).collect()

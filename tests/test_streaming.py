@@ -178,8 +178,7 @@ def test_daily_counts_close_after_lateness(spark):
     ]
     _write_batches(spark, days, AFTER_SALES_RAW, os.path.join(root, "in"))
     out = ticket_stream.daily_counts_with_lateness(
-        spark, os.path.join(root, "in"), Warehouse.fresh(spark, "t"), os.path.join(root, "cp"), "3 days"
-    ).collect()
+        spark, os.path.join(root, "in"), Warehouse.fresh(spark, "t"), os.path.join(root, "cp"), "3 days", files_per_batch=1).collect()
     closed = {r["service_date"]: r["n_tickets"] for r in out}
     assert closed[dt.date(2026, 3, 1)] == 2
     assert closed[dt.date(2026, 3, 10)] == 1
