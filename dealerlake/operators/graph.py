@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.operators.relational import join_splitting_hot_keys
 from dealerlake.runtime import checkpoint_root
 
 
@@ -31,8 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     nbr = _both_directions(edges)
     smallest = nbr.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return (
-        nbr.where(F.col("dst") > F.col("src"))
-        .join(smallest, "src")
+        join_splitting_hot_keys(nbr.where(F.col("dst") > F.col("src")), smallest, ["src"])
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .distinct()
     )
@@ -43,7 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     nbr = _both_directions(edges)
     lower = nbr.where(F.col("dst") < F.col("src"))
     smallest = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = lower.join(smallest, "src")
+    linked = join_splitting_hot_keys(lower, smallest, ["src"])
     out = linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
         smallest.select("src", F.col("m").alias("dst"))
     )

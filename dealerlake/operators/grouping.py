@@ -31,14 +31,24 @@ def insensitive_group_sum(
     ``text_keys`` (each showing the group's smallest spelling), then the measures.
     """
     first = df.groupBy(*exact_keys, *text_keys).agg(*[expr.alias(name) for name, expr in measures.items()])
-    keyed = first.select(
+    return merge_spellings(first, exact_keys, text_keys, list(measures))
+
+
+def merge_spellings(
+    sums: DataFrame, exact_keys: Sequence[str], text_keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Add up the ``measures`` of rows whose texts differ only in case and accents (the second step alone).
+
+    For rows that are already summed closely enough not to need the first step.
+    """
+    keyed = sums.select(
         *exact_keys,
         *[match_key(F.col(t)).alias(f"_key_{t}") for t in text_keys],
         *text_keys,
-        *measures.keys(),
+        *measures,
     )
     second = keyed.groupBy(*exact_keys, *[f"_key_{t}" for t in text_keys]).agg(
         *[F.min(t).alias(t) for t in text_keys],
         *[F.sum(m).alias(m) for m in measures],
     )
-    return second.select(*exact_keys, *text_keys, *measures.keys())
+    return second.select(*exact_keys, *text_keys, *measures)

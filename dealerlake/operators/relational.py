@@ -1,4 +1,4 @@
-"""Relational building blocks: latest row per key, dense ids, date filters.
+"""Relational building blocks: latest row per key, joins with hot keys, dense ids, date filters.
 
 All of them are plain DataFrame plans. ``latest_per_key`` keeps the
 ``row_number() = 1`` shape so that Spark inserts a partial group limit before
@@ -39,9 +39,16 @@ def top_n_with_ties(df: DataFrame, partition: Sequence[str], order: Sequence, n:
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
 
 
-def exclude_prefix(df: DataFrame, col: str, prefix: str = "pt") -> DataFrame:
-    """Drop rows whose lower-cased text starts with ``prefix``."""
-    return df.where(~F.startswith(F.lower(F.col(col)), F.lit(prefix)))
+def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on ``keys`` in which Spark can spread a hot key over several tasks.
+
+    Adaptive execution splits a key only if both inputs are shuffled for the join
+    itself. An input that an aggregate or an earlier join has already partitioned by
+    ``keys`` is not shuffled again, so its hot keys stay whole. Joining on a hash of
+    the keys as well makes Spark shuffle both.
+    """
+    spread = F.xxhash64(*keys)
+    return left.withColumn("_spread", spread).join(right.withColumn("_spread", spread), [*keys, "_spread"], how).drop("_spread")
 
 
 def day_before(run_date) -> Column:
@@ -51,11 +58,6 @@ def day_before(run_date) -> Column:
     return F.lit(run_date - dt.timedelta(days=1))
 
 
-def previous_day(df: DataFrame, col: str, run_date) -> DataFrame:
-    """Rows dated exactly one day before the run date (pushed down to the scan)."""
-    return df.where(F.col(col) == day_before(run_date))
-
-
 def with_dense_id(df: DataFrame, order: Sequence[str], name: str = "id") -> DataFrame:
     """Number the rows 1 to n in ``order`` without sending all rows through one task.
 
@@ -88,8 +90,3 @@ def with_dense_id(df: DataFrame, order: Sequence[str], name: str = "id") -> Data
         name, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")
     )
     return numbered.drop("_seq", "_part", "_pos", "_offset")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once."""
-    return df.distinct()

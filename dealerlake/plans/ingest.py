@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import parse_feed_integer, parse_feed_timestamp
-from dealerlake.operators.relational import with_dense_id
+from dealerlake.plans.address_table import (
+    ADDRESS_COLUMNS,
+    CLEAN_ADDRESS_TABLE,
+    stored_addresses,
+    upsert_addresses,
+)
 from dealerlake.plans.marts import current_addresses
 from dealerlake.schemas import ADDRESS_LOAD, CUSTOMER_ADDRESSES_RAW
 from dealerlake.sources.feed import (
@@ -41,9 +46,6 @@ from dealerlake.sources.warehouse import Warehouse
 RAW_ADDRESS_TABLE = "customer_addresses_raw"
 LOADED_ADDRESS_TABLE = "customer_addresses_loaded"
 QUARANTINE_TABLE = "customer_addresses_quarantine"
-CLEAN_ADDRESS_TABLE = "customer_addresses_clean"
-
-ADDRESS_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at")
 
 
 class FeedRejected(ValueError):
@@ -258,24 +260,12 @@ def merge_current_addresses(
     stored id. The result is the clean table over the raw rows together with
     the incoming ones.
     """
-    stored = warehouse.table(table)
     touched = incoming.select("customer_id").distinct()
     candidates = addresses_raw.join(touched, "customer_id", "left_semi").select(*ADDRESS_COLUMNS).unionByName(
         incoming.select(*ADDRESS_COLUMNS)
     )
-    winners = current_addresses(candidates)
-    kept = stored.join(touched, "customer_id", "left_anti")
-    updated = winners.join(stored.select("id", "customer_id"), "customer_id").select(
-        "id", "customer_id", "address", "city", "province", "created_at"
-    )
-    new = winners.join(stored.select("customer_id"), "customer_id", "left_anti")
-    offset = stored.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    new_ids = with_dense_id(new, ["customer_id"], "_n").select(
-        (F.col("_n") + F.lit(offset)).alias("id"), "customer_id", "address", "city", "province", "created_at"
-    )
-    merged = kept.select(*updated.columns).unionByName(updated).unionByName(new_ids)
-    warehouse.replace(merged, table)
-    return warehouse.table(table)
+    upsert_addresses(warehouse, current_addresses(candidates), table)
+    return stored_addresses(warehouse, table)
 
 
 def late_address_rows(spark: SparkSession, feed_folder: str) -> DataFrame:
@@ -288,7 +278,7 @@ def late_address_rows(spark: SparkSession, feed_folder: str) -> DataFrame:
         "created_at",
         F.datediff(file_date("file_name"), F.to_date("created_at")).alias("days_late"),
     )
-    return late.where(F.col("days_late") >= 1).orderBy("file_name", "id")
+    return late.where(F.col("days_late") >= 1)
 
 
 __all__ = [

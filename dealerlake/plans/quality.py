@@ -58,7 +58,7 @@ def ticket_case_collisions(after_sales_raw: DataFrame) -> DataFrame:
         F.sum("n").alias("n_rows"),
         F.count_distinct("vin").alias("n_vins"),
     )
-    return out.where(F.col("n_spellings") >= 2).orderBy("ticket")
+    return out.where(F.col("n_spellings") >= 2)
 
 
 def unsold_vin_tickets(after_sales_raw: DataFrame, sales_raw: DataFrame) -> DataFrame:
@@ -83,11 +83,7 @@ def unknown_customer_references(
     ]
     references = reduce(DataFrame.unionByName, used)
     known = customers_raw.select(F.col("id").alias("customer_id"))
-    return (
-        references.join(known, "customer_id", "left_anti")
-        .select("table_name", "customer_id", "n_rows")
-        .orderBy("table_name", "customer_id")
-    )
+    return references.join(known, "customer_id", "left_anti").select("table_name", "customer_id", "n_rows")
 
 
 def vin_sold_more_than_once(sales_raw: DataFrame) -> DataFrame:
@@ -102,7 +98,7 @@ def vin_sold_more_than_once(sales_raw: DataFrame) -> DataFrame:
             F.max("invoice_date").alias("last_invoice_date"),
         )
     )
-    return out.where(F.col("n_sales") >= 2).orderBy("vin")
+    return out.where(F.col("n_sales") >= 2)
 
 
 def ticket_buyer_mismatch(after_sales_raw: DataFrame, sales_raw: DataFrame) -> DataFrame:

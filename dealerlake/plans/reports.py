@@ -6,9 +6,9 @@ report history is one job rather than one job per day.
 
 The service report joins tickets to customers and to current addresses on
 ``customer_id``. One fleet customer can hold a large share of all tickets, so
-tickets are first counted per (day, vehicle, customer); the joins then see
-one row per vehicle-day instead of one per ticket, and the remaining hot key
-is left to adaptive skew-join splitting.
+tickets are first counted per (day, vehicle, customer), and then join once
+with names and addresses together, a join in which Spark can split the hot
+customer's vehicle-days over several tasks.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.cleaning import model_key, normalize_service_type
 from dealerlake.functions.labels import month_label, price_class, service_priority, year_label
-from dealerlake.operators.grouping import insensitive_group_sum
-from dealerlake.operators.relational import day_before, top_n_with_ties
+from dealerlake.operators.grouping import insensitive_group_sum, merge_spellings
+from dealerlake.operators.relational import day_before, join_splitting_hot_keys, top_n_with_ties
 from dealerlake.plans.marts import (
     AFTER_SALES_CLEAN_SQL,
     CURRENT_ADDRESSES_SQL,
@@ -72,13 +72,9 @@ def _service_counts(tickets: DataFrame, customers_clean: DataFrame, addresses: D
     per_vehicle = tickets.groupBy(*day_cols, "vin", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     names = customers_clean.select("customer_id", F.col("name").alias("customer_name"))
     streets = addresses.select("customer_id", "address")
-    joined = per_vehicle.join(names, "customer_id", "left").join(streets, "customer_id", "left")
-    return insensitive_group_sum(
-        joined.drop("customer_id"),
-        day_cols,
-        ["vin", "customer_name", "address"],
-        {"count_service": F.sum("n")},
-    )
+    people = names.join(streets, "customer_id", "full")
+    joined = join_splitting_hot_keys(per_vehicle, people, ["customer_id"], "left").withColumnRenamed("n", "count_service")
+    return merge_spellings(joined, day_cols, ["vin", "customer_name", "address"], ["count_service"])
 
 
 def service_priority_report(

@@ -12,8 +12,8 @@ retried: a corrected file is reloaded with ``backfill``.
 lines arrive. File contents are parsed inside the stream (header bound by
 name, one record per line), lines failing a row check are skipped, and a
 stateful aggregation keeps the newest row per customer in Spark's state
-store. Changed customers are written to a change log; the current table is
-the last change per customer, cleaned and numbered.
+store. Each batch updates its changed customers in the stored clean address
+table.
 """
 
 from __future__ import annotations
@@ -30,15 +30,14 @@ from dealerlake.functions.cleaning import (
     parse_feed_timestamp,
     round_to_second,
 )
-from dealerlake.operators.relational import with_dense_id
+from dealerlake.plans.address_table import stored_addresses, upsert_addresses
 from dealerlake.schemas import ADDRESS_LOAD, FEED_COLUMNS
 from dealerlake.sources.feed import FEED_GLOB, file_date, file_outcomes, first_failed_rule, loadable_rows, read_feed_text
 from dealerlake.sources.warehouse import Warehouse
-from dealerlake.streaming.changelog import compact_changes, current_rows, run_until_caught_up, write_changes
+from dealerlake.streaming.changelog import run_until_caught_up
 
 STREAM_ADDRESS_TABLE = "customer_addresses_loaded"
 STREAM_STATUS_TABLE = "customer_address_file_status"
-CURRENT_CHANGES_TABLE = "customer_address_current_changes"
 
 _STATUS_DDL = "file_name string, status string, n_rows bigint, biz_date date"
 
@@ -153,7 +152,7 @@ def maintain_current_addresses(
     checkpoint: str,
     files_per_batch: int = 4,
 ) -> DataFrame:
-    """Keep each customer's current clean address from arriving feed lines; returns the current table."""
+    """Keep the clean address table current from arriving feed lines; returns the stored table."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -174,24 +173,20 @@ def maintain_current_addresses(
     newest = accepted.groupBy("customer_id").agg(
         F.max(F.struct("created_at", "id", "address", "city", "province")).alias("latest")
     )
-    writer = newest.select("customer_id", "latest.*").writeStream.outputMode("update").foreachBatch(
-        write_changes(warehouse, CURRENT_CHANGES_TABLE)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        upsert_addresses(warehouse, _cleaned(batch))
+
+    writer = newest.select("customer_id", "latest.*").writeStream.outputMode("update").foreachBatch(store)
     run_until_caught_up(writer, checkpoint)
-    compact_changes(warehouse, CURRENT_CHANGES_TABLE, ["customer_id"])
-    return current_address_table(warehouse)
+    return stored_addresses(warehouse)
 
 
-def current_address_table(warehouse: Warehouse) -> DataFrame:
-    """The clean current-address rows from the change log, numbered 1 to n by customer id."""
-    latest = current_rows(warehouse, CURRENT_CHANGES_TABLE, ["customer_id"])
-    cleaned = latest.select(
+def _cleaned(newest: DataFrame) -> DataFrame:
+    return newest.select(
         "customer_id",
         clean_street("address").alias("address"),
         clean_region("city").alias("city"),
         clean_region("province").alias("province"),
         round_to_second("created_at").alias("created_at"),
     )
-    return with_dense_id(cleaned, ["customer_id"], "id").select(
-        "id", "customer_id", "address", "city", "province", "created_at"
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.operators.graph import connected_components
 from dealerlake.operators.grouping import insensitive_group_sum
-from dealerlake.operators.relational import latest_per_key, with_dense_id
+from dealerlake.operators.relational import join_splitting_hot_keys, latest_per_key, with_dense_id
 from dealerlake.plans.addresses import address_versions
 from dealerlake.plans.marts import current_addresses
 
@@ -103,3 +103,28 @@ def test_address_versions_stitch_across_days(spark):
         (8, D(2026, 1, 2, 10), "Jl. C", D(2026, 1, 2, 10), False, 1),
         (8, D(2026, 1, 2, 10), "Jl. D", None, True, 1),
     ]
+
+
+def test_a_hot_key_is_split_in_joins_with_its_own_aggregate(spark):
+    """A third of all rows have one key; its join partition must be split into several tasks."""
+    rows = spark.range(0, 300_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v")
+    )
+    sizes = rows.groupBy("k").agg(F.count("*").alias("n"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512kb",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1mb",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join_splitting_hot_keys(rows, sizes, ["k"])
+        result = joined.groupBy("n").agg(F.count("*").alias("rows"), F.count_distinct("v").alias("texts"))
+        assert {tuple(r) for r in result.collect()} == {(100_000, 100_000, 100_000), (1, 200_000, 200_000)}
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
