@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.llm.common import store
+from dealerlake.operators.relational import join_splitting_hot_keys
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """``u, v`` with the smallest id ``m`` among u and its neighbours v."""
-    return edges.join(edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "u")
+    return join_splitting_hot_keys(edges, edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), ["u"])
 
 
 def large_star(edges: DataFrame) -> DataFrame:

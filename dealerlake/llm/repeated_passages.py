@@ -8,6 +8,11 @@ FM-index of its stretches and streams them through it: backward search
 gives how much of each window is matched elsewhere, and a full match is
 confirmed on the words' hashes. The work follows the amount of shared text,
 and a passage that a third of all documents holds is indexed once.
+
+A phrase of 25 words or more with ever different surroundings gives an anchor
+with too many different stretches for one shard. The windows of such an anchor
+become stretches of their own, anchored by the hash of all their words, so that
+only those that really repeat go on, and to different shards.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.common import CHAIN, mix, read_table, store, utf8, word_hashes
 from dealerlake.llm.fm_index import LEVELS, FMIndex
+from dealerlake.operators.relational import join_splitting_hot_keys
 
 WINDOW_WORDS = 50
 STRETCHES_PER_SHARD = 4000
@@ -46,6 +52,13 @@ class RunHashes:
         return mix((self.sums[end] - self.sums[start]) * self.scale[start] + (end - start).astype(np.uint64))
 
 
+def single_windows(words: np.ndarray, parts: list[dict], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window of the stretches ``parts`` as a stretch of its own, in the form that ``stretches`` gives."""
+    first = np.concatenate([np.arange(p["first"], p["first"] + p["windows"]) for p in parts])
+    content = RunHashes(words).of(first, first + window).view(np.int64)
+    return content, content, first, np.ones_like(first)
+
+
 def stretches(words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut a document's windows into stretches of one anchor: anchor, content hash, first word, number of windows."""
     if len(words) < window:
@@ -59,9 +72,15 @@ def stretches(words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray
 
 
 def _stretch_rows(window: int):
+    """The stretches of each text, or the single windows of those that a third column lists."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(word_hashes((t or b"").split()), window) for t in utf8(batch.column(1))]
+            texts = [word_hashes((t or b"").split()) for t in utf8(batch.column(1))]
+            if batch.num_columns == 3:
+                found = [single_windows(t, parts, window) for t, parts in zip(texts, batch.column(2).to_pylist(), strict=True)]
+            else:
+                found = [stretches(t, window) for t in texts]
             ids = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
             columns = [np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(4)]
             yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns)], ["doc_id", "anchor", "content", "first", "windows"])
@@ -109,16 +128,36 @@ def _search_shard(window: int):
     return search
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def _in_several_documents(found: DataFrame) -> DataFrame:
+    """The stretches whose anchor occurs in more than one document."""
+    anchors = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    return join_splitting_hot_keys(found, anchors, ["anchor"])
+
+
+def shared_stretches(docs: DataFrame, window: int = WINDOW_WORDS, per_anchor: int = STRETCHES_PER_SHARD) -> DataFrame:
+    """Stretches of ``docs`` (doc_id, text) that may repeat, at most ``per_anchor`` different ones of an anchor."""
+    columns = "doc_id long, anchor long, content long, first long, windows long"
+    found = store(docs.mapInArrow(_stretch_rows(window), columns), "text-stretches")
+    shared = store(_in_several_documents(found), "shared-stretches")
+    crowded = shared.select("anchor", "content").distinct().groupBy("anchor").count().where(F.col("count") > per_anchor)
+    crowded = store(crowded.select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return shared
+    parts = shared.join(crowded, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("parts"))
+    parts = store(parts, "crowded-parts")  # its size tells Spark whether the texts need a shuffle
+    windows = store(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_stretch_rows(window), columns), "crowded-windows")
+    return shared.join(crowded, "anchor", "left_anti").unionByName(_in_several_documents(windows))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, per_anchor: int = STRETCHES_PER_SHARD) -> DataFrame:
     """Windows of ``window`` words in ``docs`` (doc_id, text) that a document with a smaller id holds too.
 
     Words are what ASCII white space separates. Returns ``doc_id`` and ``starts``, the word numbers at which
-    such windows begin, for documents that have any.
+    such windows begin, for documents that have any. ``per_anchor`` bounds what one shard must hold; it does not
+    change the result.
     """
     docs = docs.select("doc_id", "text")
-    found = store(docs.mapInArrow(_stretch_rows(window), "doc_id long, anchor long, content long, first long, windows long"), "text-stretches")
-    anchors = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    shared = store(found.join(anchors, "anchor"), "shared-stretches")
+    shared = shared_stretches(docs, window, per_anchor)
     distinct = store(shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id")), "distinct-stretches")
     places = shared.join(distinct.withColumnRenamed("first_id", "doc_id"), ["anchor", "content", "doc_id"])
     places = places.groupBy("doc_id", "anchor", "content").agg(F.min("first").alias("first"), F.first("windows").alias("windows"))

@@ -68,7 +68,8 @@ def test_backward_search_finds_repeated_patterns():
     assert all(at[s] == at[s + 1900] for s in range(100, 161))
 
 
-def test_repeated_windows_equal_brute_force(spark):
+@pytest.mark.parametrize("per_anchor", [4000, 2])
+def test_repeated_windows_equal_brute_force(spark, per_anchor):
     rng = random.Random(8)
     word = lambda: f"w{rng.randrange(10**6)}"
     shared = [[word() for _ in range(n)] for n in (49, 50, 51, 120)]
@@ -88,7 +89,7 @@ def test_repeated_windows_equal_brute_force(spark):
         if hits:
             expected[i] = hits
     df = spark.createDataFrame(docs, "doc_id long, text string, first long")
-    found = {r["doc_id"]: sorted(set(r["starts"])) for r in repeated_windows(df).collect()}
+    found = {r["doc_id"]: sorted(set(r["starts"])) for r in repeated_windows(df, per_anchor=per_anchor).collect()}
     assert found == expected
     texts = dict((i, t) for i, t, _ in docs)
     for r in without_repeats(df).collect():
