@@ -20,18 +20,37 @@ from pyspark.sql import SparkSession
 
 from dealerlake.plans import (
     addresses,
+    billing,
     customers,
     incremental,
     marts,
     models,
+    pseudonyms,
     quality,
     reports,
+    sales_facts,
     sampling,
     sketches,
     vehicles,
+    workshop,
 )
 
-_MODULES = (addresses, customers, incremental, marts, models, quality, reports, sampling, sketches, vehicles)
+_MODULES = (
+    addresses,
+    billing,
+    customers,
+    incremental,
+    marts,
+    models,
+    pseudonyms,
+    quality,
+    reports,
+    sales_facts,
+    sampling,
+    sketches,
+    vehicles,
+    workshop,
+)
 
 
 def available_jobs() -> dict:

@@ -155,7 +155,7 @@ def sales_rollup_by_period(sales_clean: DataFrame) -> DataFrame:
     agg = rows.rollup("year", "month", "class").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n_sales"),
-        F.sum("price").alias("total"),
+        F.sum(F.col("price").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total"),
     )
     level = (
         F.when(F.col("_gid") == 0, "class")
@@ -436,7 +436,7 @@ FROM ({SALES_CLEAN_SQL}) GROUP BY ALL
 SALES_ROLLUP_BY_PERIOD_SQL = f"""
 SELECT CASE grouping(y, m, class) WHEN 0 THEN 'class' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS level,
        CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, class, count(*) AS n_sales,
-       CAST(sum(price) AS BIGINT) AS total
+       CAST(sum(price) AS DECIMAL(38,0)) AS total
 FROM (SELECT year(invoice_date) AS y, month(invoice_date) AS m, {PRICE_CLASS_SQL} AS class, price
       FROM ({SALES_CLEAN_SQL}))
 GROUP BY ROLLUP (y, m, class)

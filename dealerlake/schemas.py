@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 RAW_TABLES = ("customers_raw", "sales_raw", "after_sales_raw", "customer_addresses_raw")
 FEED_TABLE = "address_feed"
+BILLS_TABLE = "service_bills_raw"
 
 CUSTOMERS_RAW = T.StructType(
     [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.schemas import FEED_TABLE, RAW_TABLES
+from dealerlake.schemas import BILLS_TABLE, FEED_TABLE, RAW_TABLES
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,7 +13,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The Parquet scan prunes columns and pushes filters, so callers simply
     select and filter what they need.
     """
-    if name not in RAW_TABLES and name != FEED_TABLE:
+    if name not in (*RAW_TABLES, FEED_TABLE, BILLS_TABLE):
         raise ValueError(f"unknown raw table {name!r}")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The four raw warehouse tables and the address feed table of one folder."""
+    """The four raw warehouse tables, the service bills and the address feed table of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -49,6 +49,10 @@ class RawTables:
     def addresses(self) -> DataFrame:
         return self._read("customer_addresses_raw")
 
+    @property
+    def bills(self) -> DataFrame:
+        return self._read(BILLS_TABLE)
+
     @property
     def address_feed(self) -> DataFrame:
         return self._read(FEED_TABLE)
