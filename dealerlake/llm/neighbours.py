@@ -8,6 +8,10 @@ bucket holds a neighbour at the expected distance. The query visits its own
 bucket and perturbed ones in this order until the visited ones hold a
 neighbour with the wanted probability. Candidates of all tables are ranked
 by their exact inner product.
+
+The first search expects the same distance for every query. What it finds tells
+each query's own distance, and a second search visits the further buckets that
+this one calls for: all of them if fewer neighbours than wanted were found.
 """
 
 from __future__ import annotations
@@ -46,7 +50,7 @@ class HashIndex:
 
     settings: IndexSettings
     length: float  # common length of the extended vectors
-    cosine: float  # expected between a query and its neighbours
+    cosine: float  # expected between a query and its neighbours in the first search
     directions: np.ndarray  # (dimensions + 1) x (tables * projections)
     shifts: np.ndarray
 
@@ -69,11 +73,12 @@ class HashIndex:
         cell = (self.project(vectors, True)[:, :, None] >= self.borders()).sum(2).reshape(len(vectors), s.tables, s.projections)
         return (cell * s.cells ** np.arange(s.projections)).sum(2) + np.arange(s.tables) * s.cells**s.projections
 
-    def visits(self, queries: np.ndarray) -> np.ndarray:
-        """True where a query (row) visits a bucket (column, all tables side by side)."""
+    def visits(self, queries: np.ndarray, cosines: np.ndarray | float) -> np.ndarray:
+        """True where a query (row) visits a bucket (column, all tables side by side) for neighbours at its expected cosine."""
         s = self.settings
-        spread = math.sqrt(max(1 - self.cosine**2, 1e-4))
-        z = (self.borders() - self.cosine * self.project(queries, False)[:, :, None]) / spread / math.sqrt(2)
+        cosine = np.broadcast_to(cosines, len(queries))[:, None, None]
+        spread = np.sqrt(np.maximum(1 - cosine**2, 1e-4))
+        z = (self.borders() - cosine * self.project(queries, False)[:, :, None]) / spread / math.sqrt(2)
         below = np.pad((1 + np.vectorize(math.erf, otypes=[float])(z)) / 2, ((0, 0), (0, 0), (1, 1)), constant_values=((0, 0), (0, 0), (0, 1)))
         chance = np.diff(below, axis=2).reshape(len(queries), s.tables, s.projections, s.cells)
         out = []
@@ -88,6 +93,12 @@ class HashIndex:
             out.append(visit)
         return np.column_stack(out)
 
+    def further_visits(self, queries: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Like ``visits``, without the buckets of the first search; a query with cosine -1 visits one whole table, which holds every vector."""
+        more = self.visits(queries, cosines) & ~self.visits(queries, self.cosine)
+        more[cosines <= -1] = np.arange(more.shape[1]) < self.settings.cells**self.settings.projections
+        return more
+
 
 def fit_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSettings()) -> HashIndex | None:
     """Draw the projections, and estimate how close a k-th neighbour is from at most ``sample_rows`` vectors; None without vectors."""
@@ -109,27 +120,50 @@ def fit_index(vectors: DataFrame, k: int, settings: IndexSettings = IndexSetting
     return HashIndex(settings, length, cosine, rng.normal(size=(x.shape[1] + 1, n)), rng.uniform(-0.5, 0.5, n) * settings.width)
 
 
+def _best_distinct(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best rows of each query, where a vector counts once; ties go to the smaller id."""
+    order = np.lexsort((-score, vec, query))
+    query, vec, score = query[order], vec[order], score[order]
+    once = np.append(True, (np.diff(query) != 0) | (np.diff(vec) != 0))[: len(query)]
+    query, vec, score = query[once], vec[once], score[once]
+    order = np.lexsort((vec, -score, query))
+    order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    return query[order], vec[order], score[order]
+
+
 def _search_blocks(k: int, buckets_per_table: int):
-    """The ``k`` best candidates of each query in a pair of blocks, looking only into buckets that the query visits."""
+    """The ``k`` best candidates of each query in a task's pairs of blocks, looking only into buckets that the query visits.
+
+    Candidates that score below the query's ``least`` are left out.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[bytes, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}  # by block of queries
         for batch in batches:
             for row in batch.to_pylist():
                 (q_ids, q), (ids, matrix) = unpack(row["q_ids"], row["q_matrix"]), unpack(row["ids"], row["matrix"])
                 bucket = np.frombuffer(row["bucket"], "<i8")
                 visits = np.unpackbits(np.frombuffer(row["visits"], np.uint8)).reshape(len(q_ids), -1).astype(bool)
+                some = visits[:, np.unique(bucket)].any(axis=1)
+                if not some.any():
+                    continue
+                q_ids, q, visits, least = q_ids[some], q[some], visits[some], np.frombuffer(row["least"], "<f8")[some]
                 scores = np.full((len(q_ids), len(ids)), -np.inf)
                 starts = np.flatnonzero(np.diff(bucket, prepend=-1))
                 for a, b in zip(starts, [*starts[1:], len(ids)], strict=True):
                     visitors = np.flatnonzero(visits[:, bucket[a]])
                     if len(visitors):
                         scores[visitors, a:b] = q[visitors] @ matrix[a:b].T
-                scores[q_ids[:, None] == ids[None, :]] = -np.inf
+                scores[(q_ids[:, None] == ids[None, :]) | (scores < least[:, None])] = -np.inf
+                found = [best[row["q_ids"]]] if row["q_ids"] in best else []
                 tables = np.searchsorted(bucket // buckets_per_table, np.arange(bucket[-1] // buckets_per_table + 2))
                 for a, b in zip(tables, tables[1:]):  # a vector is in each table once
                     at, column = best_of_each_row(scores[:, a:b], ids[a:b], k)
                     column += a
-                    yield pa.RecordBatch.from_arrays([pa.array(q_ids[at]), pa.array(ids[column]), pa.array(scores[at, column])], ["query_id", "vec_id", "score"])
+                    found.append((q_ids[at], ids[column], scores[at, column]))
+                best[row["q_ids"]] = _best_distinct(*map(np.concatenate, zip(*found, strict=True)), k)
+        for rows in best.values():
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -155,16 +189,42 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, settings:
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = [np.packbits(index.visits(unpack(i, m)[1])).tobytes() for m, i in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.binary())], ["q_matrix", "q_ids", "visits"])
+            for row in batch.to_pylist():
+                ids, q = unpack(row["ids"], row["matrix"])
+                yield asking(ids, q, index.visits(q, index.cosine), np.full(len(ids), -np.inf))
+
+    def visiting_more(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, q = unpack(row["ids"], row["matrix"])
+                millionths = np.frombuffer(row["millionths"], "<i8")
+                visits = index.further_visits(q, millionths / 1e6)
+                least = np.where(millionths > -1_000_000, (millionths - 1) / 1e6 * np.linalg.norm(q, axis=1) * index.length, -np.inf)  # just below the k-th score found
+                if (some := visits.any(axis=1)).any():
+                    yield asking(ids[some], q[some], visits[some], least[some])
+
+    def asking(ids: np.ndarray, q: np.ndarray, visits: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"q_matrix": q.tobytes(), "q_ids": ids.tobytes(), "visits": np.packbits(visits).tobytes(), "least": least.tobytes()}])
+
+    def search(asked: DataFrame) -> DataFrame:
+        return blocks.crossJoin(asked).mapInArrow(_search_blocks(k, settings.cells**settings.projections), "query_id long, vec_id long, score double")  # blocks of queries against blocks of rows
+
+    def ranked(found: DataFrame) -> DataFrame:
+        merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     entries = vectors.select("vec_id", "embedding").mapInArrow(hashed, "vec_id long, embedding array<double>, bucket long")
     blocks = store(in_blocks(entries.sortWithinPartitions("bucket"), CANDIDATE_ROWS, "bucket"), "hash-buckets")
-    asked = store(in_blocks(queries, QUERY_ROWS).mapInArrow(visiting, "q_matrix binary, q_ids binary, visits binary"), "query-blocks")
-    found = blocks.crossJoin(asked).mapInArrow(_search_blocks(k, settings.cells**settings.projections), "query_id long, vec_id long, score double")  # blocks of queries against blocks of rows
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    visits = "q_matrix binary, q_ids binary, visits binary, least binary"
+    first = store(ranked(search(store(in_blocks(queries, QUERY_ROWS).mapInArrow(visiting, visits), "query-blocks"))), "first-neighbours")
+
+    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)) * index.length
+    last = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    cosine = F.coalesce(F.col("score") / size, F.lit(-1.0))  # of the k-th neighbour found; -1 if there are fewer
+    own = store(queries.join(last, "vec_id", "left").select("vec_id", "embedding", F.floor(cosine * 1_000_000).alias("millionths")), "own-distances")
+    asked_again = store(in_blocks(own, QUERY_ROWS, "millionths").mapInArrow(visiting_more, visits), "further-query-blocks")
+    return ranked(first.drop("rank").unionByName(search(asked_again)))
 
 
 def nearest_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,25 @@ def test_neighbours_are_found_and_scored_exactly(spark):
     assert all(abs(s - vectors[q] @ vectors[v]) < 1e-9 for (q, v), s in found.items())
 
 
+def test_scattered_vectors_beside_tight_groups_find_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    tight = np.repeat(rng.normal(size=(80, 32)), 50, axis=0) + rng.normal(size=(4000, 32)) * 0.15
+    vectors = np.vstack([tight, rng.normal(size=(1000, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = frame(spark, range(5000), vectors)
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(df.where("vec_id % 50 = 0"), df, 20).collect()}
+    for queries in (range(0, 4000, 50), range(4000, 5000, 50)):
+        exact = {(q, v) for q, _, v, _ in brute_force(np.arange(5000), vectors, queries, 20)}
+        assert len(found & exact) / len(exact) >= 0.95
+
+
+def test_all_of_few_candidates_are_found(spark):
+    vectors = np.random.default_rng(6).normal(size=(10, 16))
+    df = frame(spark, range(10), vectors)
+    found = [(r["query_id"], r["rank"], r["vec_id"]) for r in nearest_neighbours(df, df, 20).collect()]
+    assert sorted(found) == [r[:3] for r in brute_force(np.arange(10), vectors, range(10), 20)]
+
+
 def test_unusable_vectors_are_left_out(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, []), (None, [1.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit(1))
