@@ -33,7 +33,8 @@ class NearDuplicateSettings:
     words: int = 5  # of a shingle
     bands: int = 36
     rows: int = 7  # minima of a band
-    part_shingles: int = 400_000  # a larger family is split into parts of about this size
+    part_shingles: int = 400_000  # a family with more shingles or documents is split into parts of about this size
+    part_documents: int = 4_000
     seed: int = 3
 
 
@@ -93,38 +94,27 @@ def _describe(settings: NearDuplicateSettings):
 def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, percent: int, other_part: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect what is similar enough: fewer than there are sets, and none within a component found before.
 
-    ``other_part``: compare only pairs of which exactly one is marked. Pairs are tried from the most similar
-    signatures down to four standard errors below the limit.
+    ``other_part``: compare only pairs of which exactly one is marked. Each set is compared with those that it is
+    not connected to yet, so no list of pairs is kept. Pairs whose signatures reach the limit come first, as they
+    connect most sets; then those down to four standard errors below it.
     """
     n, limit = signatures.shape[1], percent / 100
-    cut = limit - 4 * (limit * (1 - limit) / n) ** 0.5
     sizes = np.array([len(s) for s in sets])
-    pairs, alike = [], []
-    for i in range(len(sets) - 1):
-        others = np.arange(i + 1, len(sets))
-        if other_part is not None:
-            others = others[other_part[others] != other_part[i]]
-        others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
-        same = (signatures[others] == signatures[i]).mean(axis=1)
-        near = same >= cut
-        pairs += [(i, j) for j in others[near].tolist()]
-        alike += same[near].tolist()
-    root, links = list(range(len(sets))), []
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    for k in np.argsort(-np.array(alike), kind="stable").tolist():
-        i, j = pairs[k]
-        a, b = find(i), find(j)
-        if a != b:
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                root[a] = b
-                links.append((i, j))
+    component, links = np.arange(len(sets)), []
+    for least, below in ((limit, np.inf), (limit - 4 * (limit * (1 - limit) / n) ** 0.5, limit)):
+        for i in range(len(sets) - 1):
+            others = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+            if other_part is not None:
+                others = others[other_part[others] != other_part[i]]
+            others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+            same = (signatures[others] == signatures[i]).mean(axis=1)
+            near = (same >= least) & (same < below)
+            for j in others[near][np.argsort(-same[near], kind="stable")].tolist():
+                if component[i] != component[j]:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                        component[component == component[j]] = component[i]
+                        links.append((i, j))
     return links
 
 
@@ -157,8 +147,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     family = connected_components(entries.join(shared, "band").where("doc_id > v").select(F.col("doc_id").alias("u"), "v"))
     family = store(family.unionByName(family.select(F.col("component").alias("id"), "component").distinct()), "families")
 
-    size = F.sum("n_shingles")
-    parts = one_each.join(family, one_each.doc_id == family.id).groupBy("component").agg(F.ceil(size / settings.part_shingles).cast("int").alias("parts"))
+    size = F.greatest(F.sum("n_shingles") / settings.part_shingles, F.count("*") / settings.part_documents)
+    parts = one_each.join(family, one_each.doc_id == family.id).groupBy("component").agg(F.ceil(size).cast("int").alias("parts"))
     texts = docs.join(family.join(parts, "component"), docs.doc_id == family.id)
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     met = texts.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

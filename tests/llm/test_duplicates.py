@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from dealerlake.llm.components import connected_components
 from dealerlake.llm.fm_index import FMIndex
-from dealerlake.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from dealerlake.llm.near_duplicates import NearDuplicateSettings, Signatures, confirmed_links, near_duplicate_groups
 from dealerlake.llm.repeated_passages import kept_words, repeated_windows, without_repeats
 
 
@@ -37,8 +38,8 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("part_shingles", [400_000, 3_000])
-def test_groups_equal_brute_force(spark, part_shingles):
+@pytest.mark.parametrize("part", [{}, {"part_shingles": 3_000}, {"part_documents": 10}])
+def test_groups_equal_brute_force(spark, part):
     rng = random.Random(6)
     base = [[f"w{rng.randrange(5000)}" for _ in range(120)] for _ in range(8)]
     docs = [(900, None), (901, ""), (902, " \n"), (903, "one two"), (904, "ONE  two"), (905, "two one"), (906, "w1 " * 5000)]
@@ -52,11 +53,25 @@ def test_groups_equal_brute_force(spark, part_shingles):
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     expected = {i: (len(sets[i]), c) for i, c in components(sets, links).items()}
     df = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, component long")
-    found = near_duplicate_groups(df, NearDuplicateSettings(percent=85, part_shingles=part_shingles)).collect()
+    found = near_duplicate_groups(df, NearDuplicateSettings(percent=85, **part)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_memory_for_a_family_does_not_grow_with_its_pairs():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 2**63, 46, np.uint64)
+    sets = [np.unique(np.append(common, rng.integers(0, 2**63, 4, np.uint64))) for _ in range(1500)]  # alike: 46 of 54
+    signatures = Signatures(NearDuplicateSettings())
+    rows = np.stack([signatures.of(s) for s in sets])
+    tracemalloc.start()
+    links = confirmed_links(sets, rows, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 1499
+    assert peak < 10_000_000  # there are 1.1 million pairs
+
+
 def test_backward_search_finds_repeated_patterns():
     rng = np.random.default_rng(3)
     text = rng.integers(0, 16, 3000).astype(np.uint8)
