@@ -3,7 +3,7 @@
 Each partition packs its pieces best fit first and compares the sequences it
 used with a lower bound. A partition that meets its bound gives up only its
 emptiest sequence. The others give up all partly filled ones. The next round
-deals these pieces over fewer partitions and packs them again. Whole sequences
+deals these pieces over as many partitions as they need and packs them again. Whole sequences
 move together, so a round can always keep what it was given and never gets worse.
 """
 
@@ -27,6 +27,7 @@ from dealerlake.llm.token_ids import token_ids_of
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_TASK = 100_000
+EXCHANGES = 5  # most rounds that are left more than half of the partitions of the one before
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
@@ -93,18 +94,21 @@ def _fill(sequence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, start, length, ids_crc32) of at most ``capacity`` tokens.
 
-    Ends when one task has packed all that the partitions gave up; each round leaves it less.
+    A task packs about ``pieces_per_task`` pieces. Ends when one task has packed all that the partitions gave up,
+    or when exchanging pieces between several partitions saves no more sequences.
     """
     waiting = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("open"))
-    left, tasks, done, round_number = pieces.count(), None, [], 0
+    left, given, tasks, exchanges, done, round_number = pieces.count(), 0, None, 0, [], 0
     while left:
-        fewer = math.ceil(left / pieces_per_task)
-        tasks = fewer if tasks is None else min(fewer, math.ceil(tasks / 2))
-        key = F.xxhash64("doc_id", "piece") if round_number == 0 else F.xxhash64("sequence_id")
+        needed = math.ceil(left / pieces_per_task)
+        exchanged = tasks is not None and 2 * needed > tasks + 1
+        exchanges, tasks = exchanges + exchanged, needed
+        key = F.xxhash64("doc_id", "piece") if round_number == 0 else F.xxhash64("sequence_id", F.lit(round_number))
         dealt = waiting.coalesce(1) if tasks == 1 else waiting.repartition(tasks, key)
         packed = store(dealt.mapInArrow(_pack_partition(capacity, round_number), waiting.schema), "packed-pieces")
         waiting = packed.where("open")
-        left = waiting.count() if tasks > 1 else 0
+        ended = tasks == 1 or exchanges == EXCHANGES or (exchanged and packed.select("sequence_id").distinct().count() == given)
+        left, given = (0, 0) if ended else waiting.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         done.append(packed.where("not open") if left else packed)
         round_number += 1
     out = done[0] if done else waiting

@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -81,6 +81,16 @@ def test_packing_places_every_token_once_in_few_sequences(spark):
     assert packing.pack_pieces(pieces.limit(0)).count() == 0
 
 
+def test_no_task_packs_far_more_pieces_than_its_share(spark):
+    lengths = np.random.default_rng(7).integers(400, 900, 4000).tolist()
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    rows = packing.pack_pieces(pieces, capacity=2048, pieces_per_task=500).collect()
+    assert sorted(r["length"] for r in rows) == sorted(lengths)
+    by_task = Counter(r["sequence_id"] >> 28 for r in rows)
+    assert max(by_task.values()) <= 1000
+    assert len({r["sequence_id"] for r in rows}) <= 1.02 * len(set(best_fit_decreasing(np.array(lengths), 2048)[0]))
+
+
 def test_matrices_hold_every_document_whole(spark, specification):
     docs = [(1, "a short text"), (2, None), (3, "long " * 300), (3, "long " * 300), (4, "")]
     frame = spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, n_tokens int")
