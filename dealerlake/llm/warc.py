@@ -15,6 +15,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,15 +41,22 @@ def base32_sha1(digest) -> str:
     return base64.b32encode(digest.digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One compressed record: the HTTP headers and, unless the payload is in ``refers_to``, the payload."""
+def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
+    """One compressed record in parts: the HTTP headers and, unless the payload is in ``refers_to``, the payload.
+
+    The payload is compressed slice by slice, so no second copy of a large one is held.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    body = http if refers_to is not None else http + payload
+    body = memoryview(payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>"]
     head += [f"WARC-Target-URI: {re.sub(r'[\r\n]+', ' ', url)}"] if url is not None else []
     head += ["WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{digest}"]
     head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"] if refers_to is not None else []
-    return gzip.compress("\r\n".join([*head, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n", compresslevel=1, mtime=0)
+    member = zlib.compressobj(1, wbits=16 + zlib.MAX_WBITS)  # one gzip stream
+    yield member.compress("\r\n".join([*head, f"Content-Length: {len(http) + len(body)}", "", ""]).encode() + http)
+    for at in range(0, len(body), CHUNK_BYTES):
+        yield member.compress(body[at : at + CHUNK_BYTES])
+    yield member.compress(b"\r\n\r\n") + member.flush()
 
 
 def repeated_payloads(pages: DataFrame) -> DataFrame:
@@ -80,7 +88,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 for page, url, html, refers_to in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), batch.column(3).to_pylist(), strict=True):
                     payload = html or b""
-                    out.write(record(page, url, payload, base32_sha1(hashlib.sha1(payload)), refers_to))
+                    for part in record(page, url, payload, base32_sha1(hashlib.sha1(payload)), refers_to):
+                        out.write(part)
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name.rsplit('/', 1)[1]}"])], ["archive"])
 
     described = pages.select("page_id", "url", "html").join(repeated_payloads(pages), "page_id", "left")

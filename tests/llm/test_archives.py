@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
+import tracemalloc
 from collections import defaultdict
 
-from dealerlake.llm.warc import read_archives, write_archives
+from dealerlake.llm.warc import read_archives, record, write_archives
 from dealerlake.runtime import work_dir
 
 
@@ -37,3 +39,13 @@ def test_pages_survive_the_round_trip(spark):
                 assert r["payload_digest"] == sha1(payload[:size])
     assert {p: c[0]["refers_to"] for p, c in chunks.items()} == {3: None, 5: 3, 9: 3, 4: None, 6: None, 7: 6, 8: None}
     assert read_archives(write_archives(df.limit(0), work_dir(spark, "test-archives"))).count() == 0
+
+
+def test_a_large_page_is_written_without_copies():
+    payload = os.urandom(1 << 20) * 32
+    tracemalloc.start()
+    size = sum(len(part) for part in record(1, "http://a.example/", payload, "", None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size > len(payload) // 2
+    assert peak < 8 << 20
