@@ -43,7 +43,7 @@ class RuleSettings:
     labelled_per_class: int = 6000  # documents of each label that rules are learned from
     conditions: int = 4  # most thresholds of a rule
     least_covered: int = 5  # labelled documents that a rule must cover, on either side of the split
-    least_precision: float = 0.9  # share of its class among what it covers, on documents it did not grow on
+    least_precision: float = 0.85  # share of its class among what it covers, on documents it did not grow on
     seed: int = 5
 
 
@@ -170,14 +170,17 @@ def learn_rules(values: dict[str, np.ndarray], good: np.ndarray, settings: RuleS
     while len(left):
         pick = lambda rows: ({k: v[rows] for k, v in values.items()}, good[rows])
         grow, prune = pick(left[growing[left]]), pick(left[~growing[left]])
-        found = [_grow_and_prune(grow, prune, c, settings) for c in (False, True)]
         usual = good[left].mean()
-        found = [(p, r) for (p, r), share in zip(found, (1 - usual, usual), strict=True) if r and p >= settings.least_precision and p > share]
-        if not found:
+        for wanted in sorted((False, True), key=lambda c: usual if c else 1 - usual):  # the rarer class first
+            precision, rule = _grow_and_prune(grow, prune, wanted, settings)
+            if rule and precision >= settings.least_precision and precision > (usual if wanted else 1 - usual):
+                break
+        else:
             break
-        rules.append(max(found, key=lambda f: f[0])[1])
-        left = left[~rules[-1].covers({k: v[left] for k, v in values.items()})]
-    return DecisionList(rules, bool(good[left].mean() >= 0.5) if len(left) else bool(good.mean() >= 0.5))
+        rules.append(rule)
+        left = left[~rule.covers({k: v[left] for k, v in values.items()})]
+    rest = good[left] if len(left) >= 2 * settings.least_covered else good  # too few tell nothing
+    return DecisionList(rules, bool(rest.mean() >= 0.5))
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()) -> DecisionList:
