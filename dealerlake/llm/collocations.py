@@ -43,7 +43,7 @@ class CollocationSettings:
     least_count: int = 10
     covered_percent: int = 50  # a phrase goes if a longer one around it has this share of its count
     phrases: int = 2000  # reported for each language
-    words_per_shard: int = 2_000_000  # suffixes sorted in one place, about
+    words_per_shard: int = 500_000  # suffixes sorted in one place, about
 
 
 def _words_of(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -232,8 +232,10 @@ def collocations(docs: DataFrame, settings: CollocationSettings = CollocationSet
     covered = 100 * F.coalesce("longer", F.lit(0)) >= settings.covered_percent * F.col("n")
     alone = pairs.join(around, ["a", "b"], "left").where(~covered).withColumn("phrase", F.concat_ws(" ", "first", "second"))
     columns = ["lang", "phrase", F.col("n").alias("a"), "l", "r", "score"]
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = alone.select(*columns).unionByName(triples.select(*columns)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= settings.phrases)
+    ranked = alone.select(*columns).unionByName(triples.select(*columns))
+    for part in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):  # in parts first, so that no task ranks all phrases of a language
+        best = Window.partitionBy(*part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= settings.phrases)
     return ranked.join(totals, "lang").select("lang", F.col("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def stored_tables() -> Iterator[list[str]]:
+    """The folders that ``store`` writes in this block, in order."""
+    paths: list[str] = []
+    token = _stored.set(paths)
+    try:
+        yield paths
+    finally:
+        _stored.reset(token)
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``store`` wrote. Nothing may read them any more."""
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back, which cuts its lineage."""
     path = work_dir(df.sparkSession, purpose)
+    if (paths := _stored.get()) is not None:
+        paths.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -32,8 +56,11 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 
 
-def rows_in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of at most ``rows`` rows, which bounds what one step holds in memory."""
+def rows_in_slices(batches: Iterable[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of at most ``rows`` rows, so that only few texts are Python objects at a time.
+
+    Workers serve one task after another and seldom give memory back, so their largest step counts.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.common import mix, read_table, sequence_hashes, store, utf8, word_hashes
+from dealerlake.llm.common import mix, read_table, rows_in_slices, sequence_hashes, store, utf8, word_hashes
 from dealerlake.llm.components import connected_components
 
 
@@ -79,7 +79,7 @@ def _describe(settings: NearDuplicateSettings):
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(settings)
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             sizes, digests, bands = [], [], []
             for text in utf8(batch.column(1)):
                 shingles = shingle_set(text, settings.words)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.binpack import best_fit_decreasing, bins_needed
 from dealerlake.llm.bpe import tokenizer_file, vocabulary
-from dealerlake.llm.common import read_table, store
+from dealerlake.llm.common import read_table, rows_in_slices, store
 from dealerlake.llm.token_ids import token_ids_of
 
 SEQUENCE_TOKENS = 2048
@@ -48,7 +48,7 @@ def document_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids_of(spec.value)
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = np.append(encoder.encode(text or ""), np.uint32(end_id)).astype("<u4")

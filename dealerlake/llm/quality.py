@@ -12,17 +12,17 @@ labelled documents that the network was not trained on.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.common import read_table, utf8
-from dealerlake.llm.toxicity import held_out, labelled_sample, score_column
+from dealerlake.llm.common import read_table, rows_in_slices, utf8
+from dealerlake.llm.toxicity import held_out, labelled_sample, scoring
 
 #: Words, and runs of other visible characters, of UTF-8 text.
 TOKEN = re.compile(rb"[0-9A-Za-z_\x80-\xff]+|[^\s0-9A-Za-z_\x80-\xff]+")
@@ -74,12 +74,12 @@ def _context_sums(settings: QualitySettings):
                     for word, neighbour in ((a, b), (b, a)):
                         total[:] += np.bincount(word * settings.dimensions + place[neighbour], sign[neighbour], size)
 
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             for text in utf8(batch.column(0)):
                 rows = word_rows(text, settings.rows)
                 waiting += [rows, gap]
                 held += len(rows)
-                if held > 2_000_000:
+                if held > 500_000:
                     add(waiting)
                     waiting, held = [], 0
         if held:
@@ -189,7 +189,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
     shared = docs.sparkSession.sparkContext.broadcast(vectors)  # rows * dimensions * 4 bytes: 3 MB
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             x = document_features(utf8(batch.column(0)), shared.value)
             yield pa.RecordBatch.from_arrays([pa.array(list(x)), batch.column(1)], ["x", "label"])
 
@@ -203,10 +203,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings
     return QualityModel(vectors, train_network(x[order], y[order], settings), share)
 
 
+def quality(spark: SparkSession, model: QualityModel) -> Callable[..., Column]:
+    """A function from a text column to the probability that each text is of good quality."""
+    shared = spark.sparkContext.broadcast(model)
+    return scoring(lambda: shared.value)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is of good quality."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return score_column(docs, lambda: shared.value)
+    """``docs`` with ``score``, the probability that ``text`` is of good quality. A column of that name is replaced."""
+    return docs.withColumn("score", quality(docs.sparkSession, model)("text"))
 
 
 def score_documents_job(spark: SparkSession, folder: str) -> DataFrame:

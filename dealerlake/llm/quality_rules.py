@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.common import read_table, sequence_hashes, utf8, word_hashes
+from dealerlake.llm.common import read_table, rows_in_slices, sequence_hashes, utf8, word_hashes
 from dealerlake.llm.toxicity import labelled_sample
 
 SYMBOLS = b"#*$%&|<>"
@@ -110,7 +110,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     first = docs.columns[0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             found = np.array([statistics_of(t) for t in utf8(batch.column(1))], np.int64).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in found.T.copy())], [first, *STATISTICS])
 

@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.common import CHAIN, mix, read_table, store, utf8, word_hashes
+from dealerlake.llm.common import CHAIN, mix, read_table, rows_in_slices, store, utf8, word_hashes
 from dealerlake.llm.fm_index import LEVELS, FMIndex
 from dealerlake.operators.relational import join_splitting_hot_keys
 
@@ -75,7 +75,7 @@ def _stretch_rows(window: int):
     """The stretches of each text, or the single windows of those that a third column lists."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             texts = [word_hashes((t or b"").split()) for t in utf8(batch.column(1))]
             if batch.num_columns == 3:
                 found = [single_windows(t, parts, window) for t, parts in zip(texts, batch.column(2).to_pylist(), strict=True)]
@@ -92,7 +92,7 @@ def _cut_out(window: int):
     """The words of the wanted stretches (``parts``) of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             rows: list[tuple] = []
             for text, parts in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 words = (text or b"").split() if parts else []
@@ -190,29 +190,30 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     a text without repeats is unchanged.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, starts in zip(utf8(batch.column("text")), batch.column("starts").to_pylist(), strict=True):
-                if starts:
-                    words = list(WORD.finditer(text))
-                    kept = kept_words(len(words), starts, window)
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], kept, [False]]).astype(np.int8)))
-                    text = b"\n".join(text[words[a].start() : words[b - 1].end()] for a, b in edges.reshape(-1, 2).tolist())
-                texts.append(text)
-            at = batch.schema.get_field_index("text")
-            columns = [pa.array(texts, pa.binary()).cast(pa.string()) if i == at else c for i, c in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns[:-1], batch.schema.names[:-1])
-
-    kept = docs.drop("starts")
-    return kept.join(repeated_windows(docs, window), "doc_id", "left").select(*kept.columns, "starts").mapInArrow(cut, kept.schema)
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        out = []
+        for text, starts in zip(texts, repeats, strict=True):  # one text at a time
+            if starts.is_valid and text.is_valid:
+                text = text.as_py().encode()
+                words = list(WORD.finditer(text))
+                kept = kept_words(len(words), starts.as_py(), window)
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], kept, [False]]).astype(np.int8)))
+                out.append(b"\n".join(text[words[a].start() : words[b - 1].end()] for a, b in edges.reshape(-1, 2).tolist()).decode())
+            else:
+                out.append(None)  # the caller keeps the text as it is
+        return pa.array(out, pa.string())
+
+    repeats = repeated_windows(docs, window).select(F.col("doc_id").alias("_holder"), F.col("starts").alias("_starts"))
+    text = F.when(F.col("_starts").isNull(), F.col("text")).otherwise(cut("text", "_starts"))
+    return docs.join(repeats, F.col("doc_id") == F.col("_holder"), "left").select(*(text.alias(c) if c == "text" else c for c in docs.columns))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that an earlier one holds: doc_id, n_words, n_removed, kept_sha256."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             rows = []
             for text, starts in zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 words = (text or b"").split()

@@ -14,16 +14,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dealerlake.llm.common import read_table, sequence_hashes, store, utf8, word_hashes
+from dealerlake.llm.common import read_table, rows_in_slices, sequence_hashes, store, utf8, word_hashes
 
 WORD = re.compile(r"\w+")
 OPENING, CLOSING = frozenset("\"“„«»‹'‘"), frozenset("\"”“»«›'’")
@@ -197,7 +196,7 @@ class ToxicityScorer:
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled documents that each word, and each word beginning (marked *), occurs in."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for batch in batches:
+    for batch in rows_in_slices(batches):
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = set(WORD.findall((text or "").lower()))
             counts[label].update(words)
@@ -287,33 +286,34 @@ def choose_terms(counts: list, n_toxic: int, settings: ToxicitySettings) -> dict
 def _features(model: ToxicityModel):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(model)
-        for batch in batches:
+        for batch in rows_in_slices(batches):
             x = np.array([scorer.features(t or "") for t in batch.column(0).to_pylist()], float).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in x.T.copy()), batch.column(1)], ["constant", "matches", "share", "label"])
 
     return features
 
 
-def score_column(docs: DataFrame, score, name: str = "score") -> DataFrame:
-    """``docs`` with a column of ``score().score(texts)``; every other column passes through.
+def scoring(scorer) -> Callable[..., Column]:
+    """A function from a text column to a column of ``scorer().score(texts)``. A scorer is made once for each task."""
 
-    A column of that name is replaced. ``score`` makes the scorer, once for each task.
-    """
-    kept = docs.drop(name)
-    schema = StructType([*kept.schema.fields, StructField(name, DoubleType())])
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        made = scorer()
+        for texts in batches:
+            found = [made.score(texts.slice(at, 250).to_pylist()) for at in range(0, len(texts), 250)]  # few texts in memory at a time
+            yield pa.array(np.concatenate([*found, np.zeros(0)]))
+
+    return score
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = score()
-        for batch in batches:
-            values = pa.array(scorer.score(batch.column("text").to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
-    return kept.mapInArrow(add, schema)
+def toxicity(model: ToxicityModel) -> Callable[..., Column]:
+    """A function from a text column to the probability that each text is toxic."""
+    return scoring(lambda: ToxicityScorer(model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is toxic."""
-    return score_column(docs, lambda: ToxicityScorer(model))
+    """``docs`` with ``score``, the probability that ``text`` is toxic. A column of that name is replaced."""
+    return docs.withColumn("score", toxicity(model)("text"))
 
 
 def held_out(divisor: int, remainder: int):
