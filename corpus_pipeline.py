@@ -16,24 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.llm.bpe import tokenizer_file
-from dealerlake.llm.common import read_table, store
+from dealerlake.llm.common import delete_tables, read_table, store, stored_tables
 from dealerlake.llm.near_duplicates import near_duplicate_groups
 from dealerlake.llm.packing import pack_documents
-from dealerlake.llm.quality import learn_quality, score_quality
+from dealerlake.llm.quality import learn_quality, quality
 from dealerlake.llm.repeated_passages import without_repeats
-from dealerlake.llm.toxicity import learn_toxicity, score_toxicity
+from dealerlake.llm.toxicity import learn_toxicity, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is probably not toxic."""
     model = learn_toxicity(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return docs.where(toxicity(model)("text") < 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of probably good quality."""
     model = learn_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    return docs.where(quality(spark, model)("text") >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,8 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the documents of ``folder``. Only the last one's result stays on disk."""
+    docs, before = read_table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, folder), f"corpus-{name}")
+        with stored_tables() as tables:
+            docs = store(stage(spark, docs, folder), f"corpus-{name}")
+        delete_tables(spark, before + tables[:-1])
+        before = tables[-1:]
     return docs
