@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.llm.common import read_table, store
-from dealerlake.llm.vectors import best_of_each_row, in_blocks, matrix_of, unpack, usable_vectors
+from dealerlake.llm.vectors import in_blocks, matrix_of, unpack, usable_vectors
 
 QUERY_ROWS, CANDIDATE_ROWS = 512, 4096
 
@@ -131,6 +131,17 @@ def _best_distinct(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int
     return query[order], vec[order], score[order]
 
 
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows, always summed in the same order, so that equal vectors score equally."""
+    return np.concatenate([np.zeros(0), *((a[i : i + 50_000] * b[i : i + 50_000]).sum(axis=1) for i in range(0, len(a), 50_000))])
+
+
+def _finalists(scores: np.ndarray, k: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the ``k`` highest scores in each row, and of those that rounding may have put just below them."""
+    least = np.partition(scores, -k, axis=1)[:, -k] - slack if scores.shape[1] > k else np.full(len(scores), -np.inf)
+    return np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+
+
 def _search_blocks(k: int, buckets_per_table: int):
     """The ``k`` best candidates of each query in a task's pairs of blocks, looking only into buckets that the query visits.
 
@@ -156,12 +167,17 @@ def _search_blocks(k: int, buckets_per_table: int):
                         scores[visitors, a:b] = q[visitors] @ matrix[a:b].T
                 scores[(q_ids[:, None] == ids[None, :]) | (scores < least[:, None])] = -np.inf
                 found = [best[row["q_ids"]]] if row["q_ids"] in best else []
+                slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(matrix, axis=1).max()
                 tables = np.searchsorted(bucket // buckets_per_table, np.arange(bucket[-1] // buckets_per_table + 2))
                 for a, b in zip(tables, tables[1:]):  # a vector is in each table once
-                    at, column = best_of_each_row(scores[:, a:b], ids[a:b], k)
-                    column += a
-                    found.append((q_ids[at], ids[column], scores[at, column]))
-                best[row["q_ids"]] = _best_distinct(*map(np.concatenate, zip(*found, strict=True)), k)
+                    at, column = _finalists(scores[:, a:b], k, slack)
+                    for start in range(0, len(at), 200_000):  # many equal vectors make many finalists
+                        some_at, some_column = at[start : start + 200_000], column[start : start + 200_000] + a
+                        exact = inner_products(q[some_at], matrix[some_column])
+                        found = [_best_distinct(*map(np.concatenate, zip(*found, (q_ids[some_at], ids[some_column], exact), strict=True)), k)]
+                if not found:
+                    continue
+                best[row["q_ids"]] = found[0]
         for rows in best.values():
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows], ["query_id", "vec_id", "score"])
 

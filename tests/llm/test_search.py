@@ -78,3 +78,19 @@ def test_unusable_vectors_are_left_out(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, []), (None, [1.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit(1))
     assert [r["vec_id"] for r in usable_vectors(df).collect()] == [1]
+
+
+def test_equal_vectors_score_equally_and_rank_by_id(spark):
+    rng = np.random.default_rng(12)
+    base = rng.normal(size=(150, 24))
+    rows = [(int(i), base[i % 150].tolist()) for i in rng.permutation(900)]  # six equal vectors of each kind
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(7)
+    found = nearest_neighbours(vectors.where("vec_id % 9 = 0"), vectors, 10).orderBy("query_id", "rank").collect()
+    kinds = {}
+    for r in found:
+        kinds.setdefault((r["query_id"], r["vec_id"] % 150), []).append(r)
+    assert all(len({r["score"] for r in same}) == 1 for same in kinds.values())
+    assert all([r["vec_id"] for r in same] == sorted(r["vec_id"] for r in same) for same in kinds.values())
+    for (query, kind), same in kinds.items():  # none with a smaller id was left out at the cut
+        everyone = [i for i in range(kind, 900, 150) if i != query]
+        assert [r["vec_id"] for r in same] == everyone[: len(same)]
