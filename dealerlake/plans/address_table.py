@@ -1,64 +1,79 @@
-"""The stored clean address table: one row per customer, updated in place.
+"""The stored clean address table: one row per customer, as a base and a log of changes.
 
-Rows lie in partitions by a hash of the customer id. An update reads and
-rewrites only the partitions of the customers it changes; running it again
-changes nothing, so a replayed batch is harmless. A customer keeps its id
-for good, and new customers are numbered after the largest one.
+An update appends the rows that it changes to the log and leaves the base alone, so it writes in
+proportion to its changes. An update that was applied before changes nothing, so a
+replayed batch is harmless. Readers take a customer's last change, or else the base row.
+``compact_addresses`` folds the log into a new base, which is published in one step. A log
+belongs to one version of the base, so at that moment it is no longer read.
+
+A customer keeps its id for good, and new customers are numbered after the largest one. Updates
+and compactions of a table must run one after the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.operators.relational import with_dense_id
+from dealerlake.operators.relational import latest_per_key, with_dense_id
 from dealerlake.runtime import checkpoint_root
 from dealerlake.schemas import CUSTOMER_ADDRESSES_RAW, ddl
 from dealerlake.sources.warehouse import Warehouse
 
 CLEAN_ADDRESS_TABLE = "customer_addresses_clean"
 ADDRESS_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at")
-PARTITION_COL = "customer_group"
-PARTITIONS = 64  # fixed, since stored rows are found by it
+UPDATE_COL = "update_number"
+
 
+def change_log(warehouse: Warehouse, table: str = CLEAN_ADDRESS_TABLE) -> str:
+    """The name of the log that belongs to the table's current version."""
+    return f"{warehouse.stored_name(table)}_changes"
 
-def customer_group() -> Column:
-    """The partition that holds a customer's row."""
-    return F.pmod(F.xxhash64("customer_id"), F.lit(PARTITIONS)).cast("int")
+
+def _last_changes(warehouse: Warehouse, table: str) -> DataFrame | None:
+    """The last change of each customer since the base was written; None if there was none."""
+    log = change_log(warehouse, table)
+    if not warehouse.exists(log):
+        return None
+    return latest_per_key(warehouse.table(log), ["customer_id"], [F.desc(UPDATE_COL)]).select(*ADDRESS_COLUMNS)
 
 
 def stored_addresses(warehouse: Warehouse, table: str = CLEAN_ADDRESS_TABLE) -> DataFrame:
-    """The stored rows in the clean table's own columns."""
-    return warehouse.table(table).select(*ADDRESS_COLUMNS)
+    """The current row of each customer."""
+    base, changes = warehouse.table(table).select(*ADDRESS_COLUMNS), _last_changes(warehouse, table)
+    if changes is None:
+        return base
+    return base.join(changes.select("customer_id"), "customer_id", "left_anti").select(*ADDRESS_COLUMNS).unionByName(changes)
+
 
+def upsert_addresses(warehouse: Warehouse, changed: DataFrame, table: str = CLEAN_ADDRESS_TABLE) -> int:
+    """Replace or add the row of each customer in ``changed`` (one clean row per customer, without an id).
 
-def _prepare(warehouse: Warehouse, table: str) -> None:
-    """Declare the table, or lay out one that a rebuild wrote without partitions."""
+    Returns the number of rows written: customers whose stored row is the same already are skipped.
+    """
+    spark = warehouse.spark
+    checkpoint_root(spark)
     if not warehouse.exists(table):
-        warehouse.spark.sql(
-            f"CREATE TABLE {warehouse.name(table)} ({ddl(CUSTOMER_ADDRESSES_RAW)}, {PARTITION_COL} int) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COL}) OPTIONS (partitionOverwriteMode 'dynamic')"
-        )
-    elif warehouse.partition_columns(table) != [PARTITION_COL]:
-        rows = stored_addresses(warehouse, table).withColumn(PARTITION_COL, customer_group())
-        warehouse.replace_partitioned(rows.hint("rebalance", PARTITION_COL), table, PARTITION_COL)
-
-
-def upsert_addresses(warehouse: Warehouse, changed: DataFrame, table: str = CLEAN_ADDRESS_TABLE) -> None:
-    """Replace or add the row of each customer in ``changed`` (one clean row per customer, without an id)."""
-    checkpoint_root(warehouse.spark)
-    _prepare(warehouse, table)
-    changed = changed.withColumn(PARTITION_COL, customer_group()).checkpoint()
-    groups = [r[0] for r in changed.select(PARTITION_COL).distinct().collect()]  # at most PARTITIONS numbers
-    if not groups:
-        return
-    stored = warehouse.table(table)
-    largest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    touched = stored.where(F.col(PARTITION_COL).isin(groups))
-    known = changed.join(touched.select("id", "customer_id"), "customer_id")
-    new = with_dense_id(changed.join(touched, "customer_id", "left_anti"), ["customer_id"], "id")
-    kept = touched.join(changed, "customer_id", "left_anti")
-    columns = [*ADDRESS_COLUMNS, PARTITION_COL]
-    rows = kept.select(*columns).unionByName(known.select(*columns))
-    rows = rows.unionByName(new.withColumn("id", F.col("id") + F.lit(largest)).select(*columns))
-    warehouse.overwrite_days(rows.hint("rebalance", PARTITION_COL), table)
+        warehouse.materialize(spark.createDataFrame([], ddl(CUSTOMER_ADDRESSES_RAW)), table)
+    changed = changed.select(*ADDRESS_COLUMNS[1:]).checkpoint()
+    before = stored_addresses(warehouse, table).join(changed.select("customer_id"), "customer_id", "left_semi").select(*ADDRESS_COLUMNS).checkpoint()
+    known = changed.join(before.select("id", "customer_id"), "customer_id").select(*ADDRESS_COLUMNS).subtract(before)
+    log = change_log(warehouse, table)
+    largest, update = warehouse.table(table).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0], 1
+    if warehouse.exists(log):
+        last = warehouse.table(log).agg(F.max("id"), F.max(UPDATE_COL)).first()
+        largest, update = max(largest, last[0] or 0), (last[1] or 0) + 1
+    new = with_dense_id(changed.join(before, "customer_id", "left_anti"), ["customer_id"], "id").withColumn("id", F.col("id") + F.lit(largest))
+    rows = known.unionByName(new.select(*ADDRESS_COLUMNS)).withColumn(UPDATE_COL, F.lit(update).cast("long")).checkpoint()
+    return 0 if rows.isEmpty() else warehouse.append(rows.hint("rebalance"), log)
+
+
+def compact_addresses(warehouse: Warehouse, table: str = CLEAN_ADDRESS_TABLE) -> bool:
+    """Write base and changes as a new base. Returns False if there were no changes.
+
+    Run it when reading the log has become slow, for example once it holds a tenth of the customers.
+    """
+    if not warehouse.exists(table) or not warehouse.exists(change_log(warehouse, table)):
+        return False
+    warehouse.replace(stored_addresses(warehouse, table), table)
+    return True

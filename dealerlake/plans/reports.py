@@ -67,11 +67,19 @@ def sales_report_all_days(sales_clean: DataFrame) -> DataFrame:
     return out.orderBy("run_date", "periode", F.asc_nulls_first("class"), "model")
 
 
-def _service_counts(tickets: DataFrame, customers_clean: DataFrame, addresses: DataFrame, day_cols: list) -> DataFrame:
-    """Ticket counts per (day columns, vin, customer name, address) with insensitive grouping."""
+def _service_counts(
+    tickets: DataFrame, customers_clean: DataFrame, addresses: DataFrame, day_cols: list, few_customers: bool = False
+) -> DataFrame:
+    """Ticket counts per (day columns, vin, customer name, address) with insensitive grouping.
+
+    ``few_customers``: the tickets name a small part of all customers, so the others are left out before the joins.
+    """
     per_vehicle = tickets.groupBy(*day_cols, "vin", "customer_id").agg(F.count(F.lit(1)).alias("n"))
     names = customers_clean.select("customer_id", F.col("name").alias("customer_name"))
     streets = addresses.select("customer_id", "address")
+    if few_customers:
+        wanted = tickets.select("customer_id").distinct()
+        names, streets = (t.join(wanted, "customer_id", "left_semi") for t in (names, streets))
     people = names.join(streets, "customer_id", "full")
     joined = join_splitting_hot_keys(per_vehicle, people, ["customer_id"], "left").withColumnRenamed("n", "count_service")
     return merge_spellings(joined, day_cols, ["vin", "customer_name", "address"], ["count_service"])
@@ -91,7 +99,7 @@ def service_priority_report(
     day = after_sales_clean.where(F.col("service_date") == day_before(run_date)).select(
         year_label("service_date").alias("periode"), "vin", "customer_id"
     )
-    counts = _service_counts(day, customers_clean, addresses_clean, ["periode"])
+    counts = _service_counts(day, customers_clean, addresses_clean, ["periode"], few_customers=True)
     return counts.withColumn("priority", service_priority("count_service")).orderBy(
         "periode", F.desc("count_service"), "vin", "customer_name", "address"
     )

@@ -6,8 +6,12 @@ Sinks:
 - ``insert_into`` fills a declared table positionally, after casting to its types.
 - ``overwrite_days`` replaces only the business days present in a batch, for
   tables declared with dynamic partition overwrite, so reruns are safe.
-- ``replace`` swaps in a fully written new version of a table and keeps the
-  previous one under a retired name; nothing in the warehouse is deleted.
+- ``replace`` publishes a fully written new version of a table and keeps the
+  previous one; nothing in the warehouse is deleted.
+
+A table that ``materialize`` or ``replace`` wrote is a view of its current version,
+``<table>_version_<id>``. Publishing a version redirects the view in a single catalog
+update, so a crash at any point leaves either the old or the new contents.
 """
 
 from __future__ import annotations
@@ -16,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealerlake.runtime import unique_name, work_dir
+from dealerlake.runtime import checkpoint_root, unique_name, work_dir
 from dealerlake.schemas import RAW_SCHEMAS, ddl
 
 
+#: Property of a table's view that names the version it shows.
+VERSION_PROPERTY = "current_version"
+
+
 class TableExistsError(FileExistsError):
     """Raised when a create-as-select target already exists."""
 
@@ -65,90 +73,99 @@ class Warehouse:
             f"PARTITIONED BY (`{day_col}`) OPTIONS (partitionOverwriteMode 'dynamic')"
         )
 
-    def materialize(self, df: DataFrame, table: str, mode: str = "errorifexists") -> int:
-        """Store ``df`` as a new table; with the default mode an existing target is an error.
-
-        Returns the number of rows written.
-        """
-        if mode == "errorifexists" and self.exists(table):
+    def stored_name(self, table: str) -> str:
+        """The catalog table that holds the rows of ``table``: its current version, or the table itself."""
+        if not self.exists(table) or self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
+            return table
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return {r["key"]: r["value"] for r in properties}[VERSION_PROPERTY]
+
+    def _publish(self, version: str, table: str, replace: bool) -> None:
+        """Make ``version`` the contents of ``table``."""
+        if replace and self.exists(table) and self.stored_name(table) == table:  # declared as a plain table; becomes its own first version
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(unique_name(f'{table}_version'))}")
+        create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
+        self.spark.sql(f"{create} {self.name(table)} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') AS SELECT * FROM {self.name(version)}")
+
+    def _write_version(self, df: DataFrame, table: str) -> str:
+        version = unique_name(f"{table}_version")
+        df.write.format("parquet").saveAsTable(self.name(version))
+        return version
+
+    def materialize(self, df: DataFrame, table: str) -> int:
+        """Store ``df`` as a new table; an existing target is an error. Returns the number of rows written."""
+        if self.exists(table):
             raise TableExistsError(f"table {self.database}.{table} already exists")
-        df.write.mode(mode).format("parquet").saveAsTable(self.name(table))
-        return self.row_count(table)
+        version = self._write_version(df, table)
+        self._publish(version, table, replace=False)
+        return self.row_count(version)
 
     def row_count(self, table: str) -> int:
         """Rows stored in a table, read from the Parquet footers rather than the data."""
         return self.table(table).count()
 
     def append(self, df: DataFrame, table: str) -> int:
-        """Append by column name; returns the number of rows appended."""
-        before = self.row_count(table) if self.exists(table) else 0
-        writer_partitions: list[str] = []
-        if self.exists(table):
-            df = df.select(*[F.col(c) for c in self.table(table).columns])
-            writer_partitions = self.partition_columns(table)
-        writer = df.write.mode("append").format("parquet")
-        if writer_partitions:
-            writer = writer.partitionBy(*writer_partitions)
-        writer.saveAsTable(self.name(table))
-        return self.row_count(table) - before
+        """Append by column name; returns the number of rows appended.
+
+        The batch is checkpointed, counted and then written, so the count is right while others
+        write to the table, and no stored file is read.
+        """
+        checkpoint_root(self.spark)
+        rows = df.checkpoint()
+        if not self.exists(table):
+            return self.materialize(rows, table)
+        rows = rows.select(*[F.col(c) for c in self.table(table).columns])
+        writer = rows.write.mode("append").format("parquet")
+        if partitions := self.partition_columns(table):
+            writer = writer.partitionBy(*partitions)
+        writer.saveAsTable(self.name(self.stored_name(table)))
+        return rows.count()
 
     def partition_columns(self, table: str) -> list[str]:
         """The table's partition columns, in order."""
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{self.stored_name(table)}") if c.isPartition]
 
     def insert_into(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
         """Insert positionally into a declared table after casting to its column types."""
         target = self.table(table).schema
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(
-            self.name(table), overwrite=overwrite
+            self.name(self.stored_name(table)), overwrite=overwrite
         )
 
     def replace(self, df: DataFrame, table: str) -> int:
-        """Replace a table's contents with ``df``, which may read the table itself.
+        """Replace a table's contents with ``df``, which may read the table itself. Returns the number of rows written.
 
-        The new version is written under a staging name first; only after that
-        write succeeds is it swapped in (see ``_swap``). Returns its row count.
+        The new version is published only after it is written. The previous ones stay
+        (see ``retired_versions``) until the warehouse's retention policy clears them.
         """
-        staging = unique_name(f"{table}_next")
-        n_rows = self.materialize(df, staging)
-        self._swap(staging, table)
-        return n_rows
-
-    def _swap(self, staging: str, table: str) -> None:
-        """Put a fully written staging table in place of ``table``.
-
-        The previous version is not deleted: it is renamed to a retired name
-        (``<table>_retired_<id>``), so a swap never destroys data and an
-        earlier version can be restored; clearing retired versions is left to
-        the warehouse's retention policy.
-        """
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(unique_name(f'{table}_retired'))}")
-        self.spark.sql(f"ALTER TABLE {self.name(staging)} RENAME TO {self.name(table)}")
-        self._dynamic_tables.discard(table)
+        version = self._write_version(df, table)
+        self._publish(version, table, replace=True)
+        return self.row_count(version)
 
     def retired_versions(self, table: str) -> list[str]:
-        """Names of the retired versions of a table, oldest name order."""
-        prefix = f"{table}_retired_"
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if t.name.startswith(prefix))
+        """Names of the versions of a table that are no longer read, with their change logs."""
+        prefix, current = f"{table}_version_", self.stored_name(table)
+        names = (t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(n for n in names if n.startswith(prefix) and not n.startswith(current))
 
     def replace_partitioned(self, df: DataFrame, table: str, partition_col: str) -> None:
         """Replace a partitioned table, keeping its partitioning and dynamic overwrite, via a staged copy."""
-        staging = unique_name(f"{table}_next")
+        staging = unique_name(f"{table}_version")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.spark.sql(
             f"CREATE TABLE {self.name(staging)} ({columns}) USING parquet "
             f"PARTITIONED BY (`{partition_col}`) OPTIONS (partitionOverwriteMode 'dynamic')"
         )
         self.insert_into(df, staging, overwrite=True)
-        self._swap(staging, table)
+        self._publish(staging, table, replace=True)
 
     def overwrite_days(self, df: DataFrame, table: str) -> None:
         """Replace the business days present in ``df``; other days stay untouched."""
-        if table not in self._dynamic_tables:
-            self._require_dynamic(table)
-            self._dynamic_tables.add(table)
-        self.insert_into(df, table, overwrite=True)
+        stored = self.stored_name(table)
+        if stored not in self._dynamic_tables:
+            self._require_dynamic(stored)
+            self._dynamic_tables.add(stored)
+        self.insert_into(df, stored, overwrite=True)
 
     def _require_dynamic(self, table: str) -> None:
         """Refuse a table whose overwrites would replace more than the partitions written."""

@@ -106,6 +106,8 @@ def ingest_new_files(
 
 # Commas that separate fields: those followed by an even number of quotes up to the end of the line.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Stands for a line break inside quotes; a private-use character that no feed sends.
+QUOTED_BREAK = "\ue00a"
 
 
 def _csv_fields(line: Column) -> Column:
@@ -126,16 +128,18 @@ def _csv_fields(line: Column) -> Column:
 def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFrame:
     """Feed lines parsed from ``binaryFile`` rows (``path``, ``content``), bound by the file's header.
 
-    Works on batch and streaming DataFrames alike. Records must not span lines.
+    Works on batch and streaming DataFrames alike. Quoted fields may hold line breaks.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(F.regexp_replace(text, "\r\n", "\n"), "\n")
+    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n")
+    # Between quotes, line breaks are set aside while the text is cut into lines. Doubled quotes keep the count even.
+    aside = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 1, F.translate(part, "\n", QUOTED_BREAK)).otherwise(part))
+    lines = F.split(F.array_join(aside, '"'), "\n")
     body = files.select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         _csv_fields(F.element_at(lines, 1)).alias("_header"),
         F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).alias("_line"),
     ).where(F.col("_line") != "")
-    parsed = body.select("file_name", "_header", _csv_fields(F.col("_line")).alias("_fields"))
+    parsed = body.select("file_name", "_header", _csv_fields(F.translate("_line", QUOTED_BREAK, "\n")).alias("_fields"))
     by_name = [
         feed_null(
             F.try_element_at(F.col("_fields"), F.array_position(F.col("_header"), name).cast("int")), null_tokens
