@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.functions.cleaning import normalize_service_type
+from dealerlake.functions.cleaning import model_key, normalize_service_type
 from dealerlake.functions.labels import month_label
 from dealerlake.sources.tables import RawTables
 
@@ -73,6 +73,44 @@ def service_revenue_by_type(bills_raw: DataFrame, after_sales_raw: DataFrame) ->
     return out.withColumn("total", (F.col("labour") + F.col("parts")).cast("decimal(38,0)"))
 
 
+BAND_DAYS = 90
+
+
+def service_cost_by_vehicle_age(
+    sales_raw: DataFrame, after_sales_raw: DataFrame, bills_raw: DataFrame, as_of: str = "2026-04-01"
+) -> DataFrame:
+    """Service cost per vehicle in each 90-day band after its first sale, by model. Only bands that ended before ``as_of`` count.
+
+    A bill counts in the band of its ticket's service date. Of several tickets with a bill's number, the one
+    recorded first counts.
+    """
+    sold = sales_raw.groupBy("vin").agg(F.min(F.struct("invoice_date", model_key("model").alias("model_key"))).alias("sale"))
+    n_bands = F.floor(F.datediff(F.lit(as_of).cast("date"), "sale.invoice_date") / BAND_DAYS).cast("int")
+    vehicles = sold.select("vin", "sale.invoice_date", "sale.model_key", n_bands.alias("n_bands")).where("n_bands > 0")
+    bands = F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)).alias("band")
+    observed = vehicles.groupBy("model_key", "n_bands").agg(F.count("*").alias("n")).select("model_key", bands, "n")
+    observed = observed.groupBy("model_key", "band").agg(F.sum("n").alias("n_vehicles"))
+
+    first = F.min(F.struct("created_at", "service_date", normalize_service_type("service_type").alias("type"), "vin"))
+    tickets = after_sales_raw.groupBy(F.upper("service_ticket").alias("service_ticket")).agg(first.alias("t"))
+    cost = (F.col("labour") + F.col("parts")).cast("decimal(38,0)").alias("cost")
+    billed = _bills_per_ticket(bills_raw).join(tickets, "service_ticket").select("t.vin", "t.service_date", cost)
+    visits = after_sales_raw.select("vin", "service_date", F.lit(0).cast("decimal(38,0)").alias("cost")).unionByName(billed)
+    visits = visits.groupBy("vin", "service_date").agg(F.sum("cost").alias("cost")).join(vehicles, "vin")
+    band = F.floor(F.datediff("service_date", "invoice_date") / BAND_DAYS).cast("int")
+    per_vehicle = visits.withColumn("band", band).where("band >= 0 AND band < n_bands").groupBy("model_key", "band", "vin").agg(F.sum("cost").alias("cost"))
+    serviced = per_vehicle.groupBy("model_key", "band").agg(F.count("*").alias("n_serviced"), F.sum("cost").cast("decimal(38,0)").alias("cost"))
+    out = observed.join(serviced, ["model_key", "band"], "left").fillna(0, ["n_serviced"])
+    out = out.withColumn("cost", F.coalesce("cost", F.lit(0)).cast("decimal(38,0)"))
+    return out.select("model_key", "band", "n_vehicles", "n_serviced", "cost", (F.col("cost").cast("double") / F.col("n_vehicles")).alias("cost_per_vehicle"))
+
+
+def service_cost_by_vehicle_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Service cost per vehicle and age band. Reads the raw tables of ``folder``."""
+    raw = RawTables(spark, folder)
+    return service_cost_by_vehicle_age(raw.sales, raw.after_sales, raw.bills)
+
+
 def ticket_billing_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Match every ticket with its bills. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)

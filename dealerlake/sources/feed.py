@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,43 +74,96 @@ def list_feed_files(spark: SparkSession, folder: str, name_glob: str = FEED_GLOB
     return listing.select("path", name.alias("file_name"), file_date(name).alias("biz_date"), "length")
 
 
-def _positional_read(spark: SparkSession, paths: Sequence[str] | str, multi_line: bool) -> DataFrame:
+def _positional_read(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Rows by field position, each file read by one task."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in _POSITIONAL])
-    reader = spark.read.schema(schema).options(
-        header=False,
-        sep=",",
-        quote='"',
-        escape='"',
-        multiLine=multi_line,
-        mode="PERMISSIVE",
-    )
+    reader = spark.read.schema(schema).options(header=False, sep=",", quote='"', escape='"', multiLine=True, mode="PERMISSIVE")
     if isinstance(paths, str):
         reader = reader.option("pathGlobFilter", FEED_GLOB)
-    df = reader.csv(paths)
-    return df.select(
-        *_POSITIONAL,
+    return reader.csv(paths).select(*_POSITIONAL, *_positions())
+
+
+def _positions() -> list[Column]:
+    """Where a row was read: file, block of the file, and a number that grows within the block."""
+    return [
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block_start"),
         F.monotonically_increasing_id().alias("_row"),
+    ]
+
+
+# Commas that separate fields: those followed by an even number of quotes up to the end of the record.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record: split on commas outside quotes, outer quotes removed, doubled quotes read as one.
+
+    Built from plain string functions, so the optimizer may inline it into
+    every column that uses a field without any per-call allocation cost.
+    """
+
+    def unquote(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+        inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.split(record, FIELD_SEPARATOR, -1), unquote)
+
+
+def _split_read(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Like ``_positional_read``, but several tasks read one file, each a block of it.
+
+    A line is inside a quoted field if an odd number of quotes comes before it. Each block counts its
+    quotes, the counts of the blocks before tell how a block begins, and lines inside a field join
+    the record that they continue, across blocks too.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if isinstance(paths, str):
+        reader = reader.option("pathGlobFilter", FEED_GLOB)
+    lines = reader.text(paths).select(F.col("value").alias("_line"), *_positions())
+    quotes = F.length("_line") - F.length(F.translate("_line", '"', ""))
+    in_block = Window.partitionBy("_path", "_block_start").orderBy("_row")
+    blocks_before = Window.partitionBy("_path").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(quotes).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    block = ["_path", "_block_start"]
+    opened = lines.groupBy(*block).agg(F.sum(quotes).alias("_quotes"))  # one row for each block, as below
+    opened = opened.select(*block, F.coalesce(F.sum("_quotes").over(blocks_before), F.lit(0)).alias("_opened"))
+    lines = lines.withColumn("_before", before).join(opened, block)
+    lines = lines.withColumn("_inside", (F.col("_before") + F.col("_opened")) % 2 == 1)
+    begins = F.when(~F.col("_inside"), F.col("_row"))
+    carried = lines.groupBy(*block).agg(F.max(begins).alias("_last"))
+    carried = carried.select(*block, F.last("_last", ignorenulls=True).over(blocks_before).alias("_carried"))
+
+    continued = lines.withColumn("_begin", F.max(begins).over(in_block)).where("_inside").join(carried, block)
+    parts = F.array_sort(F.collect_list(F.struct("_block_start", "_row", "_line")))
+    continued = continued.groupBy("_path", F.coalesce("_begin", "_carried").alias("_row")).agg(
+        F.array_join(F.transform(parts, lambda part: part["_line"]), "\n").alias("_rest")
     )
+    records = lines.where("NOT _inside").join(continued, ["_path", "_row"], "left")
+    record = F.regexp_replace(F.concat_ws("\n", "_line", "_rest"), "\r\\z", "")
+    fields = records.withColumn("_record", record).where("_record != ''").withColumn("_fields", csv_fields(F.col("_record")))
+    values = [F.get("_fields", F.lit(i)).alias(name) for i, name in enumerate(_POSITIONAL)]
+    return fields.select(*values, "_path", "file_name", "_block_start", "_row")
 
 
 def read_feed_text(
     spark: SparkSession,
     paths: Sequence[str] | str,
     null_tokens: Sequence[str] = FEED_NULL_TOKENS,
-    multi_line: bool = True,
+    split_files: bool = False,
 ) -> DataFrame:
     """Feed rows as text bound by header name: ``file_name`` and the six feed columns.
 
     ``paths`` is a folder (all feed files in it) or a list of files. Fields are
     unquoted with doubled quotes read as one; nothing is trimmed; the missing-
     value tokens become null, and so does a column that a file's header lacks.
-    Quoted fields may hold line breaks, so each daily file is read by one task;
-    without ``multi_line`` large files are split, and such fields with them.
+    Quoted fields may hold line breaks. Each file is read by one task; with
+    ``split_files`` several share a large one, at the cost of a shuffle.
     """
-    rows = _positional_read(spark, paths, multi_line)
+    rows = (_split_read if split_files else _positional_read)(spark, paths)
     first_rows = rows.where(F.col("_block_start") == 0)
     headers = first_rows.groupBy("_path").agg(
         F.min_by(F.struct(*_POSITIONAL), "_row").alias("_header"), F.min("_row").alias("_header_row")
@@ -144,10 +197,10 @@ def read_feed(
     spark: SparkSession,
     paths: Sequence[str] | str,
     null_tokens: Sequence[str] = FEED_NULL_TOKENS,
-    multi_line: bool = True,
+    split_files: bool = False,
 ) -> DataFrame:
     """Feed rows with typed ids: ``file_name, id, customer_id, address, city, province, created_at``."""
-    return typed_feed(read_feed_text(spark, paths, null_tokens, multi_line)).drop("_row")
+    return typed_feed(read_feed_text(spark, paths, null_tokens, split_files)).drop("_row")
 
 
 def first_failed_rule(text: DataFrame) -> Column:

@@ -32,7 +32,7 @@ from dealerlake.functions.cleaning import (
 )
 from dealerlake.plans.address_table import stored_addresses, upsert_addresses
 from dealerlake.schemas import ADDRESS_LOAD, FEED_COLUMNS
-from dealerlake.sources.feed import FEED_GLOB, file_date, file_outcomes, first_failed_rule, loadable_rows, read_feed_text
+from dealerlake.sources.feed import FEED_GLOB, csv_fields, file_date, file_outcomes, first_failed_rule, loadable_rows, read_feed_text
 from dealerlake.sources.warehouse import Warehouse
 from dealerlake.streaming.changelog import run_until_caught_up
 
@@ -104,42 +104,28 @@ def ingest_new_files(
     return warehouse.table(STREAM_STATUS_TABLE)
 
 
-# Commas that separate fields: those followed by an even number of quotes up to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 #: Stands for a line break inside quotes; a private-use character that no feed sends.
 QUOTED_BREAK = "\ue00a"
 
 
-def _csv_fields(line: Column) -> Column:
-    """The fields of one CSV line: split on commas outside quotes, outer quotes removed, doubled quotes read as one.
-
-    Built from plain string functions, so the optimizer may inline it into
-    every column that uses a field without any per-call allocation cost.
-    """
-
-    def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
-
-
 def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFrame:
     """Feed lines parsed from ``binaryFile`` rows (``path``, ``content``), bound by the file's header.
 
     Works on batch and streaming DataFrames alike. Quoted fields may hold line breaks.
     """
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\r\n", "\n")
+    text = F.decode(F.col("content"), "UTF-8")
     # Between quotes, line breaks are set aside while the text is cut into lines. Doubled quotes keep the count even.
-    aside = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 1, F.translate(part, "\n", QUOTED_BREAK)).otherwise(part))
+    aside = F.transform(
+        F.split(text, '"'),
+        lambda part, i: F.when(i % 2 == 1, F.translate(part, "\n", QUOTED_BREAK)).otherwise(F.replace(part, F.lit("\r\n"), F.lit("\n"))),
+    )
     lines = F.split(F.array_join(aside, '"'), "\n")
     body = files.select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        _csv_fields(F.element_at(lines, 1)).alias("_header"),
+        csv_fields(F.element_at(lines, 1)).alias("_header"),
         F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).alias("_line"),
     ).where(F.col("_line") != "")
-    parsed = body.select("file_name", "_header", _csv_fields(F.translate("_line", QUOTED_BREAK, "\n")).alias("_fields"))
+    parsed = body.select("file_name", "_header", csv_fields(F.translate("_line", QUOTED_BREAK, "\n")).alias("_fields"))
     by_name = [
         feed_null(
             F.try_element_at(F.col("_fields"), F.array_position(F.col("_header"), name).cast("int")), null_tokens

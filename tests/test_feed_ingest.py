@@ -101,6 +101,25 @@ def test_a_quoted_line_break_stays_in_its_field(spark):
     assert [r["address"] for r in rows] == ["Jl. Raya 1\nLantai 2", "Jl. B"]
 
 
+def test_several_tasks_read_one_file_with_quoted_line_breaks(spark):
+    # Made-up rows: fields with line breaks, commas and doubled quotes, longer than a block of the file.
+    street = lambda i: ["Jl. B", 'Jl. ""C"", 2', "Jl. A" + "\nLantai" * (i % 40), '\n""\n', "Jl. D,\r\nRT 3"][i % 5]
+    body = "".join(f'{i},{i + 7},"{street(i)}",Kota,,2026-03-01 10:00:00\n' for i in range(1, 300))
+    swapped = "city,id,customer_id,address,province,created_at\r\nKota,1,2,Jl. E,Prov,2026-03-02 10:00:00\r\n"
+    folder = write_files({"customer_addresses_20260301.csv": HEADER + "\n" + body, "customer_addresses_20260302.csv": swapped})
+    whole = sorted(read_feed(spark, folder).collect(), key=str)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    try:
+        split = read_feed(spark, folder, split_files=True)
+        blocks = spark.read.text(folder).rdd.getNumPartitions()
+        found = sorted(split.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert blocks > 20 and len(found) == 300
+    assert found == whole
+
+
 def test_a_header_without_a_column_rejects_only_its_file(spark):
     row = "1,7,Jl. A,Kota,Prov,2026-03-01 10:00:00\n"
     files = {"customer_addresses_20260301.csv": HEADER.replace(",city", ",town") + "\n" + row, "customer_addresses_20260302.csv": HEADER + "\n" + row}

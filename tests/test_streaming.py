@@ -149,7 +149,7 @@ def test_streaming_current_address_equals_batch_rule(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     files = os.path.join(root, "files")
     os.makedirs(files)
-    _feed_file(files, dt.date(2026, 3, 1), ["1,1,Jalan Lama 1,Kota,Prov,2026-03-01 10:00:00.400", "2,2,Jl. X,Kota,Prov,bad"])
+    _feed_file(files, dt.date(2026, 3, 1), ["1,1,Jalan Lama 1,Kota,Prov,2026-03-01 10:00:00.400", "2,2,Jl. X,Kota,Prov,bad", '3,3,"Jl. Raya 1,\nLantai ""2""",Kota,Prov,2026-03-01 11:00:00'])
     _feed_file(
         files,
         dt.date(2026, 3, 2),
@@ -164,8 +164,8 @@ def test_streaming_current_address_equals_batch_rule(spark):
     expected = current_addresses(accepted).collect()
     strip = sorted((r["customer_id"], r["address"], r["city"], r["province"], r["created_at"]) for r in out)
     assert strip == sorted((r["customer_id"], r["address"], r["city"], r["province"], r["created_at"]) for r in expected)
-    assert sorted(r["id"] for r in out) == [1, 2]
-    assert {r["customer_id"]: r["address"] for r in out} == {1: "Jl. Lama 1", 2: "Jl. Baru 2"}
+    assert sorted(r["id"] for r in out) == [1, 2, 3]
+    assert {r["customer_id"]: r["address"] for r in out} == {1: "Jl. Lama 1", 2: "Jl. Baru 2", 3: 'Jl. Raya 1,\nlantai "2"'}
 
 
 def test_daily_counts_close_after_lateness(spark):
