@@ -27,7 +27,6 @@ from dealerlake.llm.token_ids import token_ids_of
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECES_PER_TASK = 100_000
-EXCHANGES = 5  # most rounds that are left more than half of the partitions of the one before
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
@@ -98,16 +97,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_t
     or when exchanging pieces between several partitions saves no more sequences.
     """
     waiting = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("open"))
-    left, given, tasks, exchanges, done, round_number = pieces.count(), 0, None, 0, [], 0
+    left, given, tasks, done, round_number = pieces.count(), 0, None, [], 0
     while left:
         needed = math.ceil(left / pieces_per_task)
         exchanged = tasks is not None and 2 * needed > tasks + 1
-        exchanges, tasks = exchanges + exchanged, needed
+        tasks = needed
         key = F.xxhash64("doc_id", "piece") if round_number == 0 else F.xxhash64("sequence_id", F.lit(round_number))
         dealt = waiting.coalesce(1) if tasks == 1 else waiting.repartition(tasks, key)
         packed = store(dealt.mapInArrow(_pack_partition(capacity, round_number), waiting.schema), "packed-pieces")
         waiting = packed.where("open")
-        ended = tasks == 1 or exchanges == EXCHANGES or (exchanged and packed.select("sequence_id").distinct().count() == given)
+        ended = tasks == 1 or (exchanged and packed.select("sequence_id").distinct().count() == given)
         left, given = (0, 0) if ended else waiting.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         done.append(packed.where("not open") if left else packed)
         round_number += 1

@@ -23,12 +23,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.common import read_table, store, utf8
+from dealerlake.llm.common import read_table, rows_in_slices, store, utf8
+from dealerlake.operators.relational import join_splitting_hot_keys
 from dealerlake.runtime import work_dir
 
 CHUNK_BYTES = 1 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-CHUNK_COLUMNS = "record_id long, url string, record_type string, refers_to long, chunk int, is_last boolean, payload_bytes long, payload_digest string, data binary"
+CHUNK_COLUMNS = "record_uri string, record_id long, url string, record_type string, refers_to long, chunk int, is_last boolean, payload_bytes long, payload_digest string, data binary"
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -68,7 +69,7 @@ def repeated_payloads(pages: DataFrame) -> DataFrame:
 
     found = store(pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest binary"), "payload-digests")
     first = found.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return join_splitting_hot_keys(found, first, ["digest"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         name = f"{path}/pages-{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(name, compression=None) as out:
             out.write(gzip.compress(b"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:page:>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\nContent-Length: 0\r\n\r\n\r\n\r\n", mtime=0))
-            for batch in batches:
+            for batch in rows_in_slices(batches, 16):
                 for page, url, html, refers_to in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), batch.column(3).to_pylist(), strict=True):
                     payload = html or b""
                     for part in record(page, url, payload, base32_sha1(hashlib.sha1(payload)), refers_to):
@@ -106,7 +107,9 @@ def _fields(stream: io.BufferedReader) -> dict[str, str]:
 
 
 def _page(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rsplit(":", 1)[1]) if uri else None
+    """The page of a record id that ``write_archives`` made; None for those of other archives."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(found[1]) if found else None
 
 
 def record_chunks(stream: io.BufferedReader, chunk_bytes: int, with_data: bool) -> Iterator[dict]:
@@ -120,20 +123,24 @@ def record_chunks(stream: io.BufferedReader, chunk_bytes: int, with_data: bool)
             while left and (skipped := stream.read(min(left, chunk_bytes))):
                 left -= len(skipped)
             continue
-        at = {"record_id": _page(head["warc-record-id"]), "url": head.get("warc-target-uri"), "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to"))}
+        at = {"record_uri": head["warc-record-id"].strip("<>"), "record_id": _page(head["warc-record-id"]), "url": head.get("warc-target-uri"), "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to"))}
         http = b""
-        while not http.endswith(b"\r\n\r\n"):
-            http += stream.readline()
+        while head.get("content-type", "").startswith("application/http") and not http.endswith(b"\r\n\r\n") and len(http) < left:
+            if not (line := stream.readline(left - len(http))):
+                raise EOFError(f"the archive ends inside the headers of record {at['record_uri']}")
+            http += line
         left -= len(http)
         if at["record_type"] == "revisit":
-            size = int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
-            yield at | {"chunk": 0, "is_last": True, "payload_bytes": size, "payload_digest": head["warc-payload-digest"].removeprefix("sha1:"), "data": None}
+            size = re.search(rb"(?i)\ncontent-length: *(\d+)", http)
+            digest = head.get("warc-payload-digest")
+            yield at | {"chunk": 0, "is_last": True, "payload_bytes": size and int(size[1]), "payload_digest": digest and digest.removeprefix("sha1:"), "data": None}
+            stream.read(left)
             continue
         digest, size, chunk = hashlib.sha1(), 0, 0
         while chunk == 0 or left:
             data = stream.read(min(left, chunk_bytes))
             if left and not data:
-                raise EOFError(f"the archive ends inside record {at['record_id']}")
+                raise EOFError(f"the archive ends inside record {at['record_uri']}")
             digest.update(data)
             size, left = size + len(data), left - len(data)
             yield at | {"chunk": chunk, "is_last": not left, "payload_bytes": size, "payload_digest": base32_sha1(digest), "data": data if with_data else None}
@@ -144,11 +151,13 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data
     """Records of the archives named in column ``archive``, one row for each chunk of a payload.
 
     ``payload_bytes`` and ``payload_digest`` cover the payload up to and with the chunk. A revisit is one row
-    with those of the payload it refers to. ``data`` is null unless ``with_data``.
+    with those of the payload it refers to, null where the archive doesn't say. ``data`` is null unless ``with_data``.
+    ``record_uri`` identifies a record; ``record_id`` and ``refers_to`` are the pages of archives written here.
+    An archive that ends inside a record fails the job.
     """
     schema = archives.sparkSession.createDataFrame([], CHUNK_COLUMNS).schema
     names = schema.names
-    types = pa.schema([("record_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("chunk", pa.int32()), ("is_last", pa.bool_()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("data", pa.binary())])
+    types = pa.schema([("record_uri", pa.string()), ("record_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("chunk", pa.int32()), ("is_last", pa.bool_()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("data", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

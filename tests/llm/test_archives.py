@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import os
 import tracemalloc
 from collections import defaultdict
 
-from dealerlake.llm.warc import read_archives, record, write_archives
+import pytest
+
+from dealerlake.llm.warc import read_archives, record, record_chunks, write_archives
 from dealerlake.runtime import work_dir
 
 
@@ -49,3 +52,31 @@ def test_a_large_page_is_written_without_copies():
     tracemalloc.stop()
     assert size > len(payload) // 2
     assert peak < 8 << 20
+
+
+def other_archive() -> bytes:
+    """Records as other tools write them; made up for the test."""
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    record = lambda kind, name, content, body: f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nContent-Type: {content}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+    return (
+        record("request", "urn:uuid:1", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n")
+        + record("response", "urn:uuid:2f", "application/http; msgtype=response", http + b"payload")
+        + record("revisit", "urn:uuid:3", "application/http; msgtype=response", http)
+        + record("response", "urn:uuid:4", "text/dns", b"20240101 a.example")
+    )
+
+
+def test_archives_of_other_tools_are_read():
+    rows = list(record_chunks(io.BufferedReader(io.BytesIO(other_archive())), 1000, True))
+    assert [(r["record_uri"], r["record_id"], r["payload_bytes"], r["data"]) for r in rows] == [
+        ("urn:uuid:2f", None, 7, b"payload"),
+        ("urn:uuid:3", None, None, None),
+        ("urn:uuid:4", None, 18, b"20240101 a.example"),
+    ]
+
+
+def test_an_archive_cut_off_inside_a_record_is_an_error():
+    whole = other_archive()
+    for end in (whole.index(b"Server"), whole.index(b"payload") + 3):
+        with pytest.raises(EOFError):
+            list(record_chunks(io.BufferedReader(io.BytesIO(whole[:end])), 1000, True))
