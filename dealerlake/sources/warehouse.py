@@ -119,8 +119,13 @@ class Warehouse:
         if partitions := self.partition_columns(table):
             writer = writer.partitionBy(*partitions)
         writer.saveAsTable(self.name(self.stored_name(table)))
+        self._refresh(table)
         return rows.count()
 
+    def _refresh(self, table: str) -> None:
+        """Forget which files the table had: a stream's batch is written by another session than this one."""
+        self.spark.catalog.refreshTable(f"{self.database}.{self.stored_name(table)}")
+
     def partition_columns(self, table: str) -> list[str]:
         """The table's partition columns, in order."""
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{self.stored_name(table)}") if c.isPartition]
@@ -131,6 +136,7 @@ class Warehouse:
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(
             self.name(self.stored_name(table)), overwrite=overwrite
         )
+        self._refresh(table)
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace a table's contents with ``df``, which may read the table itself. Returns the number of rows written.
