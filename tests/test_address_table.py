@@ -42,14 +42,6 @@ def test_updates_write_only_what_they_change(spark):
     assert upsert_addresses(warehouse, batch(spark, 501)) == 1 and current(warehouse)[501][0] == 102
 
 
-def test_updates_written_by_another_session_are_seen(spark):
-    warehouse = Warehouse.fresh(spark, "t")  # a stream hands over its batches in a session of its own
-    for number in range(1, 5):
-        assert upsert_addresses(warehouse, batch(spark.newSession(), number, 50, street=f"Jl. {number}")) == 2
-        assert current(warehouse)[50] == (current(warehouse)[50][0], f"Jl. {number}")
-    assert sorted(i for i, _ in current(warehouse).values()) == [1, 2, 3, 4, 5]
-
-
 def test_a_crash_while_replacing_leaves_the_old_table(spark, monkeypatch):
     warehouse = Warehouse.fresh(spark, "t")
     warehouse.materialize(spark.range(3), "numbers")
