@@ -2,12 +2,14 @@
 
 1. Each document is a set of hashed word shingles. Minima of many universal hash
    functions over the set are its signature; runs of minima, the bands, are bucket keys.
-2. Documents with equal sets collapse into one. Those that share a bucket, directly or
-   through others, form a family. No link can leave a family.
-3. Within a family, signatures tell which pairs may be similar enough, and their full
-   sets decide. Pairs already connected are skipped, so a family of n documents yields
-   fewer than n links. Large families are split, and each two parts are compared in a task.
-4. The links' connected components are the groups.
+2. Documents with equal sets collapse into one, and so do buckets with equal members.
+3. Each document is compared with the smallest one that it shares a bucket with. This
+   connects most near-copies at the cost of one comparison each.
+4. Only buckets whose documents are not all connected by then are searched for further
+   links. Signatures tell which pairs may be similar enough, and their full sets decide.
+   Connected pairs are skipped, so n documents yield fewer than n links. Large buckets
+   are split, and each two parts are compared in a task.
+5. The links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.common import mix, read_table, rows_in_slices, sequence_hashes, store, utf8, word_hashes
 from dealerlake.llm.components import connected_components
+from dealerlake.operators.relational import join_splitting_hot_keys
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class NearDuplicateSettings:
     words: int = 5  # of a shingle
     bands: int = 36
     rows: int = 7  # minima of a band
-    part_shingles: int = 400_000  # a family with more shingles or documents is split into parts of about this size
+    part_shingles: int = 400_000  # a bucket with more shingles or documents is split into parts of about this size
     part_documents: int = 4_000
     seed: int = 3
 
@@ -91,16 +94,17 @@ def _describe(settings: NearDuplicateSettings):
     return describe
 
 
-def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, percent: int, other_part: np.ndarray | None = None) -> list[tuple[int, int]]:
+def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, percent: int, other_part: np.ndarray | None = None, component: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect what is similar enough: fewer than there are sets, and none within a component found before.
 
-    ``other_part``: compare only pairs of which exactly one is marked. Each set is compared with those that it is
-    not connected to yet, so no list of pairs is kept. Pairs whose signatures reach the limit come first, as they
-    connect most sets; then those down to four standard errors below it.
+    ``other_part``: compare only pairs of which exactly one is marked. ``component``: sets with equal values are
+    connected from the start. Each set is compared with those that it is not connected to yet, so no list of pairs
+    is kept. Pairs whose signatures reach the limit come first, as they connect most sets; then those down to four
+    standard errors below it.
     """
     n, limit = signatures.shape[1], percent / 100
     sizes = np.array([len(s) for s in sets])
-    component, links = np.arange(len(sets)), []
+    component, links = np.arange(len(sets)) if component is None else component.copy(), []
     for least, below in ((limit, np.inf), (limit - 4 * (limit * (1 - limit) / n) ** 0.5, limit)):
         for i in range(len(sets) - 1):
             others = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
@@ -119,19 +123,46 @@ def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, percent: int
 
 
 def _link_parts(settings: NearDuplicateSettings):
-    """Links within a part of a family, or between two parts."""
+    """Links between the components of a part of a bucket, or between those of two parts."""
 
     def link(group: pa.Table) -> pa.Table:
         signatures = Signatures(settings)
         group = group.sort_by("doc_id")
-        ids, part = group["doc_id"].to_numpy(), group["part"].to_numpy()
+        component, part = group["component"].to_numpy(), group["part"].to_numpy()
         sets = [shingle_set(t, settings.words) for t in utf8(group["text"].combine_chunks())]
-        links = confirmed_links(sets, np.stack([signatures.of(s) for s in sets]), settings.percent, part == part.max() if part.min() != part.max() else None)
-        return pa.table({"u": pa.array([ids[i] for i, _ in links], pa.int64()), "v": pa.array([ids[j] for _, j in links], pa.int64())})
+        other_part = part == part.max() if part.min() != part.max() else None
+        links = confirmed_links(sets, np.stack([signatures.of(s) for s in sets]), settings.percent, other_part, component)
+        return pa.table({"u": pa.array([component[i] for i, _ in links], pa.int64()), "v": pa.array([component[j] for _, j in links], pa.int64())})
 
     return link
 
 
+def _parts(settings: NearDuplicateSettings):
+    """Into how many parts a group of documents is split."""
+    return F.ceil(F.greatest(F.sum("n_shingles") / settings.part_shingles, F.count("*") / settings.part_documents)).cast("int")
+
+
+def _hub_links(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Links ``u, v`` between documents and the smallest one that each shares a bucket with."""
+    tried = members.where("doc_id > hub").groupBy("doc_id", "n_shingles").agg(F.min("hub").alias("hub"))
+    parts = tried.groupBy("hub").agg(_parts(settings).alias("parts"))
+    others = join_splitting_hot_keys(tried, parts, ["hub"]).select("hub", (F.pmod(F.xxhash64("doc_id"), "parts") + 1).cast("int").alias("slice"), "doc_id")
+    hubs = parts.select("hub", F.explode(F.sequence(F.lit(1), "parts")).alias("slice"), F.col("hub").alias("doc_id"))
+    part = F.when(F.col("doc_id") == F.col("hub"), 0).otherwise(1).alias("part")
+    met = others.unionByName(hubs).join(texts, "doc_id").select("hub", "slice", part, "doc_id", F.col("doc_id").alias("component"), "text")
+    return met.groupBy("hub", "slice").applyInArrow(_link_parts(settings), "u long, v long")
+
+
+def _bucket_links(members: DataFrame, components: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Links ``u, v`` between components (``id, component``) with documents in the same bucket."""
+    labelled = members.join(components, members.doc_id == components.id, "left").withColumn("component", F.coalesce("component", "doc_id")).drop("id")
+    open_buckets = labelled.groupBy("band").agg(_parts(settings).alias("parts"), F.min("component").alias("least"), F.max("component").alias("most"))
+    placed = join_splitting_hot_keys(labelled, open_buckets.where("least < most"), ["band"])
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = placed.select("band", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "doc_id", "component").join(texts, "doc_id")
+    return met.groupBy("band", "a", "b").applyInArrow(_link_parts(settings), "u long, v long")
+
+
 def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs`` (doc_id, text); other columns are ignored.
 
@@ -142,19 +173,17 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     described = store(docs.mapInArrow(_describe(settings), "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures")
     contents = store(described.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
     one_each = described.join(contents, (described.doc_id == contents.first_id) & (described.content == contents.content), "left_semi")
-    entries = one_each.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
-    family = connected_components(entries.join(shared, "band").where("doc_id > v").select(F.col("doc_id").alias("u"), "v"))
-    family = store(family.unionByName(family.select(F.col("component").alias("id"), "component").distinct()), "families")
-
-    size = F.greatest(F.sum("n_shingles") / settings.part_shingles, F.count("*") / settings.part_documents)
-    parts = one_each.join(family, one_each.doc_id == family.id).groupBy("component").agg(F.ceil(size).cast("int").alias("parts"))
-    texts = docs.join(family.join(parts, "component"), docs.doc_id == family.id)
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    met = texts.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = met.select("component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "doc_id", "text")
-    links = met.groupBy("component", "a", "b").applyInArrow(_link_parts(settings), "u long, v long")
-    groups = connected_components(links)
+    entries = one_each.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
+    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"), members.alias("members")).where("n > 1")
+    buckets = buckets.groupBy("hub", "n", "members").agg(F.min("band").alias("band")).select("band", "hub")
+    members = store(join_splitting_hot_keys(entries, buckets, ["band"]), "bucket-members")
+    texts = store(docs.join(members.select("doc_id").distinct(), "doc_id"), "bucket-texts")
+
+    near_hubs = connected_components(_hub_links(members, texts, settings))
+    joined = connected_components(_bucket_links(members, near_hubs, texts, settings)).select(F.col("id").alias("component"), F.col("component").alias("least"))
+    groups = near_hubs.unionByName(joined.select(F.col("component").alias("id"), "component"))
+    groups = join_splitting_hot_keys(groups, joined, ["component"], "left").select("id", F.coalesce("least", "component").alias("component"))
 
     known = contents.join(groups, contents.first_id == groups.id, "left").select("content", F.coalesce("component", "first_id").alias("component_id"))
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

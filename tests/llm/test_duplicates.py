@@ -8,6 +8,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from dealerlake.llm.common import stored_tables
 from dealerlake.llm.components import connected_components
 from dealerlake.llm.fm_index import FMIndex
 from dealerlake.llm.near_duplicates import NearDuplicateSettings, Signatures, confirmed_links, near_duplicate_groups
@@ -58,6 +59,36 @@ def test_groups_equal_brute_force(spark, part):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_links_that_the_smallest_document_has_no_part_in(spark):
+    rng = random.Random(9)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    base = [word() for _ in range(300)]
+    docs = [(0, " ".join(base))]
+    for group in range(3):  # each group is about 0.7 alike to the base, and its members are 0.9 alike
+        own = [word() if i % 30 == group else w for i, w in enumerate(base)]
+        docs += [(10 * group + i, " ".join(own[:-2] + [word(), word()])) for i in range(1, 9)]
+    sets = {i: shingles(t) for i, t in docs}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = components(sets, links)
+    assert len(set(expected.values())) == 4
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = near_duplicate_groups(df, NearDuplicateSettings(percent=85)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
+
+
+def test_half_alike_documents_seldom_meet(spark):
+    rng = random.Random(10)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    template = " ".join(word() for _ in range(60))  # as on the pages of one site
+    docs = [(i, template + " " + " ".join(word() for _ in range(30))) for i in range(600)]
+    with stored_tables() as tables:
+        found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found)
+    members = spark.read.parquet(next(t for t in tables if "bucket-members" in t))
+    pairs = sum(r["count"] * (r["count"] - 1) // 2 for r in members.groupBy("band").count().collect())
+    assert 0 < pairs < 0.2 * 600 * 599 / 2
+
+
 def test_memory_for_a_family_does_not_grow_with_its_pairs():
     rng = np.random.default_rng(5)
     common = rng.integers(0, 2**63, 46, np.uint64)
