@@ -12,8 +12,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -36,11 +37,11 @@ class ToxicitySettings:
 
     labelled_per_class: int = 4000  # documents of each label that the lexicon and the model are learned from
     least_documents: int = 3  # toxic documents that a term must occur in
-    least_share: float = 0.01  # and their share of all toxic documents
+    least_share: float = 0.01  # and their share of all toxic documents, unless the term is
+    least_evidence: float = 30.0  # this telling (likelihood-ratio statistic; 30 comes by chance once in 20 million words)
     least_ratio: float = 12.0  # how much likelier a term must be in toxic documents
     stem_length: int = 4
     stem_words: int = 6  # different words that make their common beginning a term of its own
-    most_terms: int = 5000
     window: int = 6  # words on each side of a match that tell quotation from abuse
     quoted_weight: float = 0.15
     reported_weight: float = 0.5
@@ -193,18 +194,22 @@ class ToxicityScorer:
         return 1 / (1 + np.exp(-np.clip(x @ self.model.weights, -30, 30)))
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(stem_length: int):
     """Labelled documents that each word, and each word beginning (marked *), occurs in."""
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for batch in rows_in_slices(batches):
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            words = set(WORD.findall((text or "").lower()))
-            counts[label].update(words)
-            counts[label].update({w[: ToxicitySettings.stem_length] + "*" for w in words if len(w) > ToxicitySettings.stem_length})
-    terms = list(counts[0].keys() | counts[1].keys())
-    for at in range(0, len(terms), 50_000):
-        part = terms[at : at + 50_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), *(pa.array([c[t] for t in part], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: tuple[Counter, Counter] = (Counter(), Counter())
+        for batch in rows_in_slices(batches):
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = set(WORD.findall((text or "").lower()))
+                counts[label].update(words)
+                counts[label].update({w[:stem_length] + "*" for w in words if len(w) > stem_length})
+        terms = list(counts[0].keys() | counts[1].keys())
+        for at in range(0, len(terms), 50_000):
+            part = terms[at : at + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), *(pa.array([c[t] for t in part], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
+
+    return count
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
@@ -255,32 +260,43 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     ratio = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("clean") + 0.5) / max(n_clean, 1))
-    counts = sample.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = counts.where((F.col("toxic") >= 1) & (ratio >= settings.least_ratio / 4)).orderBy(F.desc("toxic"), "term").limit(20 * settings.most_terms).withColumn("ratio", ratio).collect()
-    model = ToxicityModel(choose_terms(telling, n_toxic, settings), frozenset(), settings=settings)
+    counts = sample.mapInArrow(_term_counts(settings.stem_length), "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    stem = F.concat(F.substring("term", 1, settings.stem_length), F.lit("*"))
+    words = counts.where((F.col("toxic") >= 1) & (ratio >= settings.least_ratio / 4) & ~F.col("term").endswith("*")).groupBy(stem.alias("term")).agg(F.count("*").alias("words"))
+    telling = counts.where((F.col("toxic") >= 2) & (ratio >= settings.least_ratio)).join(words, "term", "left").collect()
+    model = ToxicityModel(choose_terms(telling, n_clean, n_toxic, settings), frozenset(), settings=settings)
     if model.terms:
         close = FuzzyLexicon({t: stem for t, stem in model.terms.items() if not stem})
         near = F.udf(lambda w: bool(close.edits(w)), "boolean")
         regular = counts.where((F.col("clean") >= 2) & (F.col("toxic") * n_clean < 4 * F.col("clean") * max(n_toxic, 1)) & ~F.col("term").endswith("*"))
-        model.known = frozenset(r["term"] for r in regular.where(near("term")).orderBy(F.desc("clean"), "term").limit(settings.most_terms).collect())
+        model.known = frozenset(r["term"] for r in regular.where(near("term")).collect())
     rows = sample.select("text", "label").mapInArrow(_features(model), "constant double, matches double, share double, label int").collect()
     x, y = np.array([r[:3] for r in rows], float).reshape(-1, 3), np.array([r[3] for r in rows], float)
     model.weights = fit_logistic(x, y) if n_clean and n_toxic else np.array([-3.0, 2.0, 1.0])
     return model
 
 
-def choose_terms(counts: list, n_toxic: int, settings: ToxicitySettings) -> dict[str, bool]:
-    """The lexicon from rows (term, clean, toxic, ratio): True marks a beginning shared by many toxic words."""
-    words = defaultdict(int)
-    for row in counts:
-        if not row["term"].endswith("*"):
-            words[row["term"][: settings.stem_length]] += 1
+def evidence(clean: int, toxic: int, n_clean: int, n_toxic: int) -> float:
+    """Likelihood-ratio statistic for a term that occurs in some of the clean and of the toxic documents."""
+    found, n = clean + toxic, n_clean + n_toxic
+    cells = [(clean, found * n_clean), (toxic, found * n_toxic), (n_clean - clean, (n - found) * n_clean), (n_toxic - toxic, (n - found) * n_toxic)]
+    return 2 * sum(seen * math.log(seen * n / expected) for seen, expected in cells if seen)
+
+
+def choose_terms(counts: list, n_clean: int, n_toxic: int, settings: ToxicitySettings) -> dict[str, bool]:
+    """The lexicon from telling terms (term, clean, toxic, words): True marks a beginning shared by many toxic words.
+
+    ``words`` counts the toxic words with that beginning. A term must occur in a share of the toxic documents, or
+    in fewer of them if that can't be chance: so a large sample also teaches rare terms.
+    """
     least = max(settings.least_documents, settings.least_share * n_toxic)
-    telling = [r for r in counts if r["toxic"] >= least and r["ratio"] >= settings.least_ratio]
-    many_words = [r for r in counts if r["term"].endswith("*") and words[r["term"][:-1]] >= settings.stem_words]
-    stems = {r["term"][:-1] for r in many_words if r["toxic"] >= max(2, least / 2) and r["ratio"] >= settings.least_ratio}
-    terms = {r["term"]: False for r in telling if not r["term"].endswith("*") and len(r["term"]) > 2 and r["term"][: settings.stem_length] not in stems}
-    return dict(list(terms.items())[: settings.most_terms]) | dict.fromkeys(sorted(stems)[: settings.most_terms], True)
+
+    def enough(row, documents: float) -> bool:
+        return row["toxic"] >= documents or evidence(row["clean"], row["toxic"], n_clean, n_toxic) >= settings.least_evidence
+
+    stems = {r["term"][:-1] for r in counts if r["term"].endswith("*") and (r["words"] or 0) >= settings.stem_words and enough(r, max(2, least / 2))}
+    words = [r["term"] for r in counts if not r["term"].endswith("*") and len(r["term"]) > 2 and enough(r, least)]
+    return dict.fromkeys((w for w in words if w[: settings.stem_length] not in stems), False) | dict.fromkeys(stems, True)
 
 
 def _features(model: ToxicityModel):

@@ -76,3 +76,15 @@ def test_without_documents_or_labels_scores_are_still_defined(corpus, learn, sco
     model = learn(docs.limit(0), labels.limit(0))
     assert score(docs.limit(0), model).count() == 0
     assert all(0 <= r["score"] <= 1 for r in score(docs.limit(5), model).collect())
+
+
+def test_a_larger_sample_keeps_telling_terms():
+    row = lambda term, clean, toxic, words=None: {"term": term, "clean": clean, "toxic": toxic, "words": words}
+    settings = toxicity.ToxicitySettings()
+    small = toxicity.choose_terms([row("blockhead", 0, 3), row("often", 0, 2)], 1000, 100, settings)
+    assert small == {"blockhead": False}
+    rows = [row("blockhead", 0, 30), row("chance", 0, 6), row("numb*", 1, 30, 8), row("numbskull", 0, 25), row("few*", 0, 30, 2)]
+    large = toxicity.choose_terms(rows, 4000, 4000, settings)  # all in less than 1 % of the toxic documents
+    assert large == {"blockhead": False, "numb": True}
+    many = [row(f"term{i}", 0, 50) for i in range(9000)]
+    assert len(toxicity.choose_terms(many, 4000, 4000, settings)) == 9000
