@@ -27,19 +27,19 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.where("u > v").distinct()
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether each node of ``edges`` either has one link to a smaller node, or only links from larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 and down > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component`` (the smallest id) for each node of the undirected edges ``u, v``, except the smallest nodes themselves.
 
     Each step is stored, so a lost executor repeats one step at most. The number of steps grows with the
-    logarithm of the nodes.
+    logarithm of the nodes; edges that already form stars take none.
     """
-    ends = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
-    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    edges = store(ends, "edges")
-    before = state(edges)
-    while True:
+    edges = store(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct(), "edges")
+    while not are_stars(edges):
         edges = store(small_star(large_star(edges)), "edges")
-        now = state(edges)
-        if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        before = now
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
