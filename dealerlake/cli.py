@@ -25,12 +25,14 @@ from dealerlake.plans import (
     incremental,
     marts,
     models,
+    price_repair,
     pseudonyms,
     quality,
     reports,
     sales_facts,
     sampling,
     sketches,
+    timeline,
     vehicles,
     workshop,
 )
@@ -42,12 +44,14 @@ _MODULES = (
     incremental,
     marts,
     models,
+    price_repair,
     pseudonyms,
     quality,
     reports,
     sales_facts,
     sampling,
     sketches,
+    timeline,
     vehicles,
     workshop,
 )

@@ -15,7 +15,8 @@ from dealerlake.functions.labels import month_label
 from dealerlake.sources.tables import RawTables
 
 
-def _loaded_once(rows: DataFrame) -> DataFrame:
+def loaded_once(rows: DataFrame) -> DataFrame:
+    """The rows with ticket numbers in upper case, without repeats."""
     return rows.withColumn("service_ticket", F.upper("service_ticket")).distinct()
 
 
@@ -25,7 +26,7 @@ def _exact_sum(col: str) -> Column:
 
 
 def _bills_per_ticket(bills_raw: DataFrame) -> DataFrame:
-    return _loaded_once(bills_raw).groupBy("service_ticket").agg(
+    return loaded_once(bills_raw).groupBy("service_ticket").agg(
         F.count("*").alias("n_bills"),
         F.min("bill_date").alias("first_bill_date"),
         _exact_sum("labour").alias("labour"),
@@ -35,7 +36,7 @@ def _bills_per_ticket(bills_raw: DataFrame) -> DataFrame:
 
 def ticket_billing_reconciliation(after_sales_raw: DataFrame, bills_raw: DataFrame) -> DataFrame:
     """One row per ticket number of either table: its tickets, its bills, the billed amount and a status."""
-    tickets = _loaded_once(after_sales_raw).groupBy("service_ticket").agg(
+    tickets = loaded_once(after_sales_raw).groupBy("service_ticket").agg(
         F.count("*").alias("n_tickets"), F.min("service_date").alias("first_service_date")
     )
     both = tickets.join(_bills_per_ticket(bills_raw), "service_ticket", "full").fillna(0, ["n_tickets", "n_bills"])
@@ -105,6 +106,38 @@ def service_cost_by_vehicle_age(
     return out.select("model_key", "band", "n_vehicles", "n_serviced", "cost", (F.col("cost").cast("double") / F.col("n_vehicles")).alias("cost_per_vehicle"))
 
 
+def service_bill_estimates(after_sales_raw: DataFrame, bills_raw: DataFrame, cut: str = "2026-01-01") -> DataFrame:
+    """Estimated and actual bill of each ticket serviced on ``cut`` or later.
+
+    The estimate is the median amount of the tickets of the same service type, from bills dated before ``cut``
+    only; for a type without such bills it is the median of all types, and 0 where nothing was billed before.
+    """
+    first = F.min(F.struct("service_date", "created_at", normalize_service_type("service_type").alias("service_type")))
+    tickets = after_sales_raw.groupBy(F.upper("service_ticket").alias("service_ticket")).agg(first.alias("t"))
+    tickets = tickets.select("service_ticket", "t.service_date", "t.service_type")
+    amount = sum(F.coalesce(F.col(part).cast("decimal(20,0)"), F.lit(0)) for part in ("labour", "parts"))
+    amounts = loaded_once(bills_raw).groupBy("service_ticket").agg(
+        F.sum(amount).cast("decimal(38,0)").alias("actual_amount"),
+        F.sum(F.when(F.col("bill_date") < F.lit(cut).cast("date"), amount)).cast("double").alias("earlier_amount"),
+    )
+    billed = tickets.join(amounts, "service_ticket", "left")
+    median = F.percentile_approx("earlier_amount", 0.5, 10_000)
+    per_type = billed.where("earlier_amount IS NOT NULL").groupBy("service_type").agg(median.alias("typical_amount"))
+    overall = billed.agg(median).scalar()
+    return billed.where(F.col("service_date") >= F.lit(cut).cast("date")).join(per_type, "service_type", "left").select(
+        "service_ticket",
+        "service_date",
+        "actual_amount",
+        F.coalesce("typical_amount", overall, F.lit(0.0)).alias("predicted_amount"),
+    )
+
+
+def service_bill_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated bills of recent tickets. Reads the raw tables of ``folder``."""
+    raw = RawTables(spark, folder)
+    return service_bill_estimates(raw.after_sales, raw.bills)
+
+
 def service_cost_by_vehicle_age_job(spark: SparkSession, folder: str) -> DataFrame:
     """Service cost per vehicle and age band. Reads the raw tables of ``folder``."""
     raw = RawTables(spark, folder)
