@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.operators.relational import latest_per_key, with_dense_id
-from dealerlake.runtime import checkpoint_root
+from dealerlake.runtime import checkpoint_root, work_dir
 from dealerlake.schemas import CUSTOMER_ADDRESSES_RAW, ddl
 from dealerlake.sources.warehouse import Warehouse
 
@@ -46,6 +46,17 @@ def stored_addresses(warehouse: Warehouse, table: str = CLEAN_ADDRESS_TABLE) ->
     return base.join(changes.select("customer_id"), "customer_id", "left_anti").select(*ADDRESS_COLUMNS).unionByName(changes)
 
 
+def _in_session(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows``, stored and read back by the warehouse's own session.
+
+    A stream's batch belongs to a session that plans without adaptive execution, in which each
+    later join would run as many tasks as there are shuffle partitions, however few rows changed.
+    """
+    path = work_dir(warehouse.spark, "changed-addresses")
+    rows.write.parquet(path)
+    return warehouse.spark.read.schema(rows.schema).parquet(path)
+
+
 def upsert_addresses(warehouse: Warehouse, changed: DataFrame, table: str = CLEAN_ADDRESS_TABLE) -> int:
     """Replace or add the row of each customer in ``changed`` (one clean row per customer, without an id).
 
@@ -55,7 +66,7 @@ def upsert_addresses(warehouse: Warehouse, changed: DataFrame, table: str = CLEA
     checkpoint_root(spark)
     if not warehouse.exists(table):
         warehouse.materialize(spark.createDataFrame([], ddl(CUSTOMER_ADDRESSES_RAW)), table)
-    changed = changed.select(*ADDRESS_COLUMNS[1:]).checkpoint()
+    changed = _in_session(warehouse, changed.select(*ADDRESS_COLUMNS[1:]))
     before = stored_addresses(warehouse, table).join(changed.select("customer_id"), "customer_id", "left_semi").select(*ADDRESS_COLUMNS).checkpoint()
     known = changed.join(before.select("id", "customer_id"), "customer_id").select(*ADDRESS_COLUMNS).subtract(before)
     log = change_log(warehouse, table)

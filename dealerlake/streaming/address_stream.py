@@ -120,11 +120,16 @@ def parsed_feed_lines(files: DataFrame, null_tokens=FEED_NULL_TOKENS) -> DataFra
         lambda part, i: F.when(i % 2 == 1, F.translate(part, "\n", QUOTED_BREAK)).otherwise(F.replace(part, F.lit("\r\n"), F.lit("\n"))),
     )
     lines = F.split(F.array_join(aside, '"'), "\n")
-    body = files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        csv_fields(F.element_at(lines, 1)).alias("_header"),
-        F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).alias("_line"),
-    ).where(F.col("_line") != "")
+    # Generated columns are computed once per file; as a plain expression, the header would be cut from the whole text again for each line.
+    cut = F.transform(
+        F.array(lines),
+        lambda all_lines: F.struct(
+            csv_fields(F.element_at(all_lines, 1)).alias("_header"),
+            F.slice(all_lines, 2, F.greatest(F.size(all_lines) - 1, F.lit(1))).alias("_lines"),
+        ),
+    )
+    whole = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), F.inline(cut))
+    body = whole.select("file_name", "_header", F.explode("_lines").alias("_line")).where(F.col("_line") != "")
     parsed = body.select("file_name", "_header", csv_fields(F.translate("_line", QUOTED_BREAK, "\n")).alias("_fields"))
     by_name = [
         feed_null(

@@ -168,6 +168,13 @@ def test_streaming_current_address_equals_batch_rule(spark):
     assert {r["customer_id"]: r["address"] for r in out} == {1: "Jl. Lama 1", 2: "Jl. Baru 2", 3: 'Jl. Raya 1,\nlantai "2"'}
 
 
+def test_a_files_text_is_cut_into_lines_once(spark):
+    files = spark.read.format("binaryFile").load(tempfile.mkdtemp(prefix="stream-test-"))
+    plan = address_stream.parsed_feed_lines(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "content" in plan
+    assert "content" not in plan[: plan.index("Generate explode")]  # what is above runs for each line
+
+
 def test_daily_counts_close_after_lateness(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     days = [
