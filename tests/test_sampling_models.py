@@ -85,3 +85,9 @@ def test_customer_segments_cover_every_customer_once(spark):
     out = models.customer_segments(raw.customers, raw.sales, raw.after_sales, k=4)
     assert out.count() == raw.customers.select("id").distinct().count()
     assert out.select("segment").distinct().count() == 4
+
+
+def test_segments_build_the_features_once(spark):
+    raw = RawTables(spark, scale("sf0.001"))
+    plan = models.customer_segments(raw.customers, raw.sales, raw.after_sales)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan
