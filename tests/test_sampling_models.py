@@ -91,3 +91,10 @@ def test_segments_build_the_features_once(spark):
     raw = RawTables(spark, scale("sf0.001"))
     plan = models.customer_segments(raw.customers, raw.sales, raw.after_sales)._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and "Exchange" not in plan
+
+
+def test_interval_training_reads_many_visits_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "VISITS_PER_TASK", 100)
+    raw = RawTables(spark, scale("sf0.001"))
+    scored = models.next_service_interval(raw.sales, raw.after_sales)
+    assert scored.rdd.getNumPartitions() >= scored.count() / 100 > 1
