@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlake.functions.cleaning import clean_price, dob_outcome, is_company_name, model_key
+from dealerlake.operators.relational import join_splitting_hot_keys
 from dealerlake.schemas import RAW_SCHEMAS
 from dealerlake.sources.tables import RawTables
 from dealerlake.sources.warehouse import Warehouse
@@ -49,10 +50,17 @@ def address_duplicate_loads(addresses_raw: DataFrame) -> DataFrame:
 
 
 def ticket_case_collisions(after_sales_raw: DataFrame) -> DataFrame:
-    """Ticket numbers that several raw spellings share once upper-cased."""
-    spellings = after_sales_raw.groupBy(
-        F.upper("service_ticket").alias("ticket"), "service_ticket", "vin"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    """Ticket numbers that several raw spellings share once upper-cased.
+
+    Most numbers have one spelling. They are left out before rows are counted, so counting distinct
+    spellings and vehicles, which holds each row twice, takes memory only for what is reported.
+    """
+    tickets = after_sales_raw.select(F.upper("service_ticket").alias("ticket"), "service_ticket", "vin")
+    ends = tickets.groupBy("ticket").agg(F.min("service_ticket").alias("first"), F.max("service_ticket").alias("last"))
+    respelled = ends.where(F.col("first") != F.col("last")).select("ticket")
+    spellings = join_splitting_hot_keys(tickets, respelled, ["ticket"], "left_semi").groupBy("ticket", "service_ticket", "vin").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     out = spellings.groupBy("ticket").agg(
         F.count_distinct("service_ticket").alias("n_spellings"),
         F.sum("n").alias("n_rows"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dealerlake.functions import clean_price, parse_dob
-from dealerlake.plans import reports
+from dealerlake.plans import quality, reports
 from tests.support import scale
 
 
@@ -91,3 +91,11 @@ def test_parse_dob_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r["d"] for r in df.select(parse_dob("v").alias("d")).collect()]
     assert got == [_dob_rule(t) for t in texts]
+
+
+def test_only_respelled_tickets_are_counted_twice(spark):
+    tickets = spark.createDataFrame([("a-1", "V1"), ("A-1", "V2"), ("A-1", "V2"), ("b-1", "V1"), ("b-1", "V3"), ("C-1", "V1")], "service_ticket string, vin string")
+    found = quality.ticket_case_collisions(tickets)
+    assert [tuple(r) for r in found.collect()] == [("A-1", 2, 3, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand") :]  # distinct counts expand only what the join leaves
