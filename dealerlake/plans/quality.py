@@ -136,29 +136,20 @@ def model_spelling_variants(sales_raw: DataFrame, after_sales_raw: DataFrame) ->
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, blank texts and exact distinct values; plus the table's repeated rows.
 
-    Columns are stacked into (column, value) pairs and counted per distinct
+    Columns are stacked into (column number, value) pairs and counted per distinct
     pair with map-side combining, so the shuffle carries one row per distinct
     value and partition, not one per cell. The table's repeated-row count is
     a separate aggregation over all columns, attached as a scalar subquery.
     """
-    text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).cast("string").alias("value"),
-                F.lit(c in text_cols).alias("is_text"),
-            )
-            for c in df.columns
-        ]
-    )
+    text_cols = [i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.StringType)]
+    cells = F.array(*[F.struct(F.lit(i).alias("_pos"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)])
     stacked = df.select(F.inline(cells))
-    per_value = stacked.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
+    per_value = stacked.groupBy("_pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("_pos").agg(
         F.sum("n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0).cast("long")).alias("n_null"),
         F.coalesce(
-            F.sum(F.when(F.col("is_text") & (F.trim("value") == ""), F.col("n"))), F.lit(0).cast("long")
+            F.sum(F.when(F.col("_pos").isin(text_cols) & (F.trim("value") == ""), F.col("n"))), F.lit(0).cast("long")
         ).alias("n_blank"),
         F.count("value").alias("n_distinct"),
     )
@@ -166,7 +157,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     repeated = copies.select(F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0).cast("long"))).scalar()
     listed = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "_pos int, column_name string")
     counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_rows", "n_null", "n_blank", "n_distinct")]
-    return listed.join(per_column, "column_name", "left").select(  # an empty table has columns too
+    return listed.join(per_column, "_pos", "left").select(  # an empty table has columns too
         F.lit(table_name).alias("table_name"), "column_name", *counts, repeated.alias("n_repeated_rows"), "_pos"
     )
 

@@ -99,3 +99,8 @@ def test_only_respelled_tickets_are_counted_twice(spark):
     assert [tuple(r) for r in found.collect()] == [("A-1", 2, 3, 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan[plan.index("Expand") :]  # distinct counts expand only what the join leaves
+
+
+def test_profiles_group_by_column_number_and_value_alone(spark):
+    plan = quality.profile_table(spark.range(3).selectExpr("id", "'x' AS name"), "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_pos" in plan and "is_text" not in plan
