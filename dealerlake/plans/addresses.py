@@ -19,8 +19,8 @@ def _place(row: Column) -> Column:
     return F.struct(row["address"], row["city"], row["province"])
 
 
-def address_versions(addresses_raw: DataFrame) -> DataFrame:
-    """Runs of consecutive identical cleaned addresses per customer, one row per version.
+def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
+    """Each customer's distinct cleaned address rows with the ``_version`` they belong to; ``_start`` is 1 on its first.
 
     Rows are ordered per customer by created_at, then cleaned address, city
     and province. The scan is split so that no customer's history has to be
@@ -32,9 +32,9 @@ def address_versions(addresses_raw: DataFrame) -> DataFrame:
     3. each day's first and last version meet across days through a chain of
        one summary row per customer and day, which is bounded by the calendar;
     4. version numbers are the day's offset (a running count of run starts
-       over earlier days) plus the running count inside the day;
-    5. a version's end is the next version's start, found by an equi-join on
-       (customer, version number) rather than a window over all versions.
+       over earlier days) plus the running count inside the day.
+
+    The rows are shuffled once, by customer and day, for all of these steps.
     """
     cleaned = addresses_raw.select(
         "customer_id",
@@ -42,10 +42,11 @@ def address_versions(addresses_raw: DataFrame) -> DataFrame:
         clean_street("address").alias("address"),
         clean_region("city").alias("city"),
         clean_region("province").alias("province"),
-    )
-    instants = cleaned.groupBy("customer_id", "created_at", "address", "city", "province").agg(
+        F.to_date("created_at").alias("_day"),
+    ).repartition("customer_id", "_day")
+    instants = cleaned.groupBy("customer_id", "_day", "created_at", "address", "city", "province").agg(
         F.count(F.lit(1)).alias("n")
-    ).withColumn("_day", F.to_date("created_at"))
+    )
     here = F.struct(F.col("address"), F.col("city"), F.col("province"))
     in_day = Window.partitionBy("customer_id", "_day").orderBy("created_at", "address", "city", "province")
     local = instants.withColumn("_first_in_day", F.row_number().over(in_day) == 1).withColumn(
@@ -68,12 +69,26 @@ def address_versions(addresses_raw: DataFrame) -> DataFrame:
         ),
     )
     start_here = F.when(F.col("_first_in_day"), F.col("_opens") == 1).otherwise(F.col("_changes"))
-    numbered = (
+    return (
         local.join(days.select("customer_id", "_day", "_opens", "_offset"), ["customer_id", "_day"])
         .withColumn("_start", start_here.cast("int"))
         .withColumn("_version", F.col("_offset") + F.sum("_start").over(in_day))
     )
-    versions = numbered.groupBy("customer_id", "_version", "address", "city", "province").agg(
+
+
+def version_starts(addresses_raw: DataFrame) -> DataFrame:
+    """The first row of each address version: ``customer_id, address, city, province, valid_from``."""
+    starts = _numbered_rows(addresses_raw).where("_start = 1")
+    return starts.select("customer_id", "address", "city", "province", F.col("created_at").alias("valid_from"))
+
+
+def address_versions(addresses_raw: DataFrame) -> DataFrame:
+    """Runs of consecutive identical cleaned addresses per customer, one row per version.
+
+    A version's end is the next version's start, found by an equi-join on
+    (customer, version number) rather than a window over all versions.
+    """
+    versions = _numbered_rows(addresses_raw).groupBy("customer_id", "_version", "address", "city", "province").agg(
         F.min("created_at").alias("valid_from"), F.sum("n").alias("n_rows")
     )
     following = versions.select(

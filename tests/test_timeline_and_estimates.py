@@ -47,6 +47,21 @@ def test_tables_loaded_twice_leave_the_timeline_as_it_is(spark):
     assert timeline.customer_timeline(*(t.limit(0) for t in once)).count() == 0
 
 
+def test_customers_with_many_events_have_the_same_running_totals(raw):
+    events = timeline.timeline_events(*(getattr(raw, name) for name in TABLES))
+    expected = sorted(map(repr, timeline.with_spend_to_date(events).collect()))
+    for most_events in (0, 4):  # all customers are summed per day, or only some
+        assert sorted(map(repr, timeline.with_spend_to_date(events, most_events).collect())) == expected
+
+
+def test_tickets_and_bills_are_read_and_shuffled_once(raw):
+    """Each further pass would move both tables again, which are the largest of a dealer."""
+    events = timeline.timeline_events(*(getattr(raw, name) for name in TABLES))
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "service_ticket" in line]
+    assert len(shuffles) == 1
+
+
 def test_estimates_use_earlier_bills_of_the_same_type(raw):
     assert rows(billing.service_bill_estimates(raw.after_sales, raw.bills, cut="2025-04-12")) == {
         ("A-3", day("2025-05-01"), None, 120.0),
