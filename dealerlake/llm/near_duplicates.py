@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.common import mix, read_table, rows_in_slices, sequence_hashes, store, utf8, word_hashes
 from dealerlake.llm.components import connected_components
-from dealerlake.operators.relational import join_splitting_hot_keys
+from dealerlake.operators.relational import join_splitting_hot_keys, rows_that_may_match
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"), members.alias("members")).where("n > 1")
     buckets = buckets.groupBy("hub", "n", "members").agg(F.min("band").alias("band")).select("band", "hub")
     members = store(join_splitting_hot_keys(entries, buckets, ["band"]), "bucket-members")
-    texts = store(docs.join(members.select("doc_id").distinct(), "doc_id"), "bucket-texts")
+    # Most texts are in no bucket. The few of them that pass are left out by the joins with members.
+    texts = store(rows_that_may_match(docs, members, "doc_id"), "bucket-texts")
 
     near_hubs = connected_components(_hub_links(members, texts, settings))
     joined = connected_components(_bucket_links(members, near_hubs, texts, settings)).select(F.col("id").alias("component"), F.col("component").alias("least"))

@@ -44,13 +44,27 @@ def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[st
 
     Adaptive execution splits a key only if both inputs are shuffled for the join
     itself. An input that an aggregate or an earlier join has already partitioned by
-    ``keys`` is not shuffled again, so its hot keys stay whole. Joining on a hash of
-    the keys as well makes Spark shuffle both.
+    ``keys`` is not shuffled again, so its hot keys stay whole. Joining on one bit of a
+    hash of the keys as well makes Spark shuffle both, and takes next to no room there.
     """
-    spread = F.xxhash64(*keys)
+    spread = F.xxhash64(*keys).bitwiseAND(F.lit(1))
     return left.withColumn("_spread", spread).join(right.withColumn("_spread", spread), [*keys, "_spread"], how).drop("_spread")
 
 
+def rows_that_may_match(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 << 27) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and a few others, without a shuffle of ``rows``.
+
+    Use it before a join that needs few of many wide rows. Each of ``keys`` sets one bit, chosen by its hash, in a
+    bitmap that is broadcast: 8 bits for each row of ``keys``, up to ``most_bits``, beyond which more other rows pass.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(max(1, min(8 * keys.count(), most_bits))))
+    chunk, position = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bitmap = keys.groupBy(chunk.alias("_chunk")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.col("_bits").substr((position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_chunk", chunk).join(F.broadcast(bitmap), "_chunk")
+    return found.where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def day_before(run_date) -> Column:
     """The day before a run date, as a date literal folded by the optimizer."""
     if isinstance(run_date, str):

@@ -8,7 +8,8 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from dealerlake.llm.common import stored_tables
+from dealerlake.llm import near_duplicates
+from dealerlake.llm.common import store, stored_tables
 from dealerlake.llm.components import connected_components
 from dealerlake.llm.fm_index import FMIndex
 from dealerlake.llm.near_duplicates import NearDuplicateSettings, Signatures, confirmed_links, near_duplicate_groups
@@ -76,6 +77,24 @@ def test_links_that_the_smallest_document_has_no_part_in(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_texts_are_not_shuffled_to_find_those_in_buckets(spark, monkeypatch):
+    plans = {}
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "store", watched)
+    docs = [(i, " ".join(f"w{i // 2 if i < 6 else i}-{j}" for j in range(30))) for i in range(40)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with ids that are too many to broadcast
+    try:
+        found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r["doc_id"] for r in found if r["component_id"] != r["doc_id"]} == {1, 3, 5}
+    assert "SortMergeJoin" not in plans["bucket-texts"]
+
+
 def test_half_alike_documents_seldom_meet(spark):
     rng = random.Random(10)
     word = lambda: f"w{rng.randrange(10**6)}"

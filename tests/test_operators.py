@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.operators.graph import connected_components
 from dealerlake.operators.grouping import insensitive_group_sum
-from dealerlake.operators.relational import join_splitting_hot_keys, latest_per_key, with_dense_id
+from dealerlake.operators.relational import join_splitting_hot_keys, latest_per_key, rows_that_may_match, with_dense_id
 from dealerlake.plans.addresses import address_versions
 from dealerlake.plans.marts import current_addresses
 
@@ -128,3 +128,13 @@ def test_a_hot_key_is_split_in_joins_with_its_own_aggregate(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_rows_that_may_match_include_all_that_do(spark):
+    rows, keys = spark.range(100_000).withColumn("wide", F.lit("x")), spark.range(0, 200_000, 50)
+    found = rows_that_may_match(rows, keys, "id")
+    assert found.columns == ["id", "wide"]
+    assert found.join(keys, "id").count() == 2_000
+    assert found.count() < 20_000
+    assert rows_that_may_match(rows, keys, "id", most_bits=1_000).join(keys, "id").count() == 2_000
+    assert rows_that_may_match(rows, keys.limit(0), "id").count() == 0
