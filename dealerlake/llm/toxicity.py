@@ -261,6 +261,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     ratio = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("clean") + 0.5) / max(n_clean, 1))
     counts = sample.mapInArrow(_term_counts(settings.stem_length), "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # Else tasks that look for similar words would count terms, too, in a second Python worker. Executors keep all workers they once started.
+    counts = store(counts, "toxicity-terms")
     stem = F.concat(F.substring("term", 1, settings.stem_length), F.lit("*"))
     words = counts.where((F.col("toxic") >= 1) & (ratio >= settings.least_ratio / 4) & ~F.col("term").endswith("*")).groupBy(stem.alias("term")).agg(F.count("*").alias("words"))
     telling = counts.where((F.col("toxic") >= 2) & (ratio >= settings.least_ratio)).join(words, "term", "left").collect()

@@ -6,9 +6,11 @@ All texts are made up for the tests; the insults are mild words that the corpus
 from __future__ import annotations
 
 import random
+import tempfile
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from dealerlake.llm import quality, toxicity
 from dealerlake.llm.toxicity import FuzzyLexicon, ToxicityModel, ToxicityScorer, edits_allowed
@@ -78,6 +80,24 @@ def test_without_documents_or_labels_scores_are_still_defined(corpus, learn, sco
     assert all(0 <= r["score"] <= 1 for r in score(docs.limit(5), model).collect())
 
 
+def test_terms_are_counted_once(corpus, monkeypatch, tmp_path):
+    folder, term_counts = str(tmp_path), toxicity._term_counts
+
+    def noted_counts(stem_length):
+        count = term_counts(stem_length)
+
+        def run(batches):
+            tempfile.mkstemp(prefix=f"{TaskContext.get().partitionId()}-", dir=folder)
+            return count(batches)
+
+        return run
+
+    monkeypatch.setattr(toxicity, "_term_counts", noted_counts)
+    assert toxicity.learn_toxicity(*corpus).terms
+    parts = [file.name.split("-")[0] for file in tmp_path.iterdir()]
+    assert parts and len(parts) == len(set(parts))
+
+
 def test_a_larger_sample_keeps_telling_terms():
     row = lambda term, clean, toxic, words=None: {"term": term, "clean": clean, "toxic": toxic, "words": words}
     settings = toxicity.ToxicitySettings()
