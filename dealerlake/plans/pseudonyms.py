pseudonymised_warehouse_copy: count each copy in one pass

Symptom: Every copy was read twice after it was written: once for a row count that nobody used, once to count its rows and customers.
Evidence: On 0.01 GB of tables the query read 1,289,301 rows, three times the input.
Fix: Warehouse.materialize leaves out its row count when the caller says so; the copies' rows are counted along with their customers.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 937 -> 876 s, shuffle 1.89 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 4179 -> 4025 s, shuffle 12.10 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 14.31 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 969 -> 864 s, shuffle 1.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.26 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -46,7 +46,7 @@ def write_pseudonymised_copies(raw: RawTables, warehouse: Warehouse, secret: byt
     """Write the copies under the raw tables' names; returns rows and distinct customers of each."""
     counts = None
     for table, rows in pseudonymised_copies(raw, secret).items():
-        warehouse.materialize(rows, table)
+        warehouse.materialize(rows, table, counted=False)  # the rows are counted below, along with the customers
         customer = "id" if table == "customers_raw" else "customer_id"
         count = warehouse.table(table).agg(F.count("*").alias("n_rows"), F.count_distinct(customer).alias("n_customers"))
         count = count.select(F.lit(table).alias("table_name"), "n_rows", "n_customers")

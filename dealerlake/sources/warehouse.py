@@ -92,13 +92,16 @@ class Warehouse:
         df.write.format("parquet").saveAsTable(self.name(version))
         return version
 
-    def materialize(self, df: DataFrame, table: str) -> int:
-        """Store ``df`` as a new table; an existing target is an error. Returns the number of rows written."""
+    def materialize(self, df: DataFrame, table: str, counted: bool = True) -> int | None:
+        """Store ``df`` as a new table; an existing target is an error. Returns the number of rows written.
+
+        Counting opens every written file once more; a caller that does not need the number leaves it out with ``counted``.
+        """
         if self.exists(table):
             raise TableExistsError(f"table {self.database}.{table} already exists")
         version = self._write_version(df, table)
         self._publish(version, table, replace=False)
-        return self.row_count(version)
+        return self.row_count(version) if counted else None
 
     def row_count(self, table: str) -> int:
         """Rows stored in a table, read from the Parquet footers rather than the data."""

@@ -194,3 +194,9 @@ def test_pseudonyms_join_and_hide(spark, raw):
     assert "made up for the test" not in plan
     counted = pseudonyms.write_pseudonymised_copies(raw, Warehouse.fresh(spark, "t"), os.urandom(8))
     assert rows(counted) == {("customers_raw", 3, 2), ("sales_raw", 4, 2), ("after_sales_raw", 5, 3), ("customer_addresses_raw", 2, 1)}
+
+
+def test_pseudonymised_copies_are_read_once_to_count_them(spark, raw, monkeypatch):
+    warehouse = Warehouse.fresh(spark, "t")
+    monkeypatch.setattr(warehouse, "row_count", lambda table: pytest.fail(f"{table} is read once more"))
+    assert pseudonyms.write_pseudonymised_copies(raw, warehouse, os.urandom(8)).count() == 4
