pseudonymised_warehouse_copy: count distinct customers by the bytes of their tokens

Symptom: Counting the customers of the copies shuffled more data than the raw tables hold.
Evidence: On 0.11 GB of tables 192 MB were shuffled, all of it 64-character tokens that do not compress, and the run ended at its disk limit.
Fix: The distinct count groups by the 32 bytes that a token's hexadecimal text stands for; the stored tokens stay as they are.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 937 -> 876 s, shuffle 1.89 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 4179 -> 4025 s, shuffle 12.10 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 14.31 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 969 -> 864 s, shuffle 1.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.26 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -48,7 +48,9 @@ def write_pseudonymised_copies(raw: RawTables, warehouse: Warehouse, secret: byt
     for table, rows in pseudonymised_copies(raw, secret).items():
         warehouse.materialize(rows, table, counted=False)  # the rows are counted below, along with the customers
         customer = "id" if table == "customers_raw" else "customer_id"
-        count = warehouse.table(table).agg(F.count("*").alias("n_rows"), F.count_distinct(customer).alias("n_customers"))
+        # A token's bytes take half the room of its hexadecimal text in the shuffle that finds the distinct ones.
+        distinct = F.count_distinct(F.unhex(customer))
+        count = warehouse.table(table).agg(F.count("*").alias("n_rows"), distinct.alias("n_customers"))
         count = count.select(F.lit(table).alias("table_name"), "n_rows", "n_customers")
         counts = count if counts is None else counts.unionByName(count)
     return counts

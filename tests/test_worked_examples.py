@@ -200,3 +200,19 @@ def test_pseudonymised_copies_are_read_once_to_count_them(spark, raw, monkeypatc
     warehouse = Warehouse.fresh(spark, "t")
     monkeypatch.setattr(warehouse, "row_count", lambda table: pytest.fail(f"{table} is read once more"))
     assert pseudonyms.write_pseudonymised_copies(raw, warehouse, os.urandom(8)).count() == 4
+
+
+def test_customers_of_copies_are_counted_by_the_bytes_of_their_tokens(spark, raw):
+    counted = pseudonyms.write_pseudonymised_copies(raw, Warehouse.fresh(spark, "t"), os.urandom(8))
+    shuffles = [line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 4 and all("unhex" in line for line in shuffles)
+
+
+def test_pseudonymised_copies_keep_missing_and_repeated_customers(spark):
+    # Made-up sales: two of one customer, one without a customer.
+    sales = spark.createDataFrame([("V1", 1), ("V1", 1), (None, None)], "vin string, customer_id long")
+    people = spark.createDataFrame([], "id long, name string, dob string")
+    homes = spark.createDataFrame([], "customer_id long, address string")
+    tables = SimpleNamespace(customers=people, sales=sales, after_sales=sales.limit(0), addresses=homes)
+    counted = pseudonyms.write_pseudonymised_copies(tables, Warehouse.fresh(spark, "t"), b"made up for the test")
+    assert rows(counted) == {("customers_raw", 0, 0), ("sales_raw", 3, 1), ("after_sales_raw", 0, 0), ("customer_addresses_raw", 0, 0)}
