@@ -133,6 +133,10 @@ class Warehouse:
         """The table's partition columns, in order."""
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{self.stored_name(table)}") if c.isPartition]
 
+    def partitions(self, table: str) -> list[str]:
+        """The partitions of a partitioned table as the catalog lists them, like ``day=2026-03-01``; no stored file is read."""
+        return [r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(self.stored_name(table))}").collect()]
+
     def insert_into(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
         """Insert positionally into a declared table after casting to its column types."""
         target = self.table(table).schema

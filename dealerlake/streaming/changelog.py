@@ -44,8 +44,13 @@ def write_changes(warehouse: Warehouse, table: str) -> Callable[[DataFrame, int]
 
 
 def current_rows(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:
-    """The latest change of every key in a change-log table."""
+    """The latest change of every key in a change-log table.
+
+    A batch holds one row per key, so the rows of a log with a single batch, such as a compacted one, are current as they are.
+    """
     log = warehouse.table(table)
+    if len(batches := warehouse.partitions(table)) == 1:
+        return log.where(batches[0]).drop(BATCH_COL)
     return latest_per_key(log, list(keys), [F.col(BATCH_COL).desc()]).drop(BATCH_COL)
 
 
@@ -62,8 +67,7 @@ def compact_changes(warehouse: Warehouse, table: str, keys: Sequence[str], max_b
     """
     if not warehouse.exists(table):
         return False
-    batches = warehouse.table(table).select(BATCH_COL).distinct().count()
-    if batches <= max_batches:
+    if len(warehouse.partitions(table)) <= max_batches:
         return False
     current = current_rows(warehouse, table, keys).withColumn(BATCH_COL, F.lit(COMPACTED_BATCH).cast("long"))
     warehouse.replace_partitioned(current.checkpoint(), table, BATCH_COL)

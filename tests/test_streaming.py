@@ -202,3 +202,18 @@ def test_compaction_keeps_current_rows_and_later_changes_win(spark):
     assert sorted(tuple(r) for r in current_rows(warehouse, "log", ["k"]).collect()) == before == [(1, 11), (2, 21), (3, 30)]
     sink(spark.createDataFrame([(3, 31)], "k long, v long"), 4)
     assert sorted(tuple(r) for r in current_rows(warehouse, "log", ["k"]).collect()) == [(1, 11), (2, 21), (3, 31)]
+
+
+def test_a_log_of_one_batch_is_read_without_ranking_its_rows(spark):
+    warehouse = Warehouse.fresh(spark, "t")
+    sink = write_changes(warehouse, "log")
+    sink(spark.createDataFrame([], "k long, v long"), 0)
+    assert current_rows(warehouse, "log", ["k"]).count() == 0
+    assert not compact_changes(warehouse, "log", ["k"])
+    for batch_id, rows in enumerate([[(1, 10), (None, 20)], [(None, 21), (2, None)]], 1):
+        sink(spark.createDataFrame(rows, "k long, v long"), batch_id)
+    assert compact_changes(warehouse, "log", ["k"])
+    found = current_rows(warehouse, "log", ["k"])
+    assert {tuple(r) for r in found.collect()} == {(1, 10), (None, 21), (2, None)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
