@@ -19,8 +19,8 @@ def _place(row: Column) -> Column:
     return F.struct(row["address"], row["city"], row["province"])
 
 
-def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
-    """Each customer's distinct cleaned address rows with the ``_version`` they belong to; ``_start`` is 1 on its first.
+def _rows_and_days(addresses_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's distinct cleaned address rows, and one summary row per customer and day; both tell where versions start.
 
     Rows are ordered per customer by created_at, then cleaned address, city
     and province. The scan is split so that no customer's history has to be
@@ -30,9 +30,7 @@ def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
        loads resend whole files);
     2. runs are found inside (customer, calendar day) window partitions;
     3. each day's first and last version meet across days through a chain of
-       one summary row per customer and day, which is bounded by the calendar;
-    4. version numbers are the day's offset (a running count of run starts
-       over earlier days) plus the running count inside the day.
+       one summary row per customer and day, which is bounded by the calendar.
 
     The rows are shuffled once, by customer and day, for all of these steps.
     """
@@ -68,6 +66,17 @@ def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     )
+    return local, days
+
+
+def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
+    """Each customer's distinct cleaned address rows with the ``_version`` they belong to; ``_start`` is 1 on its first.
+
+    Version numbers are the day's offset (a running count of run starts over
+    earlier days) plus the running count inside the day.
+    """
+    local, days = _rows_and_days(addresses_raw)
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("created_at", "address", "city", "province")
     start_here = F.when(F.col("_first_in_day"), F.col("_opens") == 1).otherwise(F.col("_changes"))
     return (
         local.join(days.select("customer_id", "_day", "_opens", "_offset"), ["customer_id", "_day"])
@@ -77,9 +86,16 @@ def _numbered_rows(addresses_raw: DataFrame) -> DataFrame:
 
 
 def version_starts(addresses_raw: DataFrame) -> DataFrame:
-    """The first row of each address version: ``customer_id, address, city, province, valid_from``."""
-    starts = _numbered_rows(addresses_raw).where("_start = 1")
-    return starts.select("customer_id", "address", "city", "province", F.col("created_at").alias("valid_from"))
+    """The first row of each address version: ``customer_id, address, city, province, valid_from``.
+
+    A version starts where the address changes within a day, or with a day whose first address is not the last one
+    of the day before. Rows without a customer or an instant start none.
+    """
+    rows, days = _rows_and_days(addresses_raw)
+    within_days = rows.where("_changes AND NOT _first_in_day").select("customer_id", "address", "city", "province", "created_at")
+    with_days = days.where("_opens = 1").select("customer_id", "_first.address", "_first.city", "_first.province", "_first.created_at")
+    starts = within_days.unionByName(with_days).withColumnRenamed("created_at", "valid_from")
+    return starts.where("customer_id IS NOT NULL AND valid_from IS NOT NULL")
 
 
 def address_versions(addresses_raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import statistics
 
-from dealerlake.plans import billing, timeline
+from dealerlake.plans import addresses, billing, timeline
 from dealerlake.sources.tables import RawTables
 from tests.support import scale
 from tests.test_worked_examples import day, raw, rows
@@ -62,6 +62,33 @@ def test_tickets_and_bills_are_read_and_shuffled_once(raw):
     assert len(shuffles) == 1
 
 
+def test_addresses_are_read_and_shuffled_by_day_once(raw, spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are shared before it runs
+    try:
+        events = timeline.timeline_events(*(getattr(raw, name) for name in TABLES))
+        plan = events._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_day = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_day" in line]
+    assert len(by_day) == 2 and sum("ReusedExchange" in line for line in by_day) == 1
+    assert "Join" not in plan
+
+
+def test_versions_start_with_their_first_numbered_row(spark):
+    homes = [  # made up: moves within a day and overnight, a repeated row, and rows without an instant, a street or a customer
+        (1, "Jl. A", "2025-01-01 08:00"), (1, "Jl. B", "2025-01-01 09:00"), (1, "Jl. B", "2025-01-01 09:00"), (1, "Jl. B", "2025-01-02 08:00"),
+        (1, "Jl. A", "2025-01-04 08:00"), (1, "Jl. A", "2025-01-04 09:00"), (2, "Jl. C", None), (2, "Jl. C", "2025-01-01 08:00"),
+        (2, None, "2025-01-01 09:00"), (2, None, "2025-01-03 09:00"), (3, "Jl. D", None), (None, "Jl. E", "2025-01-01 08:00"),
+    ]
+    found = spark.createDataFrame(homes, "customer_id long, address string, created_at string")
+    found = found.selectExpr("customer_id", "address", "'K' AS city", "'P' AS province", "CAST(created_at AS timestamp_ntz) AS created_at")
+    starts = addresses.version_starts(found)
+    numbered = addresses._numbered_rows(found).where("_start = 1")
+    assert starts.count() == 4
+    assert rows(starts) == rows(numbered.select("customer_id", "address", "city", "province", "created_at"))
+    assert starts.columns == ["customer_id", "address", "city", "province", "valid_from"]
+
+
 def test_estimates_use_earlier_bills_of_the_same_type(raw):
     assert rows(billing.service_bill_estimates(raw.after_sales, raw.bills, cut="2025-04-12")) == {
         ("A-3", day("2025-05-01"), None, 120.0),
