pseudonymised_warehouse_copy: set up the token key once per batch of values

Symptom: Making tokens took more than half of the query's CPU time, and most of that was Python's.
Evidence: The keyed hash was prepared anew for each value: 4.2 microseconds a token in a loop over 100,000 values.
Fix: The key and the value's kind are hashed once for each batch, and every value goes on from a copy of that state. The tokens are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 937 -> 876 s, shuffle 1.89 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 4179 -> 4025 s, shuffle 12.10 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 14.31 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 969 -> 864 s, shuffle 1.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.26 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -19,13 +19,25 @@ from dealerlake.sources.tables import RawTables
 from dealerlake.sources.warehouse import Warehouse
 
 
-def tokenizer(secret: bytes, kind: str):
-    """A column function that gives each value its token; null stays null. Equal values of another ``kind`` differ."""
+def keyed_hashes(secret: bytes, kind: str):
+    """A function that gives each text its token; null stays null. It sets the key up once for a series, not for each text."""
 
     def tokens(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: hmac.digest(secret, f"{kind}:{v}".encode(), "sha256").hex(), na_action="ignore")
+        keyed = hmac.new(secret, f"{kind}:".encode(), "sha256")
+
+        def token(value: str) -> str:
+            code = keyed.copy()
+            code.update(value.encode())
+            return code.hexdigest()
+
+        return values.map(token, na_action="ignore")
 
-    token = F.pandas_udf(tokens, "string")
+    return tokens
+
+
+def tokenizer(secret: bytes, kind: str):
+    """A column function that gives each value its token; null stays null. Equal values of another ``kind`` differ."""
+    token = F.pandas_udf(keyed_hashes(secret, kind), "string")
     return lambda col: token(F.col(col).cast("string"))
 
 

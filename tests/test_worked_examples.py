@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import os
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from dealerlake.plans import billing, customers, pseudonyms, reports, sales_facts, vehicles, workshop
@@ -216,3 +218,13 @@ def test_pseudonymised_copies_keep_missing_and_repeated_customers(spark):
     tables = SimpleNamespace(customers=people, sales=sales, after_sales=sales.limit(0), addresses=homes)
     counted = pseudonyms.write_pseudonymised_copies(tables, Warehouse.fresh(spark, "t"), b"made up for the test")
     assert rows(counted) == {("customers_raw", 0, 0), ("sales_raw", 3, 1), ("after_sales_raw", 0, 0), ("customer_addresses_raw", 0, 0)}
+
+
+def test_tokens_are_keyed_hashes_and_share_one_key_setup(monkeypatch):
+    secret, setups, new = b"made up for the test", [], hmac.new
+    monkeypatch.setattr(pseudonyms.hmac, "new", lambda *args: setups.append(1) or new(*args))
+    found = pseudonyms.keyed_hashes(secret, "customer")(pd.Series(["1", None, "", "1", "\u00e9"]))
+    expected = [hmac.digest(secret, f"customer:{v}".encode(), "sha256").hex() for v in ("1", "", "\u00e9")]
+    assert [found[0], found[2], found[4]] == expected
+    assert found[3] == found[0] and found.isna().tolist() == [False, True, False, False, False]
+    assert len(setups) == 1
