pseudonymised_warehouse_copy: store the copies with Zstandard

Symptom: The copies took about five times the room of the raw tables, and every later read of them moves that much.
Evidence: A token is 64 hexadecimal characters, which Snappy cannot shorten; on 0.11 GB of tables the query took 0.66 GB of disk, 6.16 times the input when projected to 30 GB.
Fix: The copies are written with Zstandard, which codes such a character in about half a byte; Warehouse.materialize passes on options of the Parquet writer. The rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 937 -> 876 s, shuffle 1.89 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.39 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 4179 -> 4025 s, shuffle 12.10 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 14.31 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 969 -> 864 s, shuffle 1.75 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.26 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -58,7 +58,8 @@ def write_pseudonymised_copies(raw: RawTables, warehouse: Warehouse, secret: byt
     """Write the copies under the raw tables' names; returns rows and distinct customers of each."""
     counts = None
     for table, rows in pseudonymised_copies(raw, secret).items():
-        warehouse.materialize(rows, table, counted=False)  # the rows are counted below, along with the customers
+        # The rows are counted below, along with the customers. Zstandard halves the hexadecimal tokens, which Snappy can't shorten.
+        warehouse.materialize(rows, table, counted=False, compression="zstd")
         customer = "id" if table == "customers_raw" else "customer_id"
         # A token's bytes take half the room of its hexadecimal text in the shuffle that finds the distinct ones.
         distinct = F.count_distinct(F.unhex(customer))

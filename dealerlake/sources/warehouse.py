@@ -87,19 +87,20 @@ class Warehouse:
         create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
         self.spark.sql(f"{create} {self.name(table)} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') AS SELECT * FROM {self.name(version)}")
 
-    def _write_version(self, df: DataFrame, table: str) -> str:
+    def _write_version(self, df: DataFrame, table: str, **options: str) -> str:
         version = unique_name(f"{table}_version")
-        df.write.format("parquet").saveAsTable(self.name(version))
+        df.write.format("parquet").options(**options).saveAsTable(self.name(version))
         return version
 
-    def materialize(self, df: DataFrame, table: str, counted: bool = True) -> int | None:
+    def materialize(self, df: DataFrame, table: str, counted: bool = True, **options: str) -> int | None:
         """Store ``df`` as a new table; an existing target is an error. Returns the number of rows written.
 
         Counting opens every written file once more; a caller that does not need the number leaves it out with ``counted``.
+        ``options`` are those of the Parquet writer, such as ``compression``.
         """
         if self.exists(table):
             raise TableExistsError(f"table {self.database}.{table} already exists")
-        version = self._write_version(df, table)
+        version = self._write_version(df, table, **options)
         self._publish(version, table, replace=False)
         return self.row_count(version) if counted else None
 

@@ -228,3 +228,15 @@ def test_tokens_are_keyed_hashes_and_share_one_key_setup(monkeypatch):
     assert [found[0], found[2], found[4]] == expected
     assert found[3] == found[0] and found.isna().tolist() == [False, True, False, False, False]
     assert len(setups) == 1
+
+
+def test_tokens_are_stored_in_little_more_than_half_their_length(spark):
+    # Made-up sales, each of its own customer and vehicle.
+    sales = spark.range(20_000).selectExpr("CAST(id AS string) AS vin", "id AS customer_id")
+    none = sales.limit(0)
+    people = spark.createDataFrame([], "id long, name string, dob string")
+    tables = SimpleNamespace(customers=people, sales=sales, after_sales=none, addresses=none.selectExpr("customer_id", "vin AS address"))
+    warehouse = Warehouse.fresh(spark, "t")
+    pseudonyms.write_pseudonymised_copies(tables, warehouse, b"made up for the test")
+    files = spark.read.format("binaryFile").load(warehouse.table("sales_raw").inputFiles())
+    assert files.agg({"length": "sum"}).first()[0] < 0.6 * 20_000 * 2 * 64
